@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import audits, location, severity, slots, temporal
-from crashlens.sources.tables import crash_reports
+from crashlens.operators import cleaning
+from crashlens.plans import audits, exports, feed, location, quarantine, severity, slots, temporal
+from crashlens.plans import warehouse as curated
+from crashlens.sinks.writers import write_parquet
+from crashlens.sources.tables import crash_reports, feed_pages, load_state, warehouse
+from crashlens.workspace import run_folder
+
+
+def stored_cursor(spark: SparkSession, tables_dir: str) -> str:
+    """The stored load cursor (a one-row table) as yyyy-MM-dd text."""
+    return load_state(spark, tables_dir).first()["last_collision_date"]
+
 
 # --- audits of the raw export -------------------------------------------------
 
@@ -47,10 +57,27 @@ def casualty_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def quarantine_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule each export line breaks (reason, id, date, time)."""
-    from crashlens.plans import quarantine
+    """Every rule each export line breaks; the lines go to a quarantine folder."""
+    folder = run_folder(spark, "quarantine_export_rows")
+    return quarantine.quarantine_export(spark, crash_reports(spark, tables_dir), folder)
+
+
+def clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export notebook's job: audit, clean, save as a table and as CSV.
+
+    The duplicate and NULL audits run on the raw rows first and are logged;
+    the cleaned rows replace the managed table ``crashlens.export_clean`` and a
+    headed CSV folder in this run's folder.
+    """
+    raw = crash_reports(spark, tables_dir)
+    run = run_folder(spark, "clean_export")
+    exports.audit_and_export(spark, raw, "crashlens.export_clean", f"{run}/csv")
+    return spark.table("crashlens.export_clean")
 
-    return quarantine.quarantine_export(spark, crash_reports(spark, tables_dir))
+
+def curate_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export in the 38-column curated shape of the feed."""
+    return cleaning.curate_export(crash_reports(spark, tables_dir))
 
 
 # --- where --------------------------------------------------------------------
@@ -263,3 +290,102 @@ def vehicle_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes and share fatal per vehicle type."""
     return slots.vehicle_fatality_rates(crash_reports(spark, tables_dir))
+
+
+# --- the feed -----------------------------------------------------------------
+
+
+def curate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed records in the 38-column curated shape."""
+    return cleaning.curate_feed(feed_pages(spark, tables_dir))
+
+
+def extract_after_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw feed records dated after the stored cursor, as one batch."""
+    cursor = stored_cursor(spark, tables_dir)
+    return feed.records(feed.after_cursor(feed_pages(spark, tables_dir), cursor))
+
+
+def batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and latest date of the batch after the cursor, and the next cursor."""
+    cursor = stored_cursor(spark, tables_dir)
+    return feed.batch_stats(feed.after_cursor(feed_pages(spark, tables_dir), cursor), cursor)
+
+
+def feed_resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes the feed delivered more than once."""
+    return feed.resent_records(feed_pages(spark, tables_dir))
+
+
+def missed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records the date cursor will never load."""
+    cursor = stored_cursor(spark, tables_dir)
+    return feed.missed_late_rows(feed_pages(spark, tables_dir), cursor, warehouse(spark, tables_dir))
+
+
+def feed_absent_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files in which a field is missing on every record."""
+    return feed.absent_keys(feed_pages(spark, tables_dir))
+
+
+def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule each feed record breaks; the records go to a quarantine folder."""
+    folder = run_folder(spark, "quarantine_feed_rows")
+    return quarantine.quarantine_feed(spark, feed_pages(spark, tables_dir), folder)
+
+
+def feed_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse with the whole feed merged in, one newest row per crash.
+
+    The merged rows replace this run's target folder; feed rows whose id is
+    not an integer are written to a set-aside folder beside it.
+    """
+    run = run_folder(spark, "feed_upsert_merge")
+    records = feed_pages(spark, tables_dir)
+    write_parquet(feed.unmergeable(records), f"{run}/set_aside")
+    write_parquet(feed.merge_into(warehouse(spark, tables_dir), records), f"{run}/target")
+    return spark.read.parquet(f"{run}/target")
+
+
+# --- the loaded warehouse -----------------------------------------------------
+
+
+def warehouse_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids loaded more than once, and whether their copies are identical."""
+    return curated.duplicate_ids(warehouse(spark, tables_dir))
+
+
+def curated_time_of_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes and casualties per time-of-day band in the warehouse."""
+    return curated.time_of_day_counts(warehouse(spark, tables_dir))
+
+
+def curated_severity_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes per borough and severity category in the warehouse."""
+    return curated.severity_by_borough(warehouse(spark, tables_dir))
+
+
+def curated_weekend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday crashes and casualties in the warehouse."""
+    return curated.weekend_counts(warehouse(spark, tables_dir))
+
+
+def curated_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crash date: crashes, casualties and Severe crashes in the warehouse."""
+    return curated.daily_summary(warehouse(spark, tables_dir))
+
+
+def cursor_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cursor against what the warehouse holds."""
+    return curated.cursor_consistency(warehouse(spark, tables_dir), stored_cursor(spark, tables_dir))
+
+
+def curated_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse rows whose derived columns break the curation rules."""
+    return curated.rule_violations(warehouse(spark, tables_dir))
+
+
+def warehouse_year_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the warehouse partitioned by year; rows per partition."""
+    folder = run_folder(spark, "warehouse_year_partitions")
+    return exports.partition_by_year(warehouse(spark, tables_dir), folder)

@@ -35,8 +35,8 @@ def cast_columns(df: DataFrame, columns: list[str], to: str) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast(to) for c in present})
 
 
-def conform(df: DataFrame, missing: str = "null") -> DataFrame:
-    """The 38 curated columns in order.
+def conform(df: DataFrame, missing: str = "null", keep: list[str] = ()) -> DataFrame:
+    """The 38 curated columns in order, then any ``keep`` columns.
 
     A column absent from ``df`` becomes a typed NULL (``missing="null"``) or is
     left out (``missing="skip"``).
@@ -47,10 +47,12 @@ def conform(df: DataFrame, missing: str = "null") -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif missing == "null":
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def _curated(df: DataFrame, crash_date: Column, location: Column) -> DataFrame:
+def _curated(
+    df: DataFrame, crash_date: Column, location: Column, keep: list[str] = ()
+) -> DataFrame:
     """Shared curation rules once the date and location rules are chosen."""
     typed = df.withColumns(
         {
@@ -72,7 +74,7 @@ def _curated(df: DataFrame, crash_date: Column, location: Column) -> DataFrame:
     ).withColumn(
         "severity_category", severity_category("total_injuries", "total_fatalities")
     )
-    return conform(derived)
+    return conform(derived, keep=keep)
 
 
 def location_json(c: str = "location") -> Column:
@@ -83,11 +85,12 @@ def location_json(c: str = "location") -> Column:
     return F.to_json(F.col(c))
 
 
-def curate_feed(records: DataFrame) -> DataFrame:
+def curate_feed(records: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Feed records to curated rows.
 
     Rows without an id are dropped; repeated records stay. The date is the ISO
-    text before ``T``; the location object is kept as JSON text.
+    text before ``T``; the location object is kept as JSON text. ``keep`` names
+    input columns (such as landing columns) carried after the 38.
     """
     kept = drop_null_keys(records)
     if "location" not in kept.columns:
@@ -96,7 +99,7 @@ def curate_feed(records: DataFrame) -> DataFrame:
         location = location_json("location")
     else:
         location = F.col("location")
-    return _curated(kept, iso_date("crash_date"), location)
+    return _curated(kept, iso_date("crash_date"), location, keep)
 
 
 def curate_export(export: DataFrame) -> DataFrame:

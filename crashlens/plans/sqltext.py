@@ -155,3 +155,27 @@ def sql_slots(cols: list[str], name: str, keep: str = "collision_id") -> str:
 def sql_norm_name(x: str) -> str:
     """Outer white space removed, inner runs one space, upper case; '' is NULL."""
     return f"NULLIF(upper(trim(regexp_replace({x}, '\\s+', ' ', 'g'))), '')"
+
+
+def sql_curated(
+    source: str, date_expr: str, location_expr: str, where: str = "TRUE", extra: str = ""
+) -> str:
+    """The 38 curated columns over ``source`` with the given date and location rules."""
+    d = date_expr
+    ts = sql_timestamp(d, "crash_time")
+    inj = sql_total(INJURED)
+    kil = sql_total(KILLED)
+    counts = ", ".join(f"{sql_int(c)} AS {c}" for c in COUNTS)
+    factors = ", ".join(FACTORS)
+    vehicles = ", ".join(VEHICLES)
+    return f"""
+SELECT {sql_bigint('collision_id')} AS collision_id, {ts} AS crash_timestamp, {d} AS crash_date,
+       crash_time, CAST(year({ts}) AS INTEGER) AS year, CAST(month({ts}) AS INTEGER) AS month,
+       {sql_dow(ts)} AS day_of_week, coalesce({sql_dow(ts)} IN (1, 7), false) AS is_weekend,
+       {sql_time_of_day(f'CAST(hour({ts}) AS INTEGER)')} AS time_of_day,
+       borough, zip_code, {sql_double('latitude')} AS latitude, {sql_double('longitude')} AS longitude,
+       {location_expr} AS location, on_street_name, cross_street_name, off_street_name,
+       {inj} AS total_injuries, {kil} AS total_fatalities, {sql_category(inj, kil)} AS severity_category,
+       {counts}, {factors}, {vehicles}{', ' + extra if extra else ''}
+FROM {source} WHERE collision_id IS NOT NULL AND ({where})
+"""
