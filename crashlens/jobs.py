@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import cleaning
 from crashlens.plans import audits, exports, feed, location, quarantine, severity, slots, temporal
 from crashlens.plans import warehouse as curated
+from crashlens.schema import CURATED_SCHEMA
+from crashlens.streaming import feed_stream
 from crashlens.sinks.writers import write_parquet
 from crashlens.sources.tables import crash_reports, feed_pages, load_state, warehouse
 from crashlens.workspace import run_folder
@@ -389,3 +391,47 @@ def warehouse_year_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rewrite the warehouse partitioned by year; rows per partition."""
     folder = run_folder(spark, "warehouse_year_partitions")
     return exports.partition_by_year(warehouse(spark, tables_dir), folder)
+
+
+# --- the feed as a stream -------------------------------------------------------
+# The stored feed table stands in for the landing area: it is read as a stream
+# of landed files (here a single file) and processed until nothing is left.
+
+
+def _landed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.read_landed(spark, tables_dir, fmt="parquet", file_glob="feed_pages.parquet")
+
+
+def incremental_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate every landed feed file not yet processed into a Parquet target."""
+    run = run_folder(spark, "incremental_stream_load")
+    feed_stream.load_available(_landed_feed(spark, tables_dir), f"{run}/target", f"{run}/checkpoint")
+    return spark.read.schema(CURATED_SCHEMA).parquet(f"{run}/target")
+
+
+def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every crash, kept by a checkpointed stream."""
+    run = run_folder(spark, "stream_latest_versions")
+    feed_stream.keep_latest_versions(_landed_feed(spark, tables_dir), f"{run}/versions", f"{run}/checkpoint")
+    return feed_stream.current_versions(spark, f"{run}/versions")
+
+
+def stream_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per crash date and borough over newest versions."""
+    run = run_folder(spark, "stream_daily_borough_counts")
+    feed_stream.keep_daily_borough_counts(_landed_feed(spark, tables_dir), f"{run}/changes", f"{run}/checkpoint")
+    return feed_stream.daily_borough_counts(spark, f"{run}/changes")
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records that landed more than a week after their crash date."""
+    run = run_folder(spark, "stream_late_arrivals")
+    feed_stream.keep_late_arrivals(_landed_feed(spark, tables_dir), f"{run}/late", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/late")
+
+
+def stream_fetch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, records, missing ids and late records per fetch day."""
+    run = run_folder(spark, "stream_fetch_day_summary")
+    feed_stream.keep_fetch_day_stats(_landed_feed(spark, tables_dir), f"{run}/stats", f"{run}/checkpoint")
+    return feed_stream.fetch_day_summary(spark, f"{run}/stats")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import exports, feed, warehouse
+from crashlens.plans import audits, exports, feed, warehouse
+from crashlens.streaming import feed_stream as fs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -27,7 +28,7 @@ CASES = [
     (jobs.warehouse_year_partitions, exports.WAREHOUSE_YEAR_PARTITIONS_SQL, False),
     (jobs.curate_export, exports.CURATE_EXPORT_SQL, False),
     (jobs.clean_export, exports.CLEAN_EXPORT_SQL, False),
-    (jobs.quarantine_export_rows, __import__("crashlens.plans.audits", fromlist=["x"]).QUARANTINE_EXPORT_ROWS_SQL, False),
+    (jobs.quarantine_export_rows, audits.QUARANTINE_EXPORT_ROWS_SQL, False),
 ]
 
 
@@ -39,3 +40,17 @@ def con(tables_dir):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, tables_dir, con, job, sql, ordered):
     assert_same(job(spark, tables_dir), con, sql, ordered)
+
+
+STREAM_CASES = [
+    (jobs.incremental_stream_load, fs.INCREMENTAL_STREAM_LOAD_SQL),
+    (jobs.stream_latest_versions, fs.STREAM_LATEST_VERSIONS_SQL),
+    (jobs.stream_daily_borough_counts, fs.STREAM_DAILY_BOROUGH_COUNTS_SQL),
+    (jobs.stream_late_arrivals, fs.STREAM_LATE_ARRIVALS_SQL),
+    (jobs.stream_fetch_day_summary, fs.STREAM_FETCH_DAY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_final_state_matches_reference_sql(spark, tables_dir, con, job, sql):
+    assert_same(job(spark, tables_dir), con, sql)
