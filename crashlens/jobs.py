@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import cleaning
-from crashlens.plans import audits, exports, feed, location, quarantine, severity, slots, temporal
+from crashlens.plans import (
+    approx,
+    audits,
+    exports,
+    feed,
+    location,
+    quarantine,
+    severity,
+    slots,
+    streets,
+    temporal,
+)
 from crashlens.plans import warehouse as curated
 from crashlens.schema import CURATED_SCHEMA
 from crashlens.streaming import feed_stream
@@ -435,3 +446,26 @@ def stream_fetch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_fetch_day_summary")
     feed_stream.keep_fetch_day_stats(_landed_feed(spark, tables_dir), f"{run}/stats", f"{run}/checkpoint")
     return feed_stream.fetch_day_summary(spark, f"{run}/stats")
+
+
+# --- estimates and networks -------------------------------------------------------
+
+
+def approx_distinct_crashes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct crash ids per month of the export."""
+    return approx.distinct_crashes_per_month(crash_reports(spark, tables_dir))
+
+
+def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest on-streets in one pass."""
+    return approx.top_streets(crash_reports(spark, tables_dir))
+
+
+def approx_crash_minute_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of the minute of day of crashes."""
+    return approx.crash_minute_quantiles(crash_reports(spark, tables_dir))
+
+
+def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streets grouped into networks linked by crash intersections."""
+    return streets.street_network_components(crash_reports(spark, tables_dir))
