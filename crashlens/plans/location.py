@@ -130,14 +130,16 @@ def street_fatalities(crashes: DataFrame, k: int = 10) -> DataFrame:
         to_int("number_of_persons_injured").alias("injured"),
         to_int("number_of_persons_killed").alias("killed"),
     )
+    # The empty-name group is dropped after aggregating, so the name is
+    # normalised once per row rather than once in a filter and again after it.
     sums = (
-        rows.where(F.col("street").isNotNull())
-        .groupBy("street")
+        rows.groupBy("street")
         .agg(
             F.count(F.lit(1)).alias("crashes"),
             sum_or_zero("injured").alias("injured"),
             sum_or_zero("killed").alias("killed"),
         )
+        .where(F.col("street").isNotNull())
     )
     return top_k(sums, ["killed", "crashes"], ["street"], k)
 
