@@ -47,10 +47,12 @@ def partition_by_year(loaded: DataFrame, folder: str) -> DataFrame:
     """Rewrite ``loaded`` as Parquet partitioned by its stored ``year`` (NULL
     its own partition), replacing ``folder``; rows per partition as read back.
 
-    Rows are clustered by year before the write so each task writes few
-    partition files.
+    A ``rebalance`` hint on the year lets adaptive execution cluster rows by
+    year before the write, splitting a year that holds a large share of the
+    rows over several tasks and merging small ones, so files stay few and
+    evenly sized.
     """
-    write_parquet(loaded.repartition("year"), folder, partition_by=["year"])
+    write_parquet(loaded.hint("rebalance", "year"), folder, partition_by=["year"])
     back = loaded.sparkSession.read.schema(loaded.schema).parquet(folder)
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count")

@@ -92,10 +92,21 @@ def not_yet_loaded(curated: DataFrame, loaded: DataFrame) -> DataFrame:
 
     A row whose id is in the target is skipped; a row whose id did not cast
     is skipped only if an identical row is there (all 38 columns, NULL equal
-    to NULL). Both are anti-joins, shuffled on their keys.
+    to NULL).
+
+    The batch is small and the target large, so the target's ids are first
+    reduced to those in the batch with a semi-join whose build side is the
+    batch's distinct ids (broadcast by adaptive execution when it is small,
+    shuffled otherwise); only that remainder meets the batch in the anti-join.
     """
     keyed = curated.where(F.col("collision_id").isNotNull())
-    loaded_ids = loaded.select("collision_id").where(F.col("collision_id").isNotNull())
+    batch_ids = keyed.select("collision_id").distinct()
+    loaded_ids = (
+        loaded.select("collision_id")
+        .where(F.col("collision_id").isNotNull())
+        .join(batch_ids, "collision_id", "left_semi")
+        .distinct()
+    )
     fresh_keyed = keyed.join(loaded_ids, "collision_id", "left_anti")
     unkeyed = curated.where(F.col("collision_id").isNull())
     loaded_unkeyed = loaded.where(F.col("collision_id").isNull()).select(*CURATED_COLUMNS)

@@ -17,7 +17,7 @@ from crashlens.sinks.writers import write_parquet
 def quarantine(violations: DataFrame, folder: str) -> DataFrame:
     """Write rule-breaking rows (one per rule) to ``folder``, replacing it, and
     return them as stored."""
-    write_parquet(violations, folder, partition_by=["reason"])
+    write_parquet(violations.hint("rebalance", "reason"), folder, partition_by=["reason"])
     spark = violations.sparkSession
     return spark.read.parquet(folder)
 

@@ -180,3 +180,26 @@ class CrashFeedSource(DataSource):
 def register(spark) -> None:
     """Make ``crash_feed`` available to ``spark.read.format``."""
     spark.dataSource.register(CrashFeedSource)
+
+
+def read_feed_api(
+    spark,
+    url: str,
+    after: str | None = None,
+    page_size: int = PAGE_SIZE,
+    transport: str = "http",
+    retries: int = 3,
+):
+    """The feed records dated after ``after`` as a DataFrame, one partition per
+    page of ``page_size``; pass it to the daily load as its extract."""
+    register(spark)
+    reader = (
+        spark.read.format(CrashFeedSource.name())
+        .option("url", url)
+        .option("page_size", page_size)
+        .option("transport", transport)
+        .option("retries", retries)
+    )
+    if after:
+        reader = reader.option("after", after)
+    return reader.load()
