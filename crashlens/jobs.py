@@ -430,8 +430,8 @@ def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts per crash date and borough over newest versions."""
     run = run_folder(spark, "stream_daily_borough_counts")
-    feed_stream.keep_daily_borough_counts(_landed_feed(spark, tables_dir), f"{run}/changes", f"{run}/checkpoint")
-    return feed_stream.daily_borough_counts(spark, f"{run}/changes")
+    feed_stream.keep_daily_borough_counts(_landed_feed(spark, tables_dir), f"{run}/state", f"{run}/checkpoint")
+    return feed_stream.daily_borough_counts(spark, f"{run}/state")
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

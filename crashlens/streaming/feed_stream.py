@@ -11,15 +11,13 @@ a retried batch never leaves duplicates behind.
 from __future__ import annotations
 
 import os
-from typing import Callable, Iterator
+from typing import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crashlens.functions.parsing import iso_date, to_int
+from crashlens.functions.parsing import iso_date
 from crashlens.operators.cleaning import curate_feed
 from crashlens.operators.rows import newest_per_key
 from crashlens.plans.feed import CURATE_FEED_SQL
@@ -147,98 +145,99 @@ _DELTA_SCHEMA = T.StructType(
         T.StructField("killed", T.LongType()),
     ]
 )
-_STATE_SCHEMA = T.StructType(
+_COUNTED = ["collision_id", "fetched_at", "file_name", "row_no", "crash_date", "borough", "injured", "killed"]
+_COUNTED_SCHEMA = T.StructType(
     [
-        T.StructField("version", T.StringType()),
+        T.StructField("collision_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("row_no", T.IntegerType()),
         T.StructField("crash_date", T.DateType()),
         T.StructField("borough", T.StringType()),
         T.StructField("injured", T.LongType()),
         T.StructField("killed", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _version_key() -> F.Column:
-    """Text that sorts like (fetched_at, file_name, row_no)."""
-    return F.concat_ws(
-        "\u0001",
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-        F.col("file_name"),
-        F.lpad(F.col("row_no").cast("string"), 10, "0"),
-    )
-
-
-def _count_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per crash id: when a newer version arrives, retract the counts of the
-    version held in state and add those of the new one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["version"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["version"]:
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append((old[1], old[2], -1, -int(old[3]), -int(old[4])))
-    if newest["crash_date"] is not None and not pd.isna(newest["crash_date"]):
-        out.append(
-            (newest["crash_date"], newest["borough"], 1, int(newest["injured"]), int(newest["killed"]))
-        )
-    state.update(
-        (
-            newest["version"],
-            None if pd.isna(newest["crash_date"]) else newest["crash_date"],
-            None if pd.isna(newest["borough"]) else newest["borough"],
-            int(newest["injured"]),
-            int(newest["killed"]),
-        )
-    )
-    if out:
-        frame = pd.DataFrame(out, columns=_DELTA_SCHEMA.fieldNames())
-        frame["borough"] = frame["borough"].where(frame["borough"].notna(), None)
-        yield frame
-
-
-def count_changes(landed: DataFrame) -> DataFrame:
-    """Streaming changes of the per-(date, borough) counts over newest versions.
-
-    State is kept per crash id (its current version and counted values); the
-    output holds +1 for a crash's new version and -1 for the version it
-    replaces, so summing the changes gives counts over newest versions only.
-    """
+def counted_updates(landed: DataFrame) -> DataFrame:
+    """Streaming aggregation: per crash id, the newest version's date, borough
+    and casualty counts. The state store keeps one row per id; each
+    micro-batch emits only the ids whose newest version changed."""
     curated = curate_feed(landed, keep=VERSION_ORDER).where(F.col("collision_id").isNotNull())
     slim = curated.select(
         "collision_id",
-        _version_key().alias("version"),
+        *VERSION_ORDER,
         "crash_date",
         "borough",
         F.coalesce(F.col("number_of_persons_injured"), F.lit(0)).cast("long").alias("injured"),
         F.coalesce(F.col("number_of_persons_killed"), F.lit(0)).cast("long").alias("killed"),
     )
-    return slim.groupBy("collision_id").applyInPandasWithState(
-        _count_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    others = [c for c in _COUNTED if c != "collision_id"]
+    newest = slim.groupBy("collision_id").agg(
+        F.max_by(F.struct(*others), F.struct(*VERSION_ORDER)).alias("_row")
+    )
+    return newest.select("collision_id", "_row.*")
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.where(F.col("crash_date").isNotNull()).select(
+        "crash_date",
+        "borough",
+        F.lit(sign).cast("long").alias("crashes"),
+        (F.col("injured") * sign).alias("injured"),
+        (F.col("killed") * sign).alias("killed"),
     )
 
 
-def keep_daily_borough_counts(landed: DataFrame, changes_path: str, checkpoint: str) -> None:
-    """Maintain running (date, borough) counts: each micro-batch's changes are
-    summed per key and written beside the earlier ones."""
+def keep_daily_borough_counts(landed: DataFrame, state_path: str, checkpoint: str) -> None:
+    """Maintain running (date, borough) counts over newest versions.
+
+    For the ids a micro-batch changed, the version counted so far is looked up
+    in the counted-versions table (only those ids, by a semi-join with the
+    batch as the small side); it is retracted and the new version added. The
+    batch's counted versions and summed changes are written as ``batch_id=N``
+    folders, replaced when a batch is replayed, so a retry never counts twice.
+    """
+    versions_path = os.path.join(state_path, "versions")
+    changes_path = os.path.join(state_path, "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("crash_date", "borough").agg(
-            F.sum("crashes").alias("crashes"),
-            F.sum("injured").alias("injured"),
-            F.sum("killed").alias("killed"),
+        spark = batch.sparkSession
+        updates = batch.select(*_COUNTED)
+        earlier = _read_batches(spark, versions_path, _COUNTED_SCHEMA).where(F.col("batch_id") < batch_id)
+        previous = newest_per_key(
+            earlier.join(updates.select("collision_id"), "collision_id", "left_semi").select(*_COUNTED),
+            "collision_id",
+            VERSION_ORDER,
+        )
+        order = F.struct(*VERSION_ORDER)
+        prev = previous.select("collision_id", order.alias("_prev_order"), *[F.col(c).alias(f"_p_{c}") for c in _COUNTED[1:]])
+        joined = updates.join(prev, "collision_id", "left").where(
+            F.col("_prev_order").isNull() | (F.struct(*VERSION_ORDER) > F.col("_prev_order"))
+        )
+        joined = joined.cache()
+        added = _signed(joined.select(*_COUNTED), 1)
+        retracted = _signed(
+            joined.where(F.col("_prev_order").isNotNull()).select(
+                "collision_id", *[F.col(f"_p_{c}").alias(c) for c in _COUNTED[1:]]
+            ),
+            -1,
+        )
+        summed = added.unionByName(retracted).groupBy("crash_date", "borough").agg(
+            F.sum("crashes").alias("crashes"), F.sum("injured").alias("injured"), F.sum("killed").alias("killed")
         )
         _batch_writer(changes_path)(summed, batch_id)
+        _batch_writer(versions_path)(joined.select(*_COUNTED), batch_id)
+        joined.unpersist()
 
-    _run(count_changes(landed).writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    _run(counted_updates(landed).writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def daily_borough_counts(spark: SparkSession, changes_path: str) -> DataFrame:
+def daily_borough_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Current counts per (crash date, borough): the sum of all changes."""
-    changes = _read_batches(spark, changes_path, _DELTA_SCHEMA)
+    changes = _read_batches(spark, os.path.join(state_path, "changes"), _DELTA_SCHEMA)
     totals = changes.groupBy("crash_date", "borough").agg(
         F.sum("crashes").cast("bigint").alias("crashes"),
         F.sum("injured").cast("bigint").alias("injured"),
