@@ -126,3 +126,17 @@ def clean_export(export: DataFrame) -> DataFrame:
     return typed.select(
         *[F.col(c).alias(c.upper()) for c in [*RAW_COLUMNS, "crash_timestamp"]]
     )
+
+
+def underscore_names(df: DataFrame) -> DataFrame:
+    """Replace spaces in column names with underscores, keeping their case."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Append batches by column name, keeping duplicates; a column missing from
+    a batch is NULL in its rows."""
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out

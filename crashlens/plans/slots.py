@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.common import count_if
-from crashlens.functions.severity import is_severe, severity
+from crashlens.functions.severity import severity
 from crashlens.operators.cleaning import drop_null_keys
 from crashlens.operators.ranking import count_by, top_k, top_k_per_group
 from crashlens.operators.reshape import distinct_slot_values, melt_slots

@@ -15,7 +15,7 @@ from crashlens.functions.parsing import to_int, us_date, wall_clock
 from crashlens.functions.severity import is_severe, severity
 from crashlens.operators.cleaning import cast_columns, drop_null_keys
 from crashlens.operators.ranking import count_by, ranked
-from crashlens.plans.sqltext import sql_dow, sql_hour, sql_int, sql_severity, sql_timestamp, sql_us_date
+from crashlens.plans.sqltext import sql_dow, sql_int, sql_severity, sql_timestamp, sql_us_date
 from crashlens.schema import BOROUGHS, COUNT_COLUMNS
 
 PERIODS = ("hour", "month", "year", "day_of_week")
