@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.cleaning import clean_export
-from crashlens.plans.audits import duplicate_keys
 from crashlens.plans.sqltext import COUNTS, sql_curated, sql_int, sql_timestamp, sql_us_date
 from crashlens.schema import RAW_COLUMNS
 from crashlens.sinks.writers import save_table, write_csv, write_parquet
@@ -16,27 +15,47 @@ from crashlens.sinks.writers import save_table, write_csv, write_parquet
 log = logging.getLogger("crashlens.export")
 
 
+def export_audit(raw: DataFrame) -> dict:
+    """Counts of the raw export's audits in one job: rows, surplus exact
+    copies, repeated ids (NULL ids one group), and NULL ids, dates and times.
+
+    Rows are counted per distinct row first and then per id, two partial
+    aggregations that never gather a repeated row or id in one task.
+    """
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_row.select(
+        "collision_id",
+        "n",
+        F.when(F.col("crash_date").isNull(), F.col("n")).otherwise(0).alias("null_dates"),
+        F.when(F.col("crash_time").isNull(), F.col("n")).otherwise(0).alias("null_times"),
+    )
+    per_id = flagged.groupBy("collision_id").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("null_dates").alias("null_dates"),
+        F.sum("null_times").alias("null_times"),
+    )
+    totals = per_id.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("distinct_rows"), F.lit(0)).alias("distinct_rows"),
+        F.count(F.when(F.col("rows") > 1, 1)).alias("repeated_ids"),
+        F.coalesce(F.sum(F.when(F.col("collision_id").isNull(), F.col("rows"))), F.lit(0)).alias("null_ids"),
+        F.coalesce(F.sum("null_dates"), F.lit(0)).alias("null_dates"),
+        F.coalesce(F.sum("null_times"), F.lit(0)).alias("null_times"),
+    ).first()
+    out = totals.asDict()
+    out["surplus_copies"] = out["rows"] - out.pop("distinct_rows")
+    return out
+
+
 def audit_and_export(spark: SparkSession, raw: DataFrame, table: str, csv_path: str) -> DataFrame:
     """Audit the raw export, clean it, save it as a managed table and as CSV.
 
-    The audits (surplus copies, repeated ids, missing id, date or time) read
-    the raw rows before anything is dropped; their counts come from one
-    aggregation and are logged. The cleaned rows replace ``table`` and the CSV
-    folder.
+    The audits read the raw rows before anything is dropped and are logged;
+    the cleaned rows replace ``table`` and the CSV folder.
     """
-    audit = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("collision_id").isNull(), 1)).alias("null_ids"),
-        F.count(F.when(F.col("crash_date").isNull(), 1)).alias("null_dates"),
-        F.count(F.when(F.col("crash_time").isNull(), 1)).alias("null_times"),
-    ).first()
-    distinct_rows = raw.distinct().count()
-    repeated_ids = duplicate_keys(raw).count()
-    log.info(
-        "export audit: %d rows, %d surplus copies, %d repeated ids, NULL id/date/time %d/%d/%d",
-        audit["rows"], audit["rows"] - distinct_rows, repeated_ids,
-        audit["null_ids"], audit["null_dates"], audit["null_times"],
-    )
+    audit = export_audit(raw)
+    log.info("export audit: %s", audit)
     cleaned = clean_export(raw)
     save_table(cleaned, table)
     write_csv(spark.table(table), csv_path)

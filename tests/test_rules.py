@@ -140,3 +140,12 @@ def test_fatal_origin_point_counts_for_its_borough_but_is_no_hotspot(spark):
 def test_street_names_normalise_together(spark, name):
     df = export_rows(spark, {"on_street_name": name, "number_of_persons_killed": "1"})
     assert [tuple(r) for r in location.street_fatalities(df).collect()] == [("MAIN ST", 1, 0, 1)]
+
+
+def test_export_audit_counts_in_one_job(spark):
+    from crashlens.plans.exports import export_audit
+
+    df = export_rows(spark, {}, {}, {}, {"collision_id": None, "crash_time": None}, {"collision_id": "2", "crash_date": None})
+    assert export_audit(df) == {
+        "rows": 5, "repeated_ids": 1, "null_ids": 1, "null_dates": 1, "null_times": 1, "surplus_copies": 2,
+    }
