@@ -357,7 +357,7 @@ def feed_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = feed_pages(spark, tables_dir)
     write_parquet(feed.unmergeable(records), f"{run}/set_aside")
     write_parquet(feed.merge_into(warehouse(spark, tables_dir), records), f"{run}/target")
-    return spark.read.parquet(f"{run}/target")
+    return spark.read.schema(CURATED_SCHEMA).parquet(f"{run}/target")
 
 
 # --- the loaded warehouse -----------------------------------------------------
@@ -438,7 +438,7 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records that landed more than a week after their crash date."""
     run = run_folder(spark, "stream_late_arrivals")
     feed_stream.keep_late_arrivals(_landed_feed(spark, tables_dir), f"{run}/late", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/late")
+    return spark.read.schema(feed_stream.LATE_SCHEMA).parquet(f"{run}/late")
 
 
 def stream_fetch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ def quarantine(violations: DataFrame, folder: str) -> DataFrame:
     """Write rule-breaking rows (one per rule) to ``folder``, replacing it, and
     return them as stored."""
     write_parquet(violations.hint("rebalance", "reason"), folder, partition_by=["reason"])
-    spark = violations.sparkSession
-    return spark.read.parquet(folder)
+    # The schema is given, so a run that quarantines nothing reads back empty.
+    return violations.sparkSession.read.schema(violations.schema).parquet(folder)
 
 
 def quarantine_export(spark: SparkSession, export: DataFrame, folder: str) -> DataFrame:

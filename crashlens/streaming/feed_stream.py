@@ -271,6 +271,18 @@ def late_arrivals(landed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     )
 
 
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("collision_id", T.StringType()),
+        T.StructField("crash_date", T.DateType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("days_late", T.IntegerType()),
+    ]
+)
+
+
 def keep_late_arrivals(landed: DataFrame, target: str, checkpoint: str) -> None:
     """Append late records to the Parquet folder ``target`` as they land."""
     writer = late_arrivals(landed).writeStream.format("parquet").outputMode("append")

@@ -203,3 +203,19 @@ def test_stream_counts_follow_amended_versions(spark, scratch_dir):
     feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), changes, ckpt)
     got = {(r.borough, r.crashes, r.injured) for r in feed_stream.daily_borough_counts(spark, changes).collect()}
     assert got == {("QUEENS", 1, 1), ("BRONX", 1, 4)}
+
+
+def test_jobs_that_write_nothing_read_back_empty(spark, scratch_dir):
+    from crashlens.plans.quarantine import quarantine_feed
+
+    clean = feed_frame(spark, [record("1", "2024-09-01")])
+    assert quarantine_feed(spark, clean, os.path.join(scratch_dir, "q")).count() == 0
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    stamped = [dict(record("1", "2024-09-01"), file_name="a.json", page_no=0, row_no=0,
+                    fetched_at="2024-09-02T01:00:00")]
+    with open(os.path.join(landing, "a.json"), "w") as handle:
+        json.dump(stamped, handle)
+    late = os.path.join(scratch_dir, "late")
+    feed_stream.keep_late_arrivals(feed_stream.read_landed(spark, landing), late, os.path.join(scratch_dir, "c"))
+    assert spark.read.schema(feed_stream.LATE_SCHEMA).parquet(late).count() == 0
