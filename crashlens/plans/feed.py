@@ -101,7 +101,8 @@ def missed_late_rows(feed: DataFrame, cursor: str, loaded: DataFrame) -> DataFra
     ).where(
         F.col("collision_id").isNotNull() & (F.col("crash_date") <= F.to_date(F.lit(cursor)))
     )
-    loaded_ids = loaded.select("collision_id").where(F.col("collision_id").isNotNull())
+    # One row per loaded id on the build side, however often the id was loaded.
+    loaded_ids = loaded.select("collision_id").where(F.col("collision_id").isNotNull()).distinct()
     missed = rows.join(loaded_ids, "collision_id", "left_anti")
     return missed.withColumn(
         "days_late", F.datediff(F.to_date("fetched_at"), F.col("crash_date")).cast("int")

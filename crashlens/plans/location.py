@@ -109,7 +109,7 @@ def grid_hotspots(crashes: DataFrame, k: int = 25, cells_per_degree: int = 100)
 def zip_code_counts(crashes: DataFrame) -> DataFrame:
     """Crashes and injured people per zip code, outer white space removed."""
     rows = crashes.where(F.col("zip_code").isNotNull()).select(
-        F.trim(F.col("zip_code")).alias("zip_code"),
+        F.regexp_replace(F.col("zip_code"), r"^\s+|\s+$", "").alias("zip_code"),
         to_int("number_of_persons_injured").alias("injured"),
     )
     return rows.groupBy("zip_code").agg(
@@ -224,7 +224,7 @@ GROUP BY 1, 2 ORDER BY crashes DESC, cell_lat, cell_lon LIMIT 25
 """
 
 ZIP_CODE_COUNTS_SQL = f"""
-SELECT trim(zip_code) AS zip_code, count(*) AS crashes,
+SELECT regexp_replace(zip_code, '^\s+|\s+$', '', 'g') AS zip_code, count(*) AS crashes,
        CAST(coalesce(sum({sql_int('number_of_persons_injured')}), 0) AS BIGINT) AS injured
 FROM crash_reports WHERE zip_code IS NOT NULL GROUP BY 1
 """
