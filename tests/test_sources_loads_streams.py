@@ -219,3 +219,16 @@ def test_jobs_that_write_nothing_read_back_empty(spark, scratch_dir):
     late = os.path.join(scratch_dir, "late")
     feed_stream.keep_late_arrivals(feed_stream.read_landed(spark, landing), late, os.path.join(scratch_dir, "c"))
     assert spark.read.schema(feed_stream.LATE_SCHEMA).parquet(late).count() == 0
+
+
+def test_command_line_daily_load_from_landed_pages(spark, scratch_dir):
+    from crashlens.__main__ import main
+
+    landing = os.path.join(scratch_dir, "landing")
+    write_pages(landing, [[record("1", "2024-09-01"), record("2", "2024-08-30")]])
+    target, cursor = _target(spark, scratch_dir, "2024-08-31")
+    args = ["load", "--landed", landing, "--cursor", cursor.path, "--target", target,
+            "--staging", os.path.join(scratch_dir, "stage")]
+    assert main(args) == 0
+    assert [r.collision_id for r in spark.read.parquet(target).collect()] == [1]
+    assert cursor.read() == "2024-09-01"
