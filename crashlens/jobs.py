@@ -14,6 +14,7 @@ from crashlens.operators import cleaning
 from crashlens.plans import (
     approx,
     audits,
+    combined,
     exports,
     feed,
     location,
@@ -469,3 +470,21 @@ def approx_crash_minute_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streets grouped into networks linked by crash intersections."""
     return streets.street_network_components(crash_reports(spark, tables_dir))
+
+
+# --- across inputs and by severity share -------------------------------------------
+
+
+def all_curated_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated export and the newest feed versions as one crash table."""
+    return combined.all_curated_crashes(crash_reports(spark, tables_dir), feed_pages(spark, tables_dir))
+
+
+def borough_severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severe and fatal shares of crashes per borough."""
+    return combined.borough_severity_share(crash_reports(spark, tables_dir))
+
+
+def hourly_severity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes, severe and fatal crashes per hour of day."""
+    return combined.hourly_severity_profile(crash_reports(spark, tables_dir))

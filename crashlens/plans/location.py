@@ -224,7 +224,7 @@ GROUP BY 1, 2 ORDER BY crashes DESC, cell_lat, cell_lon LIMIT 25
 """
 
 ZIP_CODE_COUNTS_SQL = f"""
-SELECT regexp_replace(zip_code, '^\s+|\s+$', '', 'g') AS zip_code, count(*) AS crashes,
+SELECT regexp_replace(zip_code, '^\\s+|\\s+$', '', 'g') AS zip_code, count(*) AS crashes,
        CAST(coalesce(sum({sql_int('number_of_persons_injured')}), 0) AS BIGINT) AS injured
 FROM crash_reports WHERE zip_code IS NOT NULL GROUP BY 1
 """

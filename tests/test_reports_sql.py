@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import audits, location, severity, slots, temporal
+from crashlens.plans import audits, combined, location, severity, slots, temporal
 from tests.oracle import assert_same, duck
 
 # (job, reference SQL, whether row order is part of the result)
@@ -67,3 +67,15 @@ def con(tables_dir):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, tables_dir, con, job, sql, ordered):
     assert_same(job(spark, tables_dir), con, sql, ordered)
+
+
+ADDED = [
+    (jobs.all_curated_crashes, combined.ALL_CURATED_CRASHES_SQL, False),
+    (jobs.borough_severity_share, combined.BOROUGH_SEVERITY_SHARE_SQL, True),
+    (jobs.hourly_severity_profile, combined.HOURLY_SEVERITY_PROFILE_SQL, True),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_report_matches_reference_sql(spark, tables_dir, con, job, sql, ordered):
+    assert_same(job(spark, tables_dir), con, sql, ordered)
