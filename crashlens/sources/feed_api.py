@@ -89,10 +89,15 @@ class _HttpTransport:
 
 
 class _FolderTransport:
-    """Page files ``*.json`` under a folder, one page per file in name order."""
+    """Page files ``*.json`` under a folder, one page per file in name order;
+    a file holds a JSON array of records or one record per line. The folder
+    must be readable at the same path from every executor."""
 
     def __init__(self, options: dict):
-        self.folder = options["url"].removeprefix("file://")
+        folder = options["url"]
+        if folder.startswith("file:"):
+            folder = urllib.parse.urlparse(folder).path
+        self.folder = folder
         self.after = options.get("after")
 
     def _files(self) -> list:
@@ -106,7 +111,12 @@ class _FolderTransport:
         if page_no >= len(files):
             return []
         with open(os.path.join(self.folder, files[page_no]), encoding="utf-8") as handle:
-            records = json.load(handle)
+            text = handle.read()
+        # A page is one JSON array, or one record per line as Spark lands it.
+        if text.lstrip().startswith("["):
+            records = json.loads(text)
+        else:
+            records = [json.loads(line) for line in text.splitlines() if line.strip()]
         if self.after:
             records = [r for r in records if (r.get("crash_date") or "")[:10] > self.after]
         return records
