@@ -63,7 +63,11 @@ def main(argv: list[str] | None = None) -> int:
             extract = feed_api.read_feed_api(spark, args.api, cursor.read(), args.page_size)
         else:
             extract = read_feed_pages(spark, args.landed)
-        result = daily_load(spark, extract, cursor, args.target, args.staging, args.lookback_days)
+        # A live feed is landed once beside the staging folder and loaded from there.
+        landing = f"{args.staging.rstrip('/')}_extract" if args.api else None
+        result = daily_load(
+            spark, extract, cursor, args.target, args.staging, args.lookback_days, landing_path=landing
+        )
         print(result)
         return 0
 

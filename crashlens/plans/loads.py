@@ -13,7 +13,7 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,23 @@ def not_yet_loaded(curated: DataFrame, loaded: DataFrame) -> DataFrame:
     return fresh_keyed.unionByName(fresh_unkeyed)
 
 
+def _batch_stats(batch: DataFrame, landing_path: str | None) -> tuple[DataFrame, dict]:
+    """Row count and latest date of the raw batch.
+
+    With ``landing_path`` the batch is first written there once, its
+    statistics observed on that same write, and the rest of the load reads the
+    landed copy: a live source is fetched once, and a source that changes
+    meanwhile cannot make the steps disagree.
+    """
+    metrics = [F.count(F.lit(1)).alias("rows"), F.max(iso_date("crash_date")).alias("max_date")]
+    if landing_path is None:
+        return batch, batch.agg(*metrics).first().asDict()
+    observation = Observation("raw_batch")
+    write_parquet(batch.observe(observation, *metrics), landing_path)
+    landed = batch.sparkSession.read.schema(batch.schema).parquet(landing_path)
+    return landed, observation.get
+
+
 def daily_load(
     spark: SparkSession,
     feed: DataFrame,
@@ -122,13 +139,16 @@ def daily_load(
     target_path: str,
     staging_path: str,
     lookback_days: int = 0,
+    landing_path: str | None = None,
 ) -> LoadResult:
     """Run one daily load of ``feed`` into the Parquet table at ``target_path``.
 
     ``feed`` is the extracted feed (landed pages or the paged source). Rows
     dated after the cursor (minus ``lookback_days``) form the batch; its row
     count and latest date are logged, and the latest date becomes the new
-    cursor. An empty batch writes nothing and leaves the cursor as it is.
+    cursor. An empty batch writes nothing to the target or staging and leaves
+    the cursor as it is. With ``landing_path`` the raw batch is landed there
+    once and the load works from that copy (use it with a live source).
     """
     before = cursor.read()
     if before is None:
@@ -138,10 +158,7 @@ def daily_load(
         start = str(
             spark.range(1).select(F.date_sub(F.to_date(F.lit(before)), lookback_days)).first()[0]
         )
-    batch = after_cursor(feed, start)
-    stats = batch.agg(
-        F.count(F.lit(1)).alias("rows"), F.max(iso_date("crash_date")).alias("max_date")
-    ).first()
+    batch, stats = _batch_stats(after_cursor(feed, start), landing_path)
     log.info("raw batch after %s: %d rows, latest crash date %s", start, stats["rows"], stats["max_date"])
     if stats["rows"] == 0:
         return LoadResult(before, before, 0, None, None)

@@ -48,12 +48,13 @@ FEED_API_SCHEMA = ", ".join([*_FIELDS, "page_no BIGINT", "row_no INT"])
 
 
 class PagePartition(InputPartition):
-    """One page of the feed; the last one reads on until a page is empty."""
+    """The pages one task reads; whoever holds the last page reads on until
+    a page is empty."""
 
-    def __init__(self, page_no: int, last: bool):
-        super().__init__(page_no)
-        self.page_no = page_no
-        self.last = last
+    def __init__(self, index: int, pages: list[int], last_page: int):
+        super().__init__(index)
+        self.pages = pages
+        self.last_page = last_page
 
 
 def _http_get(url: str, params: dict, retries: int, timeout: float) -> list:
@@ -159,17 +160,32 @@ class CrashFeedReader(DataSourceReader):
         else:
             pages = math.ceil(transport.count() / self.page_size)
         pages = max(pages, 1)
-        return [PagePartition(i, i == pages - 1) for i in range(pages)]
+        # With max_parallel, partition k reads pages k, k + n, k + 2n, ... so
+        # that no more than n requests run at once; by default one page each.
+        width = int(self.options.get("max_parallel", 0)) or pages
+        width = min(width, pages)
+        return [
+            PagePartition(k, list(range(k, pages, width)), pages - 1) for k in range(width)
+        ]
 
     def read(self, partition: PagePartition) -> Iterator[tuple]:
         transport = _transport(self.options)
-        page_no = partition.page_no
-        while True:
+        for page_no in partition.pages:
             records = transport.page(page_no, self.page_size)
             for row_no, record in enumerate(records):
                 yield _row(record, page_no, row_no)
-            if not partition.last or not records or self.options.get("transport") == "folder":
+            is_last = page_no == partition.last_page
+            if is_last and records and self.options.get("transport", "http") != "folder":
+                # The last page was full when counted: read on until a page is empty.
+                yield from self._read_on(transport, page_no + 1)
+
+    def _read_on(self, transport, page_no: int) -> Iterator[tuple]:
+        while True:
+            records = transport.page(page_no, self.page_size)
+            if not records:
                 return
+            for row_no, record in enumerate(records):
+                yield _row(record, page_no, row_no)
             page_no += 1
 
 
@@ -199,6 +215,7 @@ def read_feed_api(
     page_size: int = PAGE_SIZE,
     transport: str = "http",
     retries: int = 3,
+    max_parallel: int = 0,
 ):
     """The feed records dated after ``after`` as a DataFrame, one partition per
     page of ``page_size``; pass it to the daily load as its extract."""
@@ -209,6 +226,7 @@ def read_feed_api(
         .option("page_size", page_size)
         .option("transport", transport)
         .option("retries", retries)
+        .option("max_parallel", max_parallel)
     )
     if after:
         reader = reader.option("after", after)

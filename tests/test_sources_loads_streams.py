@@ -232,3 +232,21 @@ def test_command_line_daily_load_from_landed_pages(spark, scratch_dir):
     assert main(args) == 0
     assert [r.collision_id for r in spark.read.parquet(target).collect()] == [1]
     assert cursor.read() == "2024-09-01"
+
+
+def test_paged_source_caps_parallel_requests(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "pages")
+    write_pages(folder, [[record(str(i), "2024-09-01")] for i in range(5)])
+    df = feed_api.read_feed_api(spark, folder, transport="folder", max_parallel=2)
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(int(r.collision_id) for r in df.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_daily_load_from_a_landed_extract(spark, scratch_dir):
+    feed = feed_frame(spark, [record("1", "2024-09-01"), record("2", "2024-09-02")])
+    target, cursor = _target(spark, scratch_dir, "2024-08-31")
+    landing = os.path.join(scratch_dir, "extract")
+    result = daily_load(spark, feed, cursor, target, os.path.join(scratch_dir, "stage"), landing_path=landing)
+    assert result.batch_rows == 2 and result.cursor_after == "2024-09-02"
+    assert spark.read.parquet(landing).count() == 2
+    assert spark.read.parquet(target).count() == 2
