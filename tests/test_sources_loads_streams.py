@@ -250,3 +250,17 @@ def test_daily_load_from_a_landed_extract(spark, scratch_dir):
     assert result.batch_rows == 2 and result.cursor_after == "2024-09-02"
     assert spark.read.parquet(landing).count() == 2
     assert spark.read.parquet(target).count() == 2
+
+
+def test_a_failing_page_leaves_target_and_cursor_unchanged(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "pages")
+    write_pages(folder, [[record("1", "2024-09-01")], [record("2", "2024-09-02")]])
+    with open(os.path.join(folder, "page-00001.json"), "w") as handle:
+        handle.write("[{broken")  # deliberately corrupted page, made up for the test
+    target, cursor = _target(spark, scratch_dir, "2024-08-31")
+    extract = feed_api.read_feed_api(spark, folder, after=cursor.read(), transport="folder")
+    with pytest.raises(Exception):
+        daily_load(spark, extract, cursor, target, os.path.join(scratch_dir, "stage"),
+                   landing_path=os.path.join(scratch_dir, "extract"))
+    assert spark.read.parquet(target).count() == 0
+    assert cursor.read() == "2024-08-31"
