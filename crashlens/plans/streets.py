@@ -54,20 +54,20 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
             .agg(F.min("component").alias("offer"))
         )
         spread = labels.join(offered, "street", "left").select(
-            "street", F.least("component", F.coalesce("offer", "component")).alias("component")
+            "street",
+            F.col("component").alias("before"),
+            F.least("component", F.coalesce("offer", "component")).alias("component"),
         )
         parent = spread.select(F.col("street").alias("component"), F.col("component").alias("jump"))
-        jumped = spread.join(parent, "component", "left").select(
-            "street", F.least("component", F.coalesce("jump", "component")).alias("component")
+        jumped = cut_lineage(
+            spread.join(parent, "component", "left").select(
+                "street", "before", F.least("component", F.coalesce("jump", "component")).alias("component")
+            )
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "before"), "street")
-            .where(F.col("component") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        # The round carries each street's previous label, so spotting a change
+        # reads the checkpointed round and stops at the first changed row.
+        changed = jumped.where(F.col("component") != F.col("before")).limit(1).count()
+        labels = jumped.select("street", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"street components did not settle within {max_rounds} rounds")

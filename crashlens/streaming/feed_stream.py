@@ -16,6 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from crashlens.functions.parsing import iso_date
 from crashlens.operators.cleaning import curate_feed
@@ -68,17 +69,15 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch outputs under ``path`` (empty if none was written yet)."""
-    if not _exists(spark, path):
+    """All batch outputs under ``path``; empty when no batch was written yet."""
+    try:
+        batches = spark.read.schema(schema).parquet(path)
+        batches.limit(0).collect()
+        return batches
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 # --- curated load ----------------------------------------------------------------

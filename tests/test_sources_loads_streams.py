@@ -264,3 +264,10 @@ def test_a_failing_page_leaves_target_and_cursor_unchanged(spark, scratch_dir):
                    landing_path=os.path.join(scratch_dir, "extract"))
     assert spark.read.parquet(target).count() == 0
     assert cursor.read() == "2024-08-31"
+
+
+def test_stream_views_of_nothing_yet_are_empty(spark, scratch_dir):
+    missing = os.path.join(scratch_dir, "never_written")
+    assert feed_stream.current_versions(spark, missing).count() == 0
+    assert feed_stream.daily_borough_counts(spark, missing).count() == 0
+    assert feed_stream.fetch_day_summary(spark, missing).count() == 0
