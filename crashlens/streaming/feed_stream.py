@@ -35,16 +35,17 @@ def read_landed(
     fmt: str = "json",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    page_array: bool = True,
 ) -> DataFrame:
     """A streaming DataFrame over the landed feed files under ``path``.
 
     Files are taken oldest first. ``fmt`` is ``json`` for page files as the
-    fetcher lands them (one JSON array per file) or ``parquet`` for a
-    converted landing area.
+    fetcher lands them (one JSON array per file with ``page_array``, else one
+    record per line) or ``parquet`` for a converted landing area.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).option("latestFirst", False)
     if fmt == "json":
-        reader = reader.option("multiLine", True)
+        reader = reader.option("multiLine", page_array)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
