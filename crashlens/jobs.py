@@ -488,3 +488,8 @@ def borough_severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_severity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes, severe and fatal crashes per hour of day."""
     return combined.hourly_severity_profile(crash_reports(spark, tables_dir))
+
+
+def feed_amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that changed between a re-sent crash's first and newest delivery."""
+    return feed.amendment_changes(feed_pages(spark, tables_dir))

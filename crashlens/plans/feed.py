@@ -91,6 +91,46 @@ def resent_records(feed: DataFrame) -> DataFrame:
     return per_id.where(F.col("deliveries") > 1)
 
 
+def amendment_changes(feed: DataFrame) -> DataFrame:
+    """For each crash delivered more than once, every record field whose text
+    differs between its first and its newest delivery (NULL equal to NULL).
+
+    The first and newest versions come from one aggregation per id (``min_by``
+    and ``max_by`` over the version order), partial before the shuffle, so a
+    crash sent very many times is never gathered in one place.
+    """
+    fields = [c for c in FEED_RECORD_COLUMNS if c not in ("collision_id", "location")]
+    order = F.struct(*VERSION_ORDER)
+    record = F.struct(*[F.col(c) for c in fields])
+    per_id = (
+        feed.where(F.col("collision_id").isNotNull())
+        .groupBy("collision_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min_by(record, order).alias("_first"),
+            F.max_by(record, order).alias("_newest"),
+            F.min("fetched_at").alias("first_fetched"),
+            F.max("fetched_at").alias("last_fetched"),
+        )
+        .where(F.col("deliveries") > 1)
+    )
+    changes = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("field"),
+                F.col(f"_first.{c}").alias("first_value"),
+                F.col(f"_newest.{c}").alias("newest_value"),
+            )
+            for c in fields
+        ]
+    )
+    return (
+        per_id.select("collision_id", "deliveries", "first_fetched", "last_fetched", F.inline(changes))
+        .where(~F.col("first_value").eqNullSafe(F.col("newest_value")))
+        .select("collision_id", "field", "first_value", "newest_value", "deliveries", "first_fetched", "last_fetched")
+    )
+
+
 def missed_late_rows(feed: DataFrame, cursor: str, loaded: DataFrame) -> DataFrame:
     """Feed records the date cursor never loads: dated on or before ``cursor``
     and whose id is absent from the loaded table."""
@@ -247,3 +287,18 @@ SELECT * FROM newest
 UNION ALL SELECT * FROM only_loaded
 UNION ALL SELECT * FROM warehouse_collisions WHERE collision_id IS NULL
 """
+
+_AMENDED_FIELDS = [c for c in FEED_RECORD_COLUMNS if c not in ("collision_id", "location")]
+FEED_AMENDMENT_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT collision_id, count(*) AS deliveries,
+         arg_min(struct_pack({', '.join(_AMENDED_FIELDS)}), (fetched_at, file_name, row_no)) AS f,
+         arg_max(struct_pack({', '.join(_AMENDED_FIELDS)}), (fetched_at, file_name, row_no)) AS n,
+         min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+  FROM feed_pages WHERE collision_id IS NOT NULL GROUP BY collision_id HAVING count(*) > 1
+)
+""" + " UNION ALL ".join(
+    f"SELECT collision_id, '{c}' AS field, f.{c} AS first_value, n.{c} AS newest_value, deliveries, "
+    f"first_fetched, last_fetched FROM v WHERE f.{c} IS DISTINCT FROM n.{c}"
+    for c in _AMENDED_FIELDS
+)

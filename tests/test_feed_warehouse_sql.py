@@ -14,6 +14,7 @@ CASES = [
     (jobs.extract_after_cursor, feed.EXTRACT_AFTER_CURSOR_SQL, False),
     (jobs.batch_stats, feed.BATCH_STATS_SQL, False),
     (jobs.feed_resent_records, feed.FEED_RESENT_RECORDS_SQL, False),
+    (jobs.feed_amendment_changes, feed.FEED_AMENDMENT_CHANGES_SQL, False),
     (jobs.missed_late_rows, feed.MISSED_LATE_ROWS_SQL, False),
     (jobs.feed_absent_keys, feed.FEED_ABSENT_KEYS_SQL, False),
     (jobs.quarantine_feed_rows, feed.QUARANTINE_FEED_ROWS_SQL, False),
