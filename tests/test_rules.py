@@ -149,3 +149,11 @@ def test_export_audit_counts_in_one_job(spark):
     assert export_audit(df) == {
         "rows": 5, "repeated_ids": 1, "null_ids": 1, "null_dates": 1, "null_times": 1, "surplus_copies": 2,
     }
+
+
+def test_a_row_repeated_many_times_is_copied_by_many_tasks(spark):
+    hot = spark.createDataFrame([("hot", 1000)], "label string, n long")
+    copies = replicate(hot.select("label"), F.lit(1000), chunk=100)
+    per_task = copies.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 1000
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) <= 200
