@@ -262,16 +262,16 @@ SELECT count(*) AS row_count, max({_D}) AS max_crash_date,
 FROM feed_pages WHERE {_D} > {_CURSOR}
 """
 
-_FEED_LOCATION = (
+FEED_LOCATION_SQL = (
     "CASE WHEN location IS NULL THEN NULL ELSE "
     "'{\"latitude\":\"' || location.latitude || '\",\"longitude\":\"' || location.longitude || '\"}' END"
 )
 
-CURATE_FEED_SQL = sql_curated("feed_pages", _D, _FEED_LOCATION)
+CURATE_FEED_SQL = sql_curated("feed_pages", _D, FEED_LOCATION_SQL)
 
 _OTHER = [c for c in CURATED_COLUMNS if c != "collision_id"]
 FEED_UPSERT_MERGE_SQL = f"""
-WITH c AS ({sql_curated('feed_pages', _D, _FEED_LOCATION, extra='fetched_at AS _t, file_name AS _f, row_no AS _r')}),
+WITH c AS ({sql_curated('feed_pages', _D, FEED_LOCATION_SQL, extra='fetched_at AS _t, file_name AS _f, row_no AS _r')}),
 newest AS (
   SELECT * EXCLUDE (_t, _f, _r, rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY collision_id ORDER BY _t DESC, _f DESC, _r DESC) AS rn

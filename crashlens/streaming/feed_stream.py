@@ -3,9 +3,10 @@
 Each job reads landed page files with the declared feed schema, processes what
 has landed since its last run and stops (``availableNow``). The checkpoint
 records which files were processed, so a restart after any file resumes with
-the next one and no file is processed twice. Outputs are written per
-micro-batch into ``batch_id=N`` folders, replaced when a batch is replayed, so
-a retried batch never leaves duplicates behind.
+the next one and no file is processed twice. Appending jobs use the Parquet
+file sink, whose own log commits each micro-batch exactly once; jobs that keep
+state write each micro-batch into a ``batch_id=N`` folder, replaced when a
+batch is replayed, so a retried batch never leaves duplicates behind.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.errors import AnalysisException
 from crashlens.functions.parsing import iso_date
 from crashlens.operators.cleaning import curate_feed
 from crashlens.operators.rows import newest_per_key
-from crashlens.plans.feed import CURATE_FEED_SQL
+from crashlens.plans.feed import CURATE_FEED_SQL, FEED_LOCATION_SQL
 from crashlens.plans.sqltext import sql_curated, sql_iso_date
 from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_SCHEMA
 
@@ -343,17 +344,13 @@ def fetch_day_summary(spark: SparkSession, stats_path: str) -> DataFrame:
 
 
 _FEED_DATE = sql_iso_date("crash_date")
-_FEED_LOCATION = (
-    "CASE WHEN location IS NULL THEN NULL ELSE "
-    "'{\"latitude\":\"' || location.latitude || '\",\"longitude\":\"' || location.longitude || '\"}' END"
-)
 
 INCREMENTAL_STREAM_LOAD_SQL = CURATE_FEED_SQL
 
 STREAM_LATEST_VERSIONS_SQL = f"""
 SELECT * EXCLUDE (_f, _r, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY collision_id ORDER BY fetched_at DESC, _f DESC, _r DESC) AS rn
-  FROM ({sql_curated('feed_pages', _FEED_DATE, _FEED_LOCATION, extra='fetched_at, file_name AS _f, row_no AS _r')})
+  FROM ({sql_curated('feed_pages', _FEED_DATE, FEED_LOCATION_SQL, extra='fetched_at, file_name AS _f, row_no AS _r')})
   WHERE collision_id IS NOT NULL
 ) WHERE rn = 1
 """
