@@ -19,7 +19,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import jobs
-from crashlens.plans.loads import CursorStore, daily_load
+from crashlens.plans.loads import CursorStore, JdbcTarget, daily_load
 from crashlens.sources import feed_api, read_feed_pages
 
 
@@ -50,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--api", help="URL of the paged feed")
     source.add_argument("--landed", help="folder of landed JSON page files")
     load.add_argument("--cursor", required=True, help="cursor store folder")
-    load.add_argument("--target", required=True, help="curated Parquet table to append to")
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--target", help="curated Parquet table to append to")
+    target.add_argument("--jdbc-url", help="JDBC URL of the warehouse holding the curated table")
+    load.add_argument("--jdbc-table", default="collisions", help="curated table name in the warehouse")
     load.add_argument("--staging", required=True, help="staging folder, replaced each run")
     load.add_argument("--page-size", type=int, default=feed_api.PAGE_SIZE)
     load.add_argument("--lookback-days", type=int, default=0)
@@ -65,8 +68,9 @@ def main(argv: list[str] | None = None) -> int:
             extract = read_feed_pages(spark, args.landed)
         # A live feed is landed once beside the staging folder and loaded from there.
         landing = f"{args.staging.rstrip('/')}_extract" if args.api else None
+        target = args.target or JdbcTarget(spark, args.jdbc_url, args.jdbc_table)
         result = daily_load(
-            spark, extract, cursor, args.target, args.staging, args.lookback_days, landing_path=landing
+            spark, extract, cursor, target, args.staging, args.lookback_days, landing_path=landing
         )
         print(result)
         return 0

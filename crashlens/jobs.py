@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the stored tables of one folder and returns a report.
 
 Every function takes the session and a *tables folder* (one Parquet dataset per
-table, ``<table>.parquet``) and returns a lazy DataFrame; nothing is collected.
+table, ``<table>.parquet``) and returns a DataFrame. Results never pass through
+the driver; only the one-row stored cursor is read there.
 Jobs that also write (stage, load, export, checkpoint) put their output under
 the session's shared checkpoint folder, see :mod:`crashlens.workspace`.
 """

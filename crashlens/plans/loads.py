@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from crashlens.operators.cleaning import curate_feed
 from crashlens.plans.feed import after_cursor
 from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA
-from crashlens.sinks.writers import append_parquet, write_parquet
+from crashlens.sinks.writers import append_jdbc, append_parquet, write_parquet
 from crashlens.functions.parsing import iso_date
 
 log = logging.getLogger("crashlens.load")
@@ -87,6 +87,41 @@ class LoadResult:
     staged_path: str | None
 
 
+class ParquetTarget:
+    """A curated table kept as a Parquet folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(CURATED_SCHEMA).parquet(self.path)
+
+    def append(self, batch: DataFrame) -> None:
+        append_parquet(batch, self.path)
+
+
+class JdbcTarget:
+    """A curated table in a warehouse reached over JDBC.
+
+    Reads push the projection to the database (only the columns the load
+    compares); appends are written by the executors in parallel, each over its
+    own connection, with the curated VARCHAR limits when the table is created.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.properties = properties or {}
+
+    def read(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.table, properties=self.properties).select(*CURATED_COLUMNS)
+
+    def append(self, batch: DataFrame) -> None:
+        append_jdbc(batch, self.url, self.table, self.properties)
+
+
 def not_yet_loaded(curated: DataFrame, loaded: DataFrame) -> DataFrame:
     """Curated rows that the target does not already hold.
 
@@ -136,12 +171,14 @@ def daily_load(
     spark: SparkSession,
     feed: DataFrame,
     cursor: CursorStore,
-    target_path: str,
+    target_path: str | ParquetTarget | JdbcTarget,
     staging_path: str,
     lookback_days: int = 0,
     landing_path: str | None = None,
 ) -> LoadResult:
-    """Run one daily load of ``feed`` into the Parquet table at ``target_path``.
+    """Run one daily load of ``feed`` into a curated table.
+
+    The target is a Parquet folder (a path) or a :class:`JdbcTarget`.
 
     ``feed`` is the extracted feed (landed pages or the paged source). Rows
     dated after the cursor (minus ``lookback_days``) form the batch; its row
@@ -162,11 +199,11 @@ def daily_load(
     log.info("raw batch after %s: %d rows, latest crash date %s", start, stats["rows"], stats["max_date"])
     if stats["rows"] == 0:
         return LoadResult(before, before, 0, None, None)
+    target = ParquetTarget(spark, target_path) if isinstance(target_path, str) else target_path
     curated = curate_feed(batch)
-    loaded = spark.read.schema(CURATED_SCHEMA).parquet(target_path)
-    fresh = not_yet_loaded(curated, loaded)
+    fresh = not_yet_loaded(curated, target.read())
     write_parquet(fresh, staging_path)
-    append_parquet(spark.read.schema(CURATED_SCHEMA).parquet(staging_path), target_path)
+    target.append(spark.read.schema(CURATED_SCHEMA).parquet(staging_path))
     after = max(before, stats["max_date"].isoformat())
     cursor.write(after)
     return LoadResult(before, after, stats["rows"], stats["max_date"].isoformat(), staging_path)
