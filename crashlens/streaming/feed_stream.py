@@ -192,24 +192,48 @@ def _signed(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def keep_daily_borough_counts(landed: DataFrame, state_path: str, checkpoint: str) -> None:
+_SNAPSHOT_SCHEMA = T.StructType(
+    [f for f in _COUNTED_SCHEMA.fields if f.name != "batch_id"] + [T.StructField("upto", T.LongType())]
+)
+COMPACT_EVERY = 20
+
+
+def _counted_before(spark: SparkSession, state_path: str, batch_id: int) -> tuple[DataFrame, int]:
+    """Counted versions written before ``batch_id``: the latest snapshot
+    taken before it plus the batches written after that snapshot; and the
+    batch id the snapshot covers up to (-1 without one)."""
+    snapshots = _read_batches(spark, os.path.join(state_path, "snapshots"), _SNAPSHOT_SCHEMA)
+    upto = snapshots.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
+    upto = -1 if upto is None else upto
+    base = snapshots.where(F.col("upto") == upto).select(*_COUNTED)
+    versions = _read_batches(spark, os.path.join(state_path, "versions"), _COUNTED_SCHEMA)
+    recent = versions.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select(*_COUNTED)
+    return base.unionByName(recent), upto
+
+
+def keep_daily_borough_counts(
+    landed: DataFrame, state_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> None:
     """Maintain running (date, borough) counts over newest versions.
 
     For the ids a micro-batch changed, the version counted so far is looked up
-    in the counted-versions table (only those ids, by a semi-join with the
-    batch as the small side); it is retracted and the new version added. The
-    batch's counted versions and summed changes are written as ``batch_id=N``
-    folders, replaced when a batch is replayed, so a retry never counts twice.
+    among the counted versions (only those ids, by a semi-join with the batch
+    as the small side); it is retracted and the new version added. The batch's
+    counted versions and summed changes are written as ``batch_id=N`` folders,
+    replaced when a batch is replayed, so a retry never counts twice. Every
+    ``compact_every`` batches a snapshot with one counted version per id is
+    written, and later lookups read it instead of all earlier batches.
     """
     versions_path = os.path.join(state_path, "versions")
     changes_path = os.path.join(state_path, "changes")
+    snapshots_path = os.path.join(state_path, "snapshots")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*_COUNTED)
-        earlier = _read_batches(spark, versions_path, _COUNTED_SCHEMA).where(F.col("batch_id") < batch_id)
+        earlier, upto = _counted_before(spark, state_path, batch_id)
         previous = newest_per_key(
-            earlier.join(updates.select("collision_id"), "collision_id", "left_semi").select(*_COUNTED),
+            earlier.join(updates.select("collision_id"), "collision_id", "left_semi"),
             "collision_id",
             VERSION_ORDER,
         )
@@ -232,6 +256,10 @@ def keep_daily_borough_counts(landed: DataFrame, state_path: str, checkpoint: st
         _batch_writer(changes_path)(summed, batch_id)
         _batch_writer(versions_path)(joined.select(*_COUNTED), batch_id)
         joined.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            current, _ = _counted_before(spark, state_path, batch_id + 1)
+            snapshot = newest_per_key(current, "collision_id", VERSION_ORDER)
+            snapshot.write.mode("overwrite").parquet(os.path.join(snapshots_path, f"upto={batch_id}"))
 
     _run(counted_updates(landed).writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

@@ -271,3 +271,30 @@ def test_stream_views_of_nothing_yet_are_empty(spark, scratch_dir):
     assert feed_stream.current_versions(spark, missing).count() == 0
     assert feed_stream.daily_borough_counts(spark, missing).count() == 0
     assert feed_stream.fetch_day_summary(spark, missing).count() == 0
+
+
+def test_stream_counts_with_snapshots_equal_counts_without(spark, scratch_dir):
+    deliveries = [
+        ("a.json", "2024-09-02T01:00:00", [record("1", "2024-09-01"), record("2", "2024-09-01")]),
+        ("b.json", "2024-09-03T01:00:00", [record("1", "2024-09-01", number_of_persons_injured="4", borough="BRONX")]),
+        ("c.json", "2024-09-04T01:00:00", [record("3", "2024-09-02"), record("2", "2024-09-03")]),
+        ("d.json", "2024-09-05T01:00:00", [record("1", "2024-09-01", borough=None)]),
+    ]
+    results = []
+    for every in (1, 100):
+        landing = os.path.join(scratch_dir, f"landing{every}")
+        os.makedirs(landing)
+        state, ckpt = os.path.join(scratch_dir, f"state{every}"), os.path.join(scratch_dir, f"ckpt{every}")
+        for name, fetched, records in deliveries:
+            stamped = [dict(r, file_name=name, page_no=0, row_no=i, fetched_at=fetched) for i, r in enumerate(records)]
+            with open(os.path.join(landing, name), "w") as handle:
+                json.dump(stamped, handle)
+            feed_stream.keep_daily_borough_counts(
+                feed_stream.read_landed(spark, landing, max_files_per_trigger=1), state, ckpt, compact_every=every
+            )
+        results.append(sorted(tuple(r) for r in feed_stream.daily_borough_counts(spark, state).collect()))
+    with_snapshots, without = results
+    assert with_snapshots == without
+    assert os.path.isdir(os.path.join(scratch_dir, "state1", "snapshots"))
+    got = {(str(d), b, c, i) for d, b, c, i, _ in with_snapshots}
+    assert got == {("2024-09-01", None, 1, 1), ("2024-09-03", "QUEENS", 1, 1), ("2024-09-02", "QUEENS", 1, 1)}
