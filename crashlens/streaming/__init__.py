@@ -1,0 +1 @@
+"""The feed as a restartable stream of landed files (see feed_stream)."""
