@@ -1,5 +1,6 @@
 """Command line: run a job over a tables folder, show or write its result.
 
+    python -m crashlens convert /data/crashes --export-csv /landing/export.csv
     python -m crashlens list
     python -m crashlens run borough_counts /data/crashes --show 20
     python -m crashlens run daily_borough_counts /data/crashes --out /data/reports/daily --format parquet
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import jobs
 from crashlens.plans.loads import CursorStore, JdbcTarget, daily_load
 from crashlens.sources import feed_api, read_feed_pages
+from crashlens.sources.tables import convert_export, convert_feed
 
 
 def available_jobs() -> dict:
@@ -57,8 +59,20 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--staging", required=True, help="staging folder, replaced each run")
     load.add_argument("--page-size", type=int, default=feed_api.PAGE_SIZE)
     load.add_argument("--lookback-days", type=int, default=0)
+    convert = sub.add_parser("convert", help="convert raw inputs into a tables folder")
+    convert.add_argument("tables_dir")
+    convert.add_argument("--export-csv", help="the bulk CSV export")
+    convert.add_argument("--feed-pages", help="folder of landed JSON feed pages")
     args = parser.parse_args(argv)
 
+    if args.command == "convert":
+        spark = SparkSession.builder.appName("crashlens-convert").getOrCreate()
+        if args.export_csv:
+            convert_export(spark, args.export_csv, args.tables_dir)
+        if args.feed_pages:
+            convert_feed(spark, args.feed_pages, args.tables_dir)
+        return 0
+
     if args.command == "load":
         spark = SparkSession.builder.appName("crashlens-daily-load").getOrCreate()
         cursor = CursorStore(spark, args.cursor)

@@ -11,9 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.schema import CURATED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
 from pyspark.sql import types as T
 
+from crashlens.schema import CURATED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
+from crashlens.sources.files import read_export_csv, read_feed_pages
+
 LOAD_STATE_SCHEMA = T.StructType([T.StructField("last_collision_date", T.StringType())])
 
 TABLE_SCHEMAS = {
@@ -56,3 +58,21 @@ def warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row stored load cursor."""
     return read_table(spark, tables_dir, "load_state")
+
+
+def convert_export(spark: SparkSession, csv_path: str, tables_dir: str, multiline: bool = True) -> None:
+    """Convert a CSV export into the ``crash_reports`` table of a tables folder.
+
+    A multi-line CSV cannot be split, so it is read once and written as
+    Parquet, which every report then scans in parallel with pushdown.
+    """
+    read_export_csv(spark, csv_path, multiline).write.mode("overwrite").parquet(
+        table_path(tables_dir, "crash_reports")
+    )
+
+
+def convert_feed(spark: SparkSession, landing_path: str, tables_dir: str, page_array: bool = True) -> None:
+    """Convert landed JSON feed pages into the ``feed_pages`` table."""
+    read_feed_pages(spark, landing_path, page_array).write.mode("overwrite").parquet(
+        table_path(tables_dir, "feed_pages")
+    )

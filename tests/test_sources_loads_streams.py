@@ -298,3 +298,17 @@ def test_stream_counts_with_snapshots_equal_counts_without(spark, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "state1", "snapshots"))
     got = {(str(d), b, c, i) for d, b, c, i, _ in with_snapshots}
     assert got == {("2024-09-01", None, 1, 1), ("2024-09-03", "QUEENS", 1, 1), ("2024-09-02", "QUEENS", 1, 1)}
+
+
+def test_convert_a_csv_export_and_report_on_it(spark, scratch_dir):
+    from crashlens import jobs
+    from crashlens.__main__ import main
+
+    path = os.path.join(scratch_dir, "export.csv")
+    header = ",".join(["H"] * 29)
+    line = ",".join(["09/01/2024", "2:30", "BRONX"] + [""] * 7 + ["0"] * 8 + [""] * 5 + ["7"] + [""] * 5)
+    with open(path, "w") as handle:
+        handle.write(header + "\n" + line + "\n" + line + "\n")
+    tables = os.path.join(scratch_dir, "tables")
+    assert main(["convert", tables, "--export-csv", path]) == 0
+    assert [tuple(r) for r in jobs.borough_counts(spark, tables).collect()] == [("BRONX", 2)]
