@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from crashlens.schema import CURATED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
