@@ -44,14 +44,38 @@ def is_bad_double(c: ColumnOrName) -> Column:
     return col.isNotNull() & col.try_cast("double").isNull()
 
 
+# Dates as the export and the feed write them.
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _date_of(year: Column, month: Column, day: Column) -> Column:
+    """A date from its parts, NULL when they name no calendar day.
+
+    Built from parts rather than parsed with a pattern, so the answer does not
+    depend on the session's date parser policy (a lenient legacy parser would
+    accept '5/4/2019' or read '05/04/20190' as the year 20190).
+    """
+    stamp = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(year >= 1, stamp.cast("date"))
+
+
 def us_date(c: ColumnOrName) -> Column:
     """Export date, ``MM/dd/yyyy``, as a ``date``; NULL if invalid."""
-    return F.try_to_date(as_column(c), "MM/dd/yyyy")
+    col = as_column(c)
+    parts = _date_of(
+        F.substring(col, 7, 4).cast("int"), F.substring(col, 1, 2).cast("int"), F.substring(col, 4, 2).cast("int")
+    )
+    return F.when(col.rlike(US_DATE_PATTERN), parts)
 
 
 def iso_date(c: ColumnOrName) -> Column:
     """Feed date, ``yyyy-MM-ddT...``: the part before ``T`` as a ``date``."""
-    return F.try_to_date(F.substring_index(as_column(c), "T", 1), "yyyy-MM-dd")
+    day = F.substring_index(as_column(c), "T", 1)
+    parts = _date_of(
+        F.substring(day, 1, 4).cast("int"), F.substring(day, 6, 2).cast("int"), F.substring(day, 9, 2).cast("int")
+    )
+    return F.when(day.rlike(ISO_DATE_PATTERN), parts)
 
 
 def time_hour(c: ColumnOrName) -> Column:

@@ -157,3 +157,19 @@ def test_a_row_repeated_many_times_is_copied_by_many_tasks(spark):
     per_task = copies.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in per_task) == 1000
     assert len(per_task) > 1 and max(r["count"] for r in per_task) <= 200
+
+
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY"])
+def test_dates_do_not_depend_on_the_parser_policy(spark, policy):
+    from crashlens.functions.parsing import iso_date, us_date
+
+    texts = ["05/04/2019", "02/30/2020", "02/29/2020", "13/01/2020", "5/4/2019", "2021-08-14", "05/04/20190"]
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy", "CORRECTED")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+    try:
+        df = spark.createDataFrame([(t, t) for t in texts], "u string, i string")
+        rows = df.select(us_date("u").alias("u"), iso_date(F.lit("2020-02-30T00:00:00.000")).alias("i")).collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+    assert [str(r.u) for r in rows] == ["2019-05-04", "None", "2020-02-29", "None", "None", "None", "None"]
+    assert all(r.i is None for r in rows)
