@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,7 @@ from crashlens.functions.parsing import iso_date
 log = logging.getLogger("crashlens.load")
 
 CURSOR_SCHEMA = T.StructType([T.StructField("last_collision_date", T.StringType())])
+CURSOR_PATTERN = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
 class CursorStore:
@@ -69,6 +71,8 @@ class CursorStore:
         return 0 if top is None else top + 1
 
     def write(self, value: str) -> None:
+        if not CURSOR_PATTERN.match(value or ""):
+            raise ValueError(f"a cursor is a yyyy-MM-dd date, not {value!r}")
         current = self.read()
         if current is not None and value < current:
             raise ValueError(f"cursor would move backwards: {current} -> {value}")

@@ -28,6 +28,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import time
 import urllib.parse
 import urllib.request
@@ -78,7 +79,11 @@ class _HttpTransport:
         self.timeout = float(options.get("timeout", 120))
 
     def _where(self) -> dict:
-        return {"$where": f"crash_date > '{self.after}'"} if self.after else {}
+        if not self.after:
+            return {}
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", self.after):
+            raise ValueError(f"'after' must be a yyyy-MM-dd date, not {self.after!r}")
+        return {"$where": f"crash_date > '{self.after}'"}
 
     def count(self) -> int:
         rows = _http_get(self.url, {**self._where(), "$select": "count(*) AS n"}, self.retries, self.timeout)

@@ -312,3 +312,13 @@ def test_convert_a_csv_export_and_report_on_it(spark, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     assert main(["convert", tables, "--export-csv", path]) == 0
     assert [tuple(r) for r in jobs.borough_counts(spark, tables).collect()] == [("BRONX", 2)]
+
+
+def test_cursor_values_must_be_dates(spark, scratch_dir):
+    cursor = CursorStore(spark, os.path.join(scratch_dir, "cursor"))
+    with pytest.raises(ValueError):
+        cursor.write("2024-08-31' OR '1'='1")  # made-up malformed value for the test
+    cursor.write("2024-08-31")
+    with pytest.raises(ValueError):
+        cursor.write("2024-08-30")
+    assert cursor.read() == "2024-08-31"
