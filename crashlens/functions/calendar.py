@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.common import ColumnOrName, as_column
@@ -54,3 +54,16 @@ def calendar_columns(ts: ColumnOrName) -> dict[str, Column]:
         "is_weekend": is_weekend(dow),
         "time_of_day": time_of_day(F.hour(t)),
     }
+
+
+def with_calendar(df: DataFrame, source: str) -> DataFrame:
+    """``df`` with year, month, day of week (1 Sunday) and hour of ``source``,
+    a date or timestamp column."""
+    return df.withColumns(
+        {
+            "year": F.year(source),
+            "month": F.month(source),
+            "day_of_week": F.dayofweek(source),
+            "hour": F.hour(source),
+        }
+    )

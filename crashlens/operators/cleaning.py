@@ -140,3 +140,14 @@ def union_batches(batches: list[DataFrame]) -> DataFrame:
     for batch in batches[1:]:
         out = out.unionByName(batch, allowMissingColumns=True)
     return out
+
+
+def drop_placeholders(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Rows whose ``column`` is present and not one of the placeholder
+    ``values``, matched exactly (no trimming or case folding)."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+
+
+def require(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows where every one of ``columns`` is present."""
+    return df.dropna(subset=list(columns))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.common import sum_or_zero
 from crashlens.functions.parsing import to_double, to_int
 from crashlens.functions.text import normalise_name
+from crashlens.operators.cleaning import drop_placeholders, require
 from crashlens.operators.ranking import count_by, ranked, top_k
 from crashlens.plans.sqltext import sql_double, sql_int, sql_norm_name
 from crashlens.schema import PLACEHOLDER_BOROUGH
@@ -51,37 +52,37 @@ def by_borough(crashes: DataFrame, clean: bool = True) -> DataFrame:
     """
     rows = crashes.select("borough")
     if clean:
-        rows = rows.where(
-            F.col("borough").isNotNull() & (F.col("borough") != PLACEHOLDER_BOROUGH)
-        )
+        rows = drop_placeholders(rows, "borough", [PLACEHOLDER_BOROUGH])
     return ranked(count_by(rows, ["borough"]), ["crashes"], ["borough"])
 
 
 def top_intersections(crashes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (on-street, cross-street) pairs with most crashes, as written."""
-    pairs = crashes.dropna(subset=["on_street_name", "cross_street_name"])
+    pairs = require(crashes, "on_street_name", "cross_street_name")
     counts = count_by(pairs, ["on_street_name", "cross_street_name"])
     return top_k(counts, ["crashes"], ["on_street_name", "cross_street_name"], k)
 
 
 def top_streets(crashes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` on-streets with most crashes, labels as written."""
-    streets = crashes.dropna(subset=["on_street_name"])
+    streets = require(crashes, "on_street_name")
     return top_k(count_by(streets, ["on_street_name"]), ["crashes"], ["on_street_name"], k)
 
 
+def fatal_located(crashes: DataFrame) -> DataFrame:
+    """Crashes with people killed and both coordinates; (0, 0) stays."""
+    return located(crashes).withColumn("killed", to_int("number_of_persons_killed")).where(
+        F.col("killed") > 0
+    )
+
+
 def fatalities_by_borough(crashes: DataFrame) -> DataFrame:
     """People killed per borough in fatal crashes that have both coordinates.
 
     The (0, 0) placeholder and borough ``'0'`` stay; NULL and ``'Unknown'``
     boroughs are left out.
     """
-    fatal = (
-        located(crashes)
-        .withColumn("killed", to_int("number_of_persons_killed"))
-        .where(F.col("killed") > 0)
-        .where(F.col("borough").isNotNull() & (F.col("borough") != "Unknown"))
-    )
+    fatal = drop_placeholders(fatal_located(crashes), "borough", ["Unknown"])
     sums = fatal.groupBy("borough").agg(F.sum("killed").cast("bigint").alias("fatalities"))
     return ranked(sums, ["fatalities"], ["borough"])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.common import sum_or_zero
 from crashlens.functions.parsing import to_int
 from crashlens.functions.severity import (
+    has_factor,
     involves_vulnerable,
     severity,
     severity_category,
@@ -32,7 +33,7 @@ from crashlens.plans.sqltext import (
     sql_speeding,
     sql_total,
 )
-from crashlens.schema import COUNT_COLUMNS, FACTOR_COLUMNS, UNSPECIFIED_FACTOR
+from crashlens.schema import COUNT_COLUMNS, FACTOR_COLUMNS, SEVERE_LABELS, UNSAFE_SPEED, UNSPECIFIED_FACTOR
 
 
 def typed_counts(crashes: DataFrame) -> DataFrame:
@@ -69,20 +70,33 @@ def cohort_casualties(crashes: DataFrame, cohort: str = "vulnerable") -> DataFra
     positive one is in neither. Sums are NULL when nothing was summed.
     """
     condition = involves_vulnerable() if cohort == "vulnerable" else vehicle_only()
-    rows = typed_counts(crashes).where(condition)
-    return rows.agg(
+    return casualty_sums(typed_counts(crashes).where(condition))
+
+
+def severe(crashes: DataFrame) -> DataFrame:
+    """Crashes labelled Fatality or Serious Injury by the final rule, counts typed."""
+    return typed_counts(crashes).where(severity("any_casualty").isin(*SEVERE_LABELS))
+
+
+def casualty_sums(crashes: DataFrame, *keys: str) -> DataFrame:
+    """Persons injured and killed, overall or per key; NULL counts skipped, a
+    sum with nothing to add is NULL."""
+    typed = typed_counts(crashes)
+    sums = [
         F.sum("number_of_persons_injured").cast("bigint").alias("injuries"),
         F.sum("number_of_persons_killed").cast("bigint").alias("fatalities"),
-    )
+    ]
+    return typed.groupBy(*keys).agg(*sums) if keys else typed.agg(*sums)
 
 
-def factor_impact(crashes: DataFrame, rate: bool = False) -> DataFrame:
-    """Deaths and crashes with an id, by speeding flag; most deaths first.
+def factor_impact(crashes: DataFrame, value: str = UNSAFE_SPEED, rate: bool = False) -> DataFrame:
+    """Deaths and crashes with an id, by whether a factor slot is exactly
+    ``value`` (speeding by default); most deaths first.
 
     With ``rate`` adds deaths per hundred crashes.
     """
     rows = crashes.select(
-        speeding_flag().alias("speeding_related"),
+        has_factor(value).alias("speeding_related"),
         to_int("number_of_persons_killed").alias("killed"),
         "collision_id",
     )

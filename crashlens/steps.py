@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.calendar import is_weekend as weekend_flag
+from crashlens.functions.calendar import with_calendar
 from crashlens.functions.calendar import time_of_day as day_band
 from crashlens.functions.parsing import iso_date, to_double, to_int, us_date, wall_clock
 from crashlens.functions.severity import (
     involves_vulnerable,
-    is_severe,
     severity,
     severity_category as category,
     speeding_flag as speeding,
@@ -35,6 +35,7 @@ from crashlens.plans import feed as feed_plans
 from crashlens.plans.location import located
 from crashlens.plans.exports import CLEAN_EXPORT_SQL, CURATE_EXPORT_SQL
 from crashlens.plans.feed import CURATE_FEED_SQL
+from crashlens.plans import severity as severity_plans
 from crashlens.plans.severity import typed_counts
 from crashlens.plans import sqltext as q
 from crashlens.schema import (
@@ -85,7 +86,7 @@ def filter_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_severe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines labelled Fatality or Serious Injury by the final rule."""
-    return typed_counts(crash_reports(spark, tables_dir)).where(is_severe(severity()))
+    return severity_plans.severe(crash_reports(spark, tables_dir))
 
 
 def filter_vulnerable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,14 +149,8 @@ def _stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year, month, day of week (1 Sunday) and hour of each crash timestamp."""
-    df = _stamped(spark, tables_dir)
-    return df.select(
-        "collision_id",
-        F.year("ts").alias("year"),
-        F.month("ts").alias("month"),
-        F.dayofweek("ts").alias("day_of_week"),
-        F.hour("ts").alias("hour"),
-    )
+    parts = with_calendar(_stamped(spark, tables_dir), "ts")
+    return parts.select("collision_id", "year", "month", "day_of_week", "hour")
 
 
 def is_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,11 +284,7 @@ def group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def casualty_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons injured and killed over all export lines; NULLs skipped."""
-    df = typed_counts(crash_reports(spark, tables_dir))
-    return df.agg(
-        F.sum("number_of_persons_injured").cast("bigint").alias("injuries"),
-        F.sum("number_of_persons_killed").cast("bigint").alias("fatalities"),
-    )
+    return severity_plans.casualty_sums(crash_reports(spark, tables_dir))
 
 
 def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
