@@ -82,11 +82,12 @@ def clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The duplicate and NULL audits run on the raw rows first and are logged;
     the cleaned rows replace the managed table ``crashlens.export_clean`` and a
-    headed CSV folder in this run's folder.
+    headed CSV folder in this run's folder. A session that creates the
+    database places it in its run folder.
     """
     raw = crash_reports(spark, tables_dir)
     run = run_folder(spark, "clean_export")
-    exports.audit_and_export(spark, raw, "crashlens.export_clean", f"{run}/csv")
+    exports.audit_and_export(spark, raw, "crashlens.export_clean", f"{run}/csv", f"{run}/database")
     return spark.table("crashlens.export_clean")
 
 

@@ -48,7 +48,9 @@ def export_audit(raw: DataFrame) -> dict:
     return out
 
 
-def audit_and_export(spark: SparkSession, raw: DataFrame, table: str, csv_path: str) -> DataFrame:
+def audit_and_export(
+    spark: SparkSession, raw: DataFrame, table: str, csv_path: str, database_location: str | None = None
+) -> DataFrame:
     """Audit the raw export, clean it, save it as a managed table and as CSV.
 
     The audits read the raw rows before anything is dropped and are logged;
@@ -57,7 +59,7 @@ def audit_and_export(spark: SparkSession, raw: DataFrame, table: str, csv_path:
     audit = export_audit(raw)
     log.info("export audit: %s", audit)
     cleaned = clean_export(raw)
-    save_table(cleaned, table)
+    save_table(cleaned, table, database_location)
     write_csv(spark.table(table), csv_path)
     return spark.table(table)
 

@@ -29,15 +29,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def save_table(df: DataFrame, name: str) -> None:
+def save_table(df: DataFrame, name: str, database_location: str | None = None) -> None:
     """Replace a managed Parquet table ``database.table`` in the catalog.
 
-    The database is created when it does not exist yet.
+    The database is created when it does not exist yet, at
+    ``database_location`` when one is given. A fresh location keeps a new
+    session's table clear of folders that earlier sessions left behind.
     """
     spark = df.sparkSession
     if "." in name:
         database = name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        location = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 

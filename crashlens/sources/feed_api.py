@@ -11,8 +11,9 @@ returned.
 
 Two transports exist: ``http`` for the live endpoint, and ``folder`` for a
 directory of landed page files (one JSON array per file, read in name order),
-which replays a landed extract through the same code. Executors import this
-module, so the package must be installed where they run.
+which replays a landed extract through the same code. The source's classes
+travel to the Python workers by value, so the package need not be installed
+on the executors.
 
 Usage::
 
@@ -29,11 +30,13 @@ import json
 import math
 import os
 import re
+import sys
 import time
 import urllib.parse
 import urllib.request
 from typing import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from crashlens.schema import FEED_RECORD_COLUMNS
@@ -209,7 +212,13 @@ class CrashFeedSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make ``crash_feed`` available to ``spark.read.format``."""
+    """Make ``crash_feed`` available to ``spark.read.format``.
+
+    The source's classes are sent to the Python workers by value, so reading
+    works even where only the driver can import this package (a notebook or
+    a job run from a checkout); an installed package is then not required.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(CrashFeedSource)
 
 

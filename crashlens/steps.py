@@ -335,7 +335,8 @@ def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned export saved as the managed table crashlens.export_table."""
-    save_table(cleaning.clean_export(crash_reports(spark, tables_dir)), "crashlens.export_table")
+    location = os.path.join(run_folder(spark, "sink_table"), "database")
+    save_table(cleaning.clean_export(crash_reports(spark, tables_dir)), "crashlens.export_table", location)
     return spark.table("crashlens.export_table")
 
 

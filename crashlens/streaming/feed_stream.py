@@ -70,16 +70,29 @@ def _run(query_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch outputs under ``path``; empty when no batch was written yet."""
+def _has_batches(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether any batch output was written under ``path``."""
     try:
-        batches = spark.read.schema(schema).parquet(path)
-        batches.limit(0).collect()
-        return batches
+        spark.read.schema(schema).parquet(path).limit(0).collect()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
+        return False
+    return True
+
+
+def _read_batches(
+    spark: SparkSession, path: str, schema: T.StructType, written: set[str] | None = None
+) -> DataFrame:
+    """All batch outputs under ``path``; empty when no batch was written yet.
+
+    A running job passes ``written``, the folders it knows to exist, and no
+    folder is looked for again; otherwise the folder is looked for once.
+    """
+    exists = path in written if written is not None else _has_batches(spark, path, schema)
+    if not exists:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # --- curated load ----------------------------------------------------------------
@@ -198,15 +211,17 @@ _SNAPSHOT_SCHEMA = T.StructType(
 COMPACT_EVERY = 20
 
 
-def _counted_before(spark: SparkSession, state_path: str, batch_id: int) -> tuple[DataFrame, int]:
+def _counted_before(
+    spark: SparkSession, state_path: str, batch_id: int, written: set[str] | None = None
+) -> tuple[DataFrame, int]:
     """Counted versions written before ``batch_id``: the latest snapshot
     taken before it plus the batches written after that snapshot; and the
     batch id the snapshot covers up to (-1 without one)."""
-    snapshots = _read_batches(spark, os.path.join(state_path, "snapshots"), _SNAPSHOT_SCHEMA)
-    upto = snapshots.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
-    upto = -1 if upto is None else upto
+    snapshots = _read_batches(spark, os.path.join(state_path, "snapshots"), _SNAPSHOT_SCHEMA, written)
+    found = snapshots.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
+    upto = -1 if found is None else found
     base = snapshots.where(F.col("upto") == upto).select(*_COUNTED)
-    versions = _read_batches(spark, os.path.join(state_path, "versions"), _COUNTED_SCHEMA)
+    versions = _read_batches(spark, os.path.join(state_path, "versions"), _COUNTED_SCHEMA, written)
     recent = versions.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select(*_COUNTED)
     return base.unionByName(recent), upto
 
@@ -227,11 +242,20 @@ def keep_daily_borough_counts(
     versions_path = os.path.join(state_path, "versions")
     changes_path = os.path.join(state_path, "changes")
     snapshots_path = os.path.join(state_path, "snapshots")
+    spark = landed.sparkSession
+    # Both state folders are created empty (or left as they are) when the job
+    # starts, so every micro-batch can read them without looking first.
+    for path, schema, key in (
+        (versions_path, _COUNTED_SCHEMA, "batch_id"),
+        (snapshots_path, _SNAPSHOT_SCHEMA, "upto"),
+    ):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(key).parquet(path)
+    written = {versions_path, snapshots_path}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*_COUNTED)
-        earlier, upto = _counted_before(spark, state_path, batch_id)
+        earlier, _ = _counted_before(spark, state_path, batch_id, written)
         previous = newest_per_key(
             earlier.join(updates.select("collision_id"), "collision_id", "left_semi"),
             "collision_id",
@@ -257,7 +281,7 @@ def keep_daily_borough_counts(
         _batch_writer(versions_path)(joined.select(*_COUNTED), batch_id)
         joined.unpersist()
         if (batch_id + 1) % compact_every == 0:
-            current, _ = _counted_before(spark, state_path, batch_id + 1)
+            current, _ = _counted_before(spark, state_path, batch_id + 1, written)
             snapshot = newest_per_key(current, "collision_id", VERSION_ORDER)
             snapshot.write.mode("overwrite").parquet(os.path.join(snapshots_path, f"upto={batch_id}"))
 
