@@ -39,35 +39,28 @@ class CursorStore:
     cursor never moves backwards.
     """
 
+    _SCHEMA = T.StructType(CURSOR_SCHEMA.fields + [T.StructField("version", T.LongType())])
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._ready = False
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(
-                    T.StructType(CURSOR_SCHEMA.fields + [T.StructField("version", T.LongType())])
-                )
-                .json(self.path)
-            )
-        except Exception as err:  # a missing folder means no cursor yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    def _versions(self) -> DataFrame:
+        if not self._ready:
+            # Creates the folder when it is missing and leaves stored versions
+            # as they are, so reading never has to look for it first.
+            empty = self.spark.createDataFrame([], self._SCHEMA)
+            empty.write.mode("append").partitionBy("version").json(self.path)
+            self._ready = True
+        return self.spark.read.schema(self._SCHEMA).json(self.path)
 
     def read(self) -> str | None:
-        versions = self._versions()
-        if versions is None:
-            return None
-        latest = versions.orderBy(F.col("version").desc()).select("last_collision_date", "version").first()
+        latest = self._versions().orderBy(F.col("version").desc()).select("last_collision_date").first()
         return latest["last_collision_date"] if latest else None
 
     def _next_version(self) -> int:
-        versions = self._versions()
-        if versions is None:
-            return 0
-        top = versions.agg(F.max("version")).first()[0]
+        top = self._versions().agg(F.max("version")).first()[0]
         return 0 if top is None else top + 1
 
     def write(self, value: str) -> None:
