@@ -1,4 +1,4 @@
-"""Command line: run a job over a tables folder, show or write its result.
+"""Command line: convert raw inputs, run jobs over a tables folder, run the daily load.
 
     python -m crashlens convert /data/crashes --export-csv /landing/export.csv
     python -m crashlens list
