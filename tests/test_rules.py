@@ -173,3 +173,23 @@ def test_dates_do_not_depend_on_the_parser_policy(spark, policy):
         spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
     assert [str(r.u) for r in rows] == ["2019-05-04", "None", "2020-02-29", "None", "None", "None", "None"]
     assert all(r.i is None for r in rows)
+
+
+def test_named_helpers(spark):
+    from crashlens.functions.calendar import with_calendar
+    from crashlens.operators.cleaning import drop_placeholders, require
+
+    df = export_rows(
+        spark,
+        {"borough": "0", "on_street_name": "A", "number_of_persons_injured": "2"},
+        {"borough": "Unknown", "on_street_name": None, "number_of_persons_killed": "1"},
+        {"borough": None, "on_street_name": "B", "contributing_factor_vehicle_1": "Driver Inattention/Distraction"},
+    )
+    assert [r.borough for r in drop_placeholders(df, "borough", ["0"]).collect()] == ["Unknown"]
+    assert require(df, "on_street_name", "borough").count() == 1
+    cal = with_calendar(df.withColumn("d", F.to_date(F.lit("2024-03-09"))), "d").first()
+    assert (cal.year, cal.month, cal.day_of_week, cal.hour) == (2024, 3, 7, 0)
+    assert [tuple(r) for r in severity.casualty_sums(df).collect()] == [(2, 1)]
+    assert severity.severe(df).count() == 2
+    by_factor = {r.speeding_related: r.crashes for r in severity.factor_impact(df, "Driver Inattention/Distraction").collect()}
+    assert by_factor == {1: 1, 0: 2}
