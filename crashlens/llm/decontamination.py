@@ -54,6 +54,8 @@ def _fingerprints(hashes: Column, span: int) -> Column:
 
 
 def _all_fingerprints(found: Column, spans: list[int]) -> Column:
+    if not spans:
+        return F.array().cast("array<long>")
     hashes = F.transform(found, lambda w: F.xxhash64(w))
     return _let(hashes, lambda h: F.flatten(F.array(*(_fingerprints(h, s) for s in spans))))
 

@@ -14,6 +14,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from crashlens.llm.common import LAST_ID, hash_pair, lower_ascii, order_id, saved
 from crashlens.workspace import run_folder
@@ -61,7 +62,7 @@ class LineRuns:
                 self.levels[level + 1].append(self._write(merged))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """Each text without the lines at the given positions."""
     out = []

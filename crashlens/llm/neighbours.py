@@ -117,13 +117,12 @@ def build_graph(points: np.ndarray) -> list[np.ndarray]:
     for size in reversed(sizes):
         links = np.full((size, DEGREE), -1, np.int32)
         first = min(size, 4 * TOGETHER)  # compared with each other in full
-        for at in range(0, first, TOGETHER):
-            fresh = np.arange(at, min(first, at + TOGETHER))
-            value = points[fresh] @ points[:first].T
-            value[np.arange(len(fresh)), fresh] = -np.inf
-            near = np.argsort(-value, axis=1)[:, :WIDTH_BUILD]
-            value = np.take_along_axis(value, near, 1)
-            links[fresh] = _diverse(points, np.where(value > -np.inf, near, -1), value)
+        fresh = np.arange(first)
+        value = points[:first] @ points[:first].T
+        value[fresh, fresh] = -np.inf
+        near = np.argsort(-value, axis=1)[:, :WIDTH_BUILD]
+        value = np.take_along_axis(value, near, 1)
+        _link(points, links, fresh, np.where(value > -np.inf, near, -1), value)
         for at in range(first, size, TOGETHER):
             fresh = np.arange(at, min(size, at + TOGETHER))
             start = _entry(points, levels, points[fresh], at)

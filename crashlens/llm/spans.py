@@ -1,2 +1,327 @@
-"""placeholder"""
-def drop_repeated_spans(docs): raise NotImplementedError
+"""Remove long strings that an earlier document holds, by merging suffix orders.
+
+Texts lie in chunks, files in the shared folder that tasks open when they need
+them. Winnowing picks anchors: in every string of ``SPAN`` bytes the smallest
+hash of ``GRAM`` bytes, so equal strings have equal anchors. Only the
+surroundings of anchors that occur in several documents go on. They are dealt
+out by anchor, so that all copies of a string meet in one bucket.
+
+A bucket sorts its suffixes shard by shard and keeps each shard's
+Burrows-Wheeler transform. The transforms are merged by refining their
+interleave: a pass over the merged transform sorts the interleave by one more
+character and shows where common prefixes end. After ``SPAN`` passes every
+interval without an end in it is one repeated string, and its first document is
+known. No pass sorts the suffixes of different shards against each other.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crashlens.llm.common import LAST_ID, open_folder, order_id, saved
+from crashlens.workspace import run_folder
+
+SPAN, GRAM = 50, 20
+WIDTH = SPAN - GRAM + 1
+#: Bytes around an anchor that can share a string with it, and a byte that no UTF-8 text has.
+AROUND, OUTSIDE = 2 * SPAN - GRAM, 0xFF
+CHUNK_BYTES = 4 << 20
+#: Anchors whose counts, and surroundings whose suffixes, one task holds.
+BUCKET_ANCHORS, BUCKET_PLACES, SHARD_PLACES = 2_000_000, 40_000, 10_000
+
+
+class Chunk:
+    """Some documents' bytes in a row, with the end and the order number of each."""
+
+    def __init__(self, data: bytes, ends: np.ndarray, holders: np.ndarray):
+        self.raw, self.data = data, np.frombuffer(data, np.uint8)
+        self.ends, self.holders = ends, holders
+        self.starts = np.r_[0, ends[:-1]].astype(np.int64)
+
+    def write(self, folder: str, name: str) -> None:
+        files, path = open_folder(folder)
+        files.create_dir(path, recursive=True)
+        head = np.r_[len(self.ends), self.ends, self.holders].astype(np.int64).tobytes()
+        with files.open_output_stream(f"{path}/{name}") as out:
+            out.write(zstandard.compress(head + self.raw, 3))
+
+    @classmethod
+    def read(cls, folder: str, name: str) -> Chunk:
+        files, path = open_folder(folder)
+        with files.open_input_stream(f"{path}/{name}") as source:
+            data = zstandard.decompress(source.read())
+        docs = int(np.frombuffer(data, np.int64, 1)[0])
+        ends, holders = np.frombuffer(data, np.int64, 2 * docs, 8).reshape(2, -1)
+        return cls(data[8 + 16 * docs :], ends, holders)
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the anchors, in the order of the hashes."""
+        if len(self.data) < SPAN:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        grams = _gram_hashes(self.data)
+        least = _running(grams, WIDTH, np.minimum)
+        for end in self.ends.tolist():  # no string reaches over the end of its document
+            grams[max(0, end - GRAM + 1) : end] = ~np.uint64(0)
+            least[max(0, end - SPAN + 1) : end] = 0
+        most = _running(np.r_[np.zeros(WIDTH - 1, np.uint64), least, np.zeros(len(grams) - len(least), np.uint64)], WIDTH, np.maximum)
+        places = np.flatnonzero(most[: len(grams)] == grams)
+        hashes = _stirred(grams[places])
+        order = np.argsort(hashes, kind="stable")
+        return places[order], hashes[order]
+
+
+def _stirred(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(32)
+    return x * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each place on, built from hashes of half the length."""
+    halves = {1: _stirred(data.astype(np.uint64) + np.uint64(1))}
+    size = 1
+    while 2 * size <= GRAM:
+        one = halves[size]
+        halves[2 * size] = _stirred(one[:-size] ^ (one[size:] >> np.uint64(7)) ^ (one[size:] << np.uint64(9)))
+        size *= 2
+    total, covered = halves[size], size
+    while covered < GRAM:
+        part = max(s for s in halves if s <= GRAM - covered)
+        more = halves[part][covered:]
+        total = _stirred(total[: len(more)] ^ (more >> np.uint64(11)) ^ (more << np.uint64(5)))
+        covered += part
+    return total
+
+
+def _running(values: np.ndarray, width: int, pick) -> np.ndarray:
+    """The pick (minimum or maximum) of each ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
+
+
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values is the first of its kind."""
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]
+
+
+def _bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's share of the sorted hashes begins."""
+    limits = [(b << 64) // buckets for b in range(1, buckets)]
+    return np.r_[0, np.searchsorted(hashes, np.array(limits, np.uint64)), len(hashes)]
+
+
+def _into_chunks(folder: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+        holders: list[int] = []
+
+        def flush() -> pa.RecordBatch:
+            name = uuid.uuid4().hex  # a repeated task writes chunks of its own; the saved list names those that count
+            chunk = Chunk(b"".join(held), np.cumsum([len(t) for t in held]), np.array(holders))
+            chunk.write(folder, name)
+            held.clear()
+            holders.clear()
+            return pa.record_batch([pa.array([name]), pa.array([len(chunk.data)])], ["chunk", "bytes"])
+
+        size = 0
+        for batch in batches:
+            for holder, text in zip(batch.column(0), batch.column(1)):
+                held.append((text.as_py() or "").encode())
+                holders.append(holder.as_py())
+                size += len(held[-1])
+                if size >= CHUNK_BYTES:
+                    yield flush()
+                    size = 0
+        if held:
+            yield flush()
+
+    return run
+
+
+def _anchor_marks(folder: str, buckets: int):
+    """Per chunk and bucket, a mark for each distinct anchor and whether two documents of the chunk hold it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (n for batch in batches for n in batch.column(0).to_pylist()):
+            chunk = Chunk.read(folder, name)
+            places, hashes = chunk.anchors()
+            doc = np.searchsorted(chunk.ends, places, side="right")
+            first = np.flatnonzero(_begins(hashes))
+            low, high = (f.reduceat(doc, first) if len(first) else doc for f in (np.minimum, np.maximum))
+            marks, twice = hashes[first].astype(np.uint32), (low != high)
+            edges = _bucket_edges(hashes[first], buckets)
+            parts = [(b, name, marks[x:y].tobytes(), twice[x:y].tobytes()) for b, (x, y) in enumerate(zip(edges, edges[1:]))]
+            yield pa.record_batch([pa.array(c) for c in zip(*parts)], ["bucket", "chunk", "marks", "twice"])
+
+    return run
+
+
+def _repeated(rows):
+    """Which marks of each chunk occur in another document."""
+    marks = [np.frombuffer(m.as_py(), np.uint32) for m in rows["marks"]]
+    twice = [np.frombuffer(t.as_py(), bool) for t in rows["twice"]]
+    _, which, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    hits = (count[which] > 1) | np.concatenate(twice)
+    split = np.split(hits, np.cumsum([len(m) for m in marks])[:-1])
+    return pa.table(
+        {"bucket": rows["bucket"], "chunk": rows["chunk"], "hits": pa.array([np.packbits(h).tobytes() for h in split]), "size": pa.array([len(h) for h in split]), "found": pa.array([int(h.sum()) for h in split])}
+    )
+
+
+PLACES = "bucket long, chunk string, around binary, first binary, place binary, which binary"
+
+
+def _surroundings(folder: str, buckets: int):
+    """Per chunk and bucket, the distinct surroundings of repeated anchors, the first document
+    of the chunk for each, and the places that have them."""
+
+    def run(key, rows):
+        name = key[0].as_py()
+        rows = sorted(rows.to_pylist(), key=lambda r: r["bucket"])
+        hits = np.concatenate([np.unpackbits(np.frombuffer(r["hits"], np.uint8), count=r["size"]) for r in rows]).astype(bool)
+        chunk = Chunk.read(folder, name)
+        places, hashes = chunk.anchors()
+        kept = hits[np.cumsum(_begins(hashes)) - 1]
+        places, hashes = places[kept], hashes[kept]
+        doc = np.searchsorted(chunk.ends, places, side="right")
+        out = []
+        edges = _bucket_edges(hashes, buckets)
+        for bucket in np.flatnonzero(np.diff(edges)).tolist():
+            own, docs = places[edges[bucket] : edges[bucket + 1]], doc[edges[bucket] : edges[bucket + 1]]
+            at = own[:, None] + np.arange(GRAM - SPAN, SPAN)
+            inside = (at >= chunk.starts[docs, None]) & (at < chunk.ends[docs, None])
+            text = np.where(inside, chunk.data[np.clip(at, 0, len(chunk.data) - 1)], OUTSIDE).astype(np.uint8)
+            distinct, which = _distinct(text)
+            first = np.full(len(distinct), LAST_ID)
+            np.minimum.at(first, which, chunk.holders[docs])
+            out.append((bucket, name, zstandard.compress(b"".join(distinct), 1), first.tobytes(), own.astype(np.int32).tobytes(), which.astype(np.int32).tobytes()))
+        columns = zip(*out) if out else [[]] * 6
+        kinds = [pa.int64(), pa.string(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "chunk", "around", "first", "place", "which"])
+
+    return run
+
+
+def _distinct(text: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct rows, and which of them each row is."""
+    numbers: dict[bytes, int] = {}
+    data = text.tobytes()
+    which = [numbers.setdefault(data[i : i + AROUND], len(numbers)) for i in range(0, len(data), AROUND)]
+    return list(numbers), np.array(which, np.int64)
+
+
+def _transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted rotations of a shard's rows, compared over at least SPAN bytes, and the byte before each."""
+    rank, size = text.astype(np.int64), 1
+    while size < SPAN:
+        pair = rank * (int(rank.max()) + 1) + np.roll(rank, -size, axis=1)
+        rank = np.unique(pair, return_inverse=True)[1].reshape(text.shape)
+        size *= 2
+    order = np.argsort(rank.ravel(), kind="stable")
+    return order, np.roll(text, 1, axis=1).ravel()[order]
+
+
+def equal_strings(text: np.ndarray, shard: int = SHARD_PLACES) -> np.ndarray:
+    """For each rotation of each row of bytes, a number that it shares with those that begin
+    with the same SPAN bytes, from merging the transforms of shards of the rows."""
+    parts = [_transform(text[at : at + shard]) for at in range(0, len(text), shard)]
+    sizes = [len(order) for order, _ in parts]
+    before = np.concatenate([b for _, b in parts])
+    source = np.repeat(np.arange(len(parts), dtype=np.uint16), sizes)
+    interval = np.zeros(len(source), np.int32)
+    merged = np.empty(len(source), np.uint8)
+    for _ in range(SPAN):
+        merged[np.argsort(source, kind="stable")] = before
+        order = np.argsort(merged, kind="stable")
+        byte, interval, source = merged[order], interval[order], source[order]
+        ends = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.r_[0, np.cumsum(ends, dtype=np.int32)]
+    found = np.empty(len(source), np.int32)
+    starts = np.cumsum([0, *sizes[:-1]])
+    found[np.concatenate([order + at for (order, _), at in zip(parts, starts)])] = interval[np.argsort(source, kind="stable")]
+    return found.reshape(text.shape)
+
+
+def _first_holders(rows):
+    """For each chunk's surroundings, the first document that holds each string in them."""
+    texts = [zstandard.decompress(t.as_py()) for t in rows["around"]]
+    distinct, which = _distinct(np.frombuffer(b"".join(texts), np.uint8))
+    text = np.frombuffer(b"".join(distinct), np.uint8).reshape(-1, AROUND)
+    holder = np.full(len(text), LAST_ID)
+    np.minimum.at(holder, which, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in rows["first"]]))
+    outside = np.cumsum(np.pad(text == OUTSIDE, ((0, 0), (1, 0))), axis=1)
+    whole = outside[:, SPAN:] == outside[:, :-SPAN]
+    string = equal_strings(text)[:, :WIDTH]
+    first = np.full(int(string.max()) + 1, LAST_ID)
+    np.minimum.at(first, string[whole], np.broadcast_to(holder[:, None], string.shape)[whole])
+    first = np.where(whole, first[string], LAST_ID)
+    ends = np.cumsum([len(t) // AROUND for t in texts])
+    packed = [zstandard.compress(first[part].tobytes(), 1) for part in np.split(which, ends[:-1])]
+    return pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "holders": pa.array(packed, pa.binary())})
+
+
+RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept", pa.binary())])
+
+
+def _without_repeats(folder: str):
+    """The documents of a chunk without the strings that an earlier document holds."""
+
+    def run(key, listed, rows):
+        chunk = Chunk.read(folder, key[0].as_py())
+        change = np.zeros(len(chunk.data) + 1, np.int32)
+        for row in rows.to_pylist():
+            place, which = (np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("place", "which"))
+            first = np.frombuffer(zstandard.decompress(row["holders"]), np.int64).reshape(-1, WIDTH)[which]
+            own = chunk.holders[np.searchsorted(chunk.ends, place, side="right")]
+            at, step = np.nonzero(first < own[:, None])
+            begin = place[at] + step + GRAM - SPAN
+            np.add.at(change, begin, 1)
+            np.add.at(change, begin + SPAN, -1)
+        gone = np.cumsum(change)[:-1] > 0
+        out = []
+        for start, end, holder in zip(chunk.starts.tolist(), chunk.ends.tolist(), chunk.holders.tolist()):
+            own = gone[start:end]
+            turns = np.flatnonzero(np.diff(np.r_[False, own, False].astype(np.int8)))
+            out.append((None if holder == LAST_ID else holder, end - start, int(own.sum()), turns.reshape(-1, 2).tolist(), chunk.data[start:end][~own].tobytes()))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), RESULT)], schema=RESULT)
+
+    return run
+
+
+def drop_repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, spans, kept) per row of ``docs`` (doc_id, text), in UTF-8 bytes.
+
+    Every byte goes that lies in a string of ``SPAN`` bytes which also starts in
+    a document with a smaller doc_id. ``spans`` lists the removed runs as [start,
+    end), ``kept`` is the rest, which need not be whole characters.
+
+    Null and empty texts have no bytes. Rows that share a doc_id never remove
+    each other's bytes; rows without one come after all others. Other columns
+    are not read.
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "text_chunks")
+    texts = docs.select(order_id(F.col("doc_id")).alias("holder"), "text")
+    chunks = saved(texts.mapInArrow(_into_chunks(folder), "chunk string, bytes long"), "chunks")
+    count, size = chunks.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    names = chunks.select("chunk").repartition(max(1, count), "chunk")
+
+    buckets = 1 + 2 * size // (WIDTH + 1) // BUCKET_ANCHORS
+    marks = names.mapInArrow(_anchor_marks(folder, buckets), "bucket long, chunk string, marks binary, twice binary")
+    hits = saved(marks.groupBy("bucket").applyInArrow(_repeated, "bucket long, chunk string, hits binary, size long, found long"), "repeated_anchors")
+    places = 1 + (hits.agg(F.sum("found")).first()[0] or 0) // BUCKET_PLACES
+    around = saved(hits.groupBy("chunk").applyInArrow(_surroundings(folder, places), PLACES), "surroundings")
+    first = around.select("bucket", "chunk", "around", "first").groupBy("bucket").applyInArrow(_first_holders, "bucket long, chunk string, holders binary")
+    known = around.select("bucket", "chunk", "place", "which").join(first, ["bucket", "chunk"])
+    schema = "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary"
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_without_repeats(folder), schema)

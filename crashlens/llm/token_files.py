@@ -53,7 +53,7 @@ class WordIds:
         """The ids of each text in the width of the file."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [text.split() for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         fresh = list({w for words in split for w in words if w not in self.known})
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
