@@ -221,14 +221,15 @@ def _distinct(text: np.ndarray) -> tuple[list[bytes], np.ndarray]:
 
 
 def _transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted rotations of a shard's rows, compared over at least SPAN bytes, and the byte before each."""
+    """The sorted rotations of a shard's rows, compared over at least SPAN bytes, and the two bytes before each."""
     rank, size = text.astype(np.int64), 1
     while size < SPAN:
         pair = rank * (int(rank.max()) + 1) + np.roll(rank, -size, axis=1)
         rank = np.unique(pair, return_inverse=True)[1].reshape(text.shape)
         size *= 2
     order = np.argsort(rank.ravel(), kind="stable")
-    return order, np.roll(text, 1, axis=1).ravel()[order]
+    pair = (np.roll(text, 2, axis=1).astype(np.uint16) << 8) | np.roll(text, 1, axis=1)
+    return order, pair.ravel()[order]
 
 
 def equal_strings(text: np.ndarray, shard: int = SHARD_PLACES) -> np.ndarray:
@@ -236,16 +237,18 @@ def equal_strings(text: np.ndarray, shard: int = SHARD_PLACES) -> np.ndarray:
     with the same SPAN bytes, from merging the transforms of shards of the rows."""
     parts = [_transform(text[at : at + shard]) for at in range(0, len(text), shard)]
     sizes = [len(order) for order, _ in parts]
-    before = np.concatenate([b for _, b in parts])
-    source = np.repeat(np.arange(len(parts), dtype=np.uint16), sizes)
+    source = np.repeat(np.arange(len(parts), dtype=np.min_scalar_type(len(parts))), sizes)
     interval = np.zeros(len(source), np.int32)
-    merged = np.empty(len(source), np.uint8)
-    for _ in range(SPAN):
-        merged[np.argsort(source, kind="stable")] = before
+    merged = np.empty(len(source), np.uint16)
+    for _ in range(SPAN // 2):  # each pass sorts by two more bytes
+        for number, (_, before) in enumerate(parts):
+            merged[source == number] = before
         order = np.argsort(merged, kind="stable")
-        byte, interval, source = merged[order], interval[order], source[order]
-        ends = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.r_[0, np.cumsum(ends, dtype=np.int32)]
+        interval, source = interval[order], source[order]
+        begins = np.r_[False, interval[1:] != interval[:-1]]
+        begins[np.cumsum(np.bincount(merged))[:-1] % len(begins)] = True
+        begins[0] = False
+        interval = np.cumsum(begins, dtype=np.int32)
     found = np.empty(len(source), np.int32)
     starts = np.cumsum([0, *sizes[:-1]])
     found[np.concatenate([order + at for (order, _), at in zip(parts, starts)])] = interval[np.argsort(source, kind="stable")]
