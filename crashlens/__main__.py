@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import jobs
-from crashlens.plans.loads import CursorStore, JdbcTarget, daily_load
+from crashlens.plans.loads import CursorStore, JdbcTarget, daily_load, days_before
 from crashlens.sources import feed_api, read_feed_pages
 from crashlens.sources.tables import convert_export, convert_feed
 
@@ -77,7 +77,9 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName("crashlens-daily-load").getOrCreate()
         cursor = CursorStore(spark, args.cursor)
         if args.api:
-            extract = feed_api.read_feed_api(spark, args.api, cursor.read(), args.page_size)
+            stored = cursor.read()
+            start = days_before(stored, args.lookback_days) if stored else None
+            extract = feed_api.read_feed_api(spark, args.api, start, args.page_size)
         else:
             extract = read_feed_pages(spark, args.landed)
         # A live feed is landed once beside the staging folder and loaded from there.

@@ -32,11 +32,11 @@ def all_of(conditions: list[Column]) -> Column:
 
 
 def plus(columns: list[ColumnOrName]) -> Column:
-    """Sum of columns with ``+``: NULL as soon as one operand is NULL."""
+    """Sum of columns: NULL if an operand is NULL or the sum does not fit its type."""
     cols = [as_column(c) for c in columns]
     out = cols[0]
     for c in cols[1:]:
-        out = out + c
+        out = F.try_add(out, c)
     return out
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from crashlens.functions.common import ColumnOrName, as_column
 
 # A wall-clock time: one or two hour digits, a colon, two minute digits.
-TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}\z"
+
+# A decimal number; casting alone would also take 'NaN', 'Infinity' and '1d'.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def to_int(c: ColumnOrName) -> Column:
@@ -29,7 +32,8 @@ def to_long(c: ColumnOrName) -> Column:
 
 def to_double(c: ColumnOrName) -> Column:
     """Decimal number as ``double``; NULL if the text is not a number."""
-    return as_column(c).try_cast("double")
+    col = as_column(c)
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("double"))
 
 
 def is_bad_int(c: ColumnOrName) -> Column:
@@ -41,12 +45,12 @@ def is_bad_int(c: ColumnOrName) -> Column:
 def is_bad_double(c: ColumnOrName) -> Column:
     """True when the text is present but is not a number."""
     col = as_column(c)
-    return col.isNotNull() & col.try_cast("double").isNull()
+    return col.isNotNull() & to_double(col).isNull()
 
 
 # Dates as the export and the feed write them.
-US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _date_of(year: Column, month: Column, day: Column) -> Column:

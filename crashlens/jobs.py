@@ -255,6 +255,11 @@ def monthly_casualty_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.monthly_casualty_trend(crash_reports(spark, tables_dir))
 
 
+def casualty_sums_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons injured and killed and the share of severe crashes per year."""
+    return temporal.casualty_sums_by_year(crash_reports(spark, tables_dir))
+
+
 # --- vehicles and factors -----------------------------------------------------
 
 

@@ -33,6 +33,21 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
+class _Known(dict):
+    """Encoded chunks; one that is missing is encoded, and kept unless it is long."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.encode(chunk)
+        if len(chunk) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[chunk] = found
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes with the vocabulary of a SentencePiece BPE model."""
 
@@ -55,7 +70,7 @@ class PieceCodec:
         self.chunks = self._chunk_pattern().findall
         self.fits: dict[tuple[str, str], bool] = {}
         self.grown: dict[str, tuple] = {}
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._chunk_ids)
 
     def _chunk_pattern(self) -> re.Pattern:
         """Cuts a text where no merge can reach across: before a run of spaces, and
@@ -139,23 +154,17 @@ class PieceCodec:
         return pieces
 
     def _chunk_ids(self, chunk: str) -> bytes:
-        ids: list[int] = []
+        numbers, ids = self.ids, array("i")
         for piece in self.split(chunk):
-            if (i := self.ids.get(piece)) is not None:
-                ids.append(i)
+            if piece in numbers:
+                ids.append(numbers[piece])
             else:
                 ids.extend(self.byte_ids[b] for b in piece.encode())
-        found = array("i", ids).tobytes()
-        if len(chunk) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[chunk] = found
-        return found
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end marks."""
-        known, fresh = self.known.get, self._chunk_ids
-        return np.frombuffer(b"".join([known(c) or fresh(c) for c in self.chunks(self.model.normalize(text))]), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.chunks(self.model.normalize(text)))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of any ids. Bytes that are no UTF-8 become U+FFFD each."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from crashlens.workspace import run_folder
 MODEL = "word_bpe_49k.json"
 END_ID = 2
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 PART = pa.schema([("part", pa.int32()), ("name", pa.string()), ("docs", pa.int64()), ("ids", pa.int64()), ("bits", pa.int32())])
 
 
@@ -47,6 +48,7 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.width == np.uint16 else "I"
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -57,8 +59,8 @@ class WordIds:
         fresh = list({w for words in split for w in words if w not in self.known})
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.width).tobytes()
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array(self.code, found.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

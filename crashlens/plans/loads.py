@@ -12,7 +12,9 @@ from __future__ import annotations
 import logging
 import os
 import re
+import uuid
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +105,7 @@ class JdbcTarget:
 
     Reads push the projection to the database (only the columns the load
     compares); appends are written by the executors in parallel, each over its
-    own connection, with the curated VARCHAR limits when the table is created.
+    own connection.
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None):
@@ -147,10 +149,15 @@ def not_yet_loaded(curated: DataFrame, loaded: DataFrame) -> DataFrame:
     return fresh_keyed.unionByName(fresh_unkeyed)
 
 
+def days_before(day: str, days: int) -> str:
+    """The date so many days before a ``yyyy-MM-dd`` date."""
+    return (date.fromisoformat(day) - timedelta(days=days)).isoformat()
+
+
 def _batch_stats(batch: DataFrame, landing_path: str | None) -> tuple[DataFrame, dict]:
     """Row count and latest date of the raw batch.
 
-    With ``landing_path`` the batch is first written there once, its
+    With ``landing_path`` the batch is first written to a new folder in it, its
     statistics observed on that same write, and the rest of the load reads the
     landed copy: a live source is fetched once, and a source that changes
     meanwhile cannot make the steps disagree.
@@ -159,8 +166,9 @@ def _batch_stats(batch: DataFrame, landing_path: str | None) -> tuple[DataFrame,
     if landing_path is None:
         return batch, batch.agg(*metrics).first().asDict()
     observation = Observation("raw_batch")
-    write_parquet(batch.observe(observation, *metrics), landing_path)
-    landed = batch.sparkSession.read.schema(batch.schema).parquet(landing_path)
+    folder = os.path.join(landing_path, f"extract={uuid.uuid4().hex}")
+    write_parquet(batch.observe(observation, *metrics), folder)
+    landed = batch.sparkSession.read.schema(batch.schema).parquet(folder)
     return landed, observation.get
 
 
@@ -187,11 +195,7 @@ def daily_load(
     before = cursor.read()
     if before is None:
         raise RuntimeError(f"no cursor stored under {cursor.path}")
-    start = before
-    if lookback_days:
-        start = str(
-            spark.range(1).select(F.date_sub(F.to_date(F.lit(before)), lookback_days)).first()[0]
-        )
+    start = days_before(before, lookback_days)
     batch, stats = _batch_stats(after_cursor(feed, start), landing_path)
     log.info("raw batch after %s: %d rows, latest crash date %s", start, stats["rows"], stats["max_date"])
     if stats["rows"] == 0:

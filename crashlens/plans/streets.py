@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import normalise_name
 from crashlens.workspace import cut_lineage
 
-MAX_ROUNDS = 200
+# Shares into which the streets of one component are dealt for a join.
+SHARES = 16
 
 
 def street_graph(crashes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,15 +40,15 @@ def street_graph(crashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(street, component): the smallest name connected to each street.
 
-    Stops when a round changes no label; raises if ``max_rounds`` is reached
-    first, rather than returning a partial answer.
+    Labels only ever get smaller, so the rounds end: the last changes none.
+    Settled streets share a few labels; they are dealt out for the join on labels.
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("street", F.col("street").alias("component")))
-    for _ in range(max_rounds):
+    while True:
         offered = (
             edges.join(labels.withColumnRenamed("street", "dst"), "dst")
             .groupBy(F.col("src").alias("street"))
@@ -58,9 +59,15 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
             F.col("component").alias("before"),
             F.least("component", F.coalesce("offer", "component")).alias("component"),
         )
-        parent = spread.select(F.col("street").alias("component"), F.col("component").alias("jump"))
+        parent = spread.select(
+            F.col("street").alias("component"),
+            F.col("component").alias("jump"),
+            F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"),
+        )
         jumped = cut_lineage(
-            spread.join(parent, "component", "left").select(
+            spread.withColumn("share", F.pmod(F.hash("street"), F.lit(SHARES)))
+            .join(parent, ["component", "share"], "left")
+            .select(
                 "street", "before", F.least("component", F.coalesce("jump", "component")).alias("component")
             )
         )
@@ -70,7 +77,6 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         labels = jumped.select("street", "component")
         if changed == 0:
             return labels
-    raise RuntimeError(f"street components did not settle within {max_rounds} rounds")
 
 
 def street_network_components(crashes: DataFrame) -> DataFrame:

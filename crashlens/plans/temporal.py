@@ -17,6 +17,7 @@ from crashlens.operators.cleaning import cast_columns, drop_null_keys
 from crashlens.operators.ranking import count_by, ranked
 from crashlens.plans.sqltext import sql_dow, sql_int, sql_severity, sql_timestamp, sql_us_date
 from crashlens.schema import BOROUGHS, COUNT_COLUMNS
+from crashlens.workspace import cut_lineage
 
 PERIODS = ("hour", "month", "year", "day_of_week")
 
@@ -130,11 +131,12 @@ def rolling_7day_borough_counts(crashes: DataFrame, days: int = 7) -> DataFrame:
     and over the ``days`` days ending that day.
 
     The data is first reduced to one row per (borough, date); a calendar of
-    every date in range is generated from the one-row min/max, so the window
+    every date in range is generated from the one-row min/max of those stored
+    counts, so the crashes are read once and the window
     runs over at most five boroughs times the number of days, whatever the
     number of crashes.
     """
-    daily = count_by(borough_days(crashes).select("borough", "day"), ["borough", "day"], "n")
+    daily = cut_lineage(count_by(borough_days(crashes).select("borough", "day"), ["borough", "day"], "n"))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = (
         span.where(F.col("lo").isNotNull())
@@ -157,16 +159,23 @@ def yearly_borough_change(crashes: DataFrame) -> DataFrame:
     yearly = count_by(
         borough_days(crashes).select("borough", F.year("day").alias("year")), ["borough", "year"]
     )
-    prev = yearly.select(
-        "borough", (F.col("year") + 1).alias("year"), F.col("crashes").alias("prev_crashes")
-    )
-    joined = yearly.join(prev, ["borough", "year"], "left")
+    year_before = Window.partitionBy("borough").orderBy("year").rangeBetween(-1, -1)
+    joined = yearly.withColumn("prev_crashes", F.max("crashes").over(year_before))
     return joined.withColumn(
         "change_pct",
         (F.col("crashes") - F.col("prev_crashes")).cast("double") * 100.0 / F.col("prev_crashes"),
     ).select("borough", "year", "crashes", "prev_crashes", "change_pct")
 
 
+def casualty_sums_by_year(crashes: DataFrame) -> DataFrame:
+    """Crashes, persons injured and killed, and the share of severe crashes, per year."""
+    monthly = monthly_casualty_trend(crashes)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("crashes", "injured", "killed", "severe_crashes")]
+    yearly = monthly.groupBy("year").agg(*sums)
+    share = F.col("severe_crashes").cast("double") / F.col("crashes")
+    return yearly.select("year", "crashes", "injured", "killed", share.alias("severe_share"))
+
+
 def monthly_casualty_trend(crashes: DataFrame) -> DataFrame:
     """Crashes, injured, killed and severe crashes per (year, month)."""
     rows = cast_columns(
@@ -273,3 +282,9 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, cou
        count(*) FILTER (WHERE {sql_severity('any_casualty')} IN ('Fatality', 'Serious Injury')) AS severe_crashes
 FROM ({_KEYED}) WHERE d IS NOT NULL GROUP BY 1, 2
 """
+
+CASUALTY_SUMS_BY_YEAR_SQL = f"""
+SELECT year, CAST(sum(crashes) AS BIGINT) AS crashes, CAST(sum(injured) AS BIGINT) AS injured,
+       CAST(sum(killed) AS BIGINT) AS killed, CAST(sum(severe_crashes) AS DOUBLE) / sum(crashes) AS severe_share
+FROM ({MONTHLY_CASUALTY_TREND_SQL}) GROUP BY year
+"""

@@ -168,17 +168,3 @@ DERIVED_COLUMNS = [
     "total_fatalities",
     "severity_category",
 ]
-
-# Warehouse VARCHAR limits of the curated columns, for JDBC targets.
-CURATED_VARCHAR_LENGTHS = {
-    "crash_time": 10,
-    "time_of_day": 20,
-    "borough": 50,
-    "zip_code": 10,
-    "on_street_name": 255,
-    "cross_street_name": 255,
-    "off_street_name": 255,
-    "severity_category": 50,
-    **{c: 255 for c in FACTOR_COLUMNS},
-    **{c: 255 for c in VEHICLE_COLUMNS},
-}

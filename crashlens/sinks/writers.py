@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crashlens.schema import CURATED_VARCHAR_LENGTHS
-
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a Parquet folder with ``df``, optionally partitioned."""
@@ -21,12 +19,20 @@ def append_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a folder with headed CSV files.
+    """Replace a folder with headed CSV files that hold every value as it is.
 
-    Defaults are kept, so outer spaces are trimmed and empty strings are
-    written as empty fields that read back as NULL.
+    Outer spaces stay, quotes are doubled, and an empty string is a quoted
+    empty field while NULL is a bare one, so ``read_export_csv`` and other
+    readers can tell them apart.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def save_table(df: DataFrame, name: str, database_location: str | None = None) -> None:
@@ -44,24 +50,10 @@ def save_table(df: DataFrame, name: str, database_location: str | None = None) -
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def append_jdbc(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    declare_lengths: bool = True,
-) -> None:
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append ``df`` to a JDBC table.
 
-    Executors write their partitions in parallel over their own connections.
-    With ``declare_lengths`` a table created by this call gets the curated
-    VARCHAR limits instead of unbounded text columns.
+    Executors write their partitions in parallel over their own connections. A
+    table created by this call has text columns without a length limit.
     """
-    writer = df.write.mode("append")
-    if declare_lengths:
-        declared = [
-            f"{c} VARCHAR({n})" for c, n in CURATED_VARCHAR_LENGTHS.items() if c in df.columns
-        ]
-        if declared:
-            writer = writer.option("createTableColumnTypes", ", ".join(declared))
-    writer.jdbc(url, table, properties=properties or {})
+    df.write.mode("append").jdbc(url, table, properties=properties or {})

@@ -32,8 +32,9 @@ def read_export_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     """The headed CSV export as 29 text columns with canonical names.
 
     The export's columns come in a fixed order, so the declared schema is
-    applied by position and the header line only marks the first row. Blank
-    fields become NULL and quoted commas stay in their field. With
+    applied by position and the header line only marks the first row. Bare
+    empty fields become NULL, quoted ones stay empty text, and quoted commas
+    stay in their field. With
     ``multiline`` (the default) a quoted line break stays inside one field;
     such a file cannot be split, so large exports should be converted to
     Parquet once and reported from there.
@@ -43,6 +44,7 @@ def read_export_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
         .option("enforceSchema", True)
         .option("multiLine", multiline)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .schema(RAW_SCHEMA)
         .csv(path)
     )

@@ -345,9 +345,8 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = cleaning.clean_export(crash_reports(spark, tables_dir))
     path = os.path.join(run_folder(spark, "sink_csv"), "csv")
     write_csv(cleaned, path)
-    return (
-        spark.read.option("header", True).option("multiLine", True).schema(cleaned.schema).csv(path)
-    )
+    reader = spark.read.option("header", True).option("multiLine", True)
+    return reader.option("escape", '"').option("nullValue", "\u0000").schema(cleaned.schema).csv(path)
 
 
 

@@ -42,11 +42,12 @@ def read_landed(
 
     Files are taken oldest first. ``fmt`` is ``json`` for page files as the
     fetcher lands them (one JSON array per file with ``page_array``, else one
-    record per line) or ``parquet`` for a converted landing area.
+    record per line) or ``parquet`` for a converted landing area. A page that
+    cannot be read stops the run; once it is repaired, the next run loads it.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).option("latestFirst", False)
     if fmt == "json":
-        reader = reader.option("multiLine", page_array)
+        reader = reader.option("multiLine", page_array).option("mode", "FAILFAST")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -46,6 +46,7 @@ CASES = [
     (jobs.rolling_7day_borough_counts, temporal.ROLLING_7DAY_BOROUGH_COUNTS_SQL, False),
     (jobs.yearly_borough_change, temporal.YEARLY_BOROUGH_CHANGE_SQL, False),
     (jobs.monthly_casualty_trend, temporal.MONTHLY_CASUALTY_TREND_SQL, False),
+    (jobs.casualty_sums_by_year, temporal.CASUALTY_SUMS_BY_YEAR_SQL, False),
     (jobs.vehicle_severity, slots.VEHICLE_SEVERITY_SQL, True),
     (jobs.top_vehicles_injury, slots.TOP_VEHICLES_INJURY_SQL, True),
     (jobs.top_vehicles_fatal, slots.TOP_VEHICLES_FATAL_SQL, True),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.functions import common, parsing
 from crashlens.operators.cleaning import clean_export, curate_export
 from crashlens.operators.rows import replicate, row_counts
 from crashlens.plans import audits, location, severity, slots, temporal
@@ -193,3 +194,12 @@ def test_named_helpers(spark):
     assert severity.severe(df).count() == 2
     by_factor = {r.speeding_related: r.crashes for r in severity.factor_impact(df, "Driver Inattention/Distraction").collect()}
     assert by_factor == {1: 1, 0: 2}
+
+
+def test_odd_numbers_dates_and_sums(spark):
+    rows = [("1.5", "05/04/2019"), ("NaN", "05/04/2019\n"), ("1d", None), (" -3e2 ", ""), ("Infinity", "x")]
+    table = spark.createDataFrame(rows, "number string, day string")
+    found = table.select(parsing.to_double("number"), parsing.us_date("day").cast("string")).collect()
+    assert [tuple(r) for r in found] == [(1.5, "2019-05-04"), (None, None), (None, None), (-300.0, None), (None, None)]
+    large = spark.range(1).select(common.plus([F.lit(2**31 - 1), F.lit(1)]))
+    assert large.first()[0] is None

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators.cleaning import curate_feed
-from crashlens.plans.loads import CursorStore, daily_load
-from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS, FEED_SCHEMA
-from crashlens.sinks.writers import write_parquet
+from crashlens.plans.loads import CursorStore, daily_load, days_before
+from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_SCHEMA
+from crashlens.sinks.writers import write_csv, write_parquet
 from crashlens.sources import feed_api, read_export_csv, read_feed_pages
 from crashlens.streaming import feed_stream
 
@@ -322,3 +322,40 @@ def test_cursor_values_must_be_dates(spark, scratch_dir):
     with pytest.raises(ValueError):
         cursor.write("2024-08-30")
     assert cursor.read() == "2024-08-31"
+
+
+def test_a_cut_page_stops_the_stream_and_loads_in_full_once_repaired(spark, scratch_dir):
+    folder, target = os.path.join(scratch_dir, "pages"), os.path.join(scratch_dir, "target")
+    pages = [[record("1", "2024-09-01"), record("2", "2024-09-01")], [record("3", "2024-09-02"), record("4", "2024-09-02")]]
+    write_pages(folder, pages)
+    page = os.path.join(folder, "page-00001.json")
+    with open(page) as handle:
+        whole = handle.read()
+    with open(page, "w") as handle:
+        handle.write(whole[: len(whole) // 2])  # deliberately cut short for the test
+    load = lambda: feed_stream.load_available(feed_stream.read_landed(spark, folder), target, os.path.join(scratch_dir, "checkpoint"))
+    with pytest.raises(Exception):
+        load()
+    with open(page, "w") as handle:
+        handle.write(whole)
+    load()
+    assert sorted(r.collision_id for r in spark.read.schema(CURATED_SCHEMA).parquet(target).collect()) == [1, 2, 3, 4]
+
+
+def test_written_csv_reads_back_equal(spark, scratch_dir):
+    odd = ['12 "A", B\\', " padded  ", "", None, "two\nlines", "plain, comma", '"']  # made up for the test
+    rows = [(str(i), *[value] * (len(RAW_SCHEMA) - 1)) for i, value in enumerate(odd)]
+    table = spark.createDataFrame(rows, RAW_SCHEMA)
+    write_csv(table, os.path.join(scratch_dir, "csv"))
+    back = read_export_csv(spark, os.path.join(scratch_dir, "csv"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
+
+
+def test_an_empty_extract_leaves_earlier_ones_alone(spark, scratch_dir):
+    target, cursor = _target(spark, scratch_dir, "2024-08-31")
+    landing, stage = os.path.join(scratch_dir, "extract"), os.path.join(scratch_dir, "stage")
+    feed = feed_frame(spark, [record("1", "2024-09-01")])
+    for _ in range(2):
+        daily_load(spark, feed, cursor, target, stage, landing_path=landing)
+    assert spark.read.parquet(landing).count() == 1 and spark.read.parquet(target).count() == 1
+    assert days_before("2024-03-01", 2) == "2024-02-28"

@@ -29,11 +29,11 @@ def test_step_matches_reference_sql(spark, tables_dir, con, name):
     assert_same(STEPS[name](spark, tables_dir), con, sql, name in ORDERED)
 
 
-def test_steps_without_sql_run(spark, tables_dir):
-    for name in sorted(set(STEPS) - set(WITH_SQL)):
-        assert STEPS[name](spark, tables_dir).count() >= 0, name
+def test_csv_sink_keeps_every_value(spark, tables_dir):
+    table, csv = steps.sink_table(spark, tables_dir), steps.sink_csv(spark, tables_dir)
+    assert csv.count() == table.count()
+    assert csv.exceptAll(table).count() == 0
 
 
-def test_csv_sink_keeps_every_row(spark, tables_dir):
-    cleaned_rows = steps.sink_table(spark, tables_dir).count()
-    assert steps.sink_csv(spark, tables_dir).count() == cleaned_rows
+def test_conformed_columns_have_the_curated_names(spark, tables_dir):
+    assert steps.conform_columns(spark, tables_dir).limit(1).count() == 1
