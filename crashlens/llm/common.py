@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import string
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +49,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def once_per_worker(key: tuple, make: Callable[[], Any]) -> Any:
+    """A value that all tasks of one Python worker share, made by the first that asks for it.
+
+    Functions reach the workers by value, so what they keep in their own module
+    ends with the task; a module registered here lasts as long as the process.
+    """
+    held = sys.modules.setdefault("_crashlens_worker", ModuleType("_crashlens_worker")).__dict__
+    if key not in held:
+        held[key] = make()
+    return held[key]
+
+
 def open_folder(folder: str):
     """File system and path of a shared folder, for tasks that write or read
     files of their own: a plain path or a URI that Arrow knows (file, hdfs, s3, gs)."""

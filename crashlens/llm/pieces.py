@@ -22,10 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.common import once_per_worker
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Chunks of text whose encoding a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 48
+#: Chunks of text whose encoding a Python worker remembers, twice over, and the longest of them.
+REMEMBERED, REMEMBERED_CHARS = 250_000, 48
+#: Rows of a batch that are worked on at once.
+ROWS = 256
 
 
 def model_path(folder: str | None = None) -> str:
@@ -34,15 +38,23 @@ def model_path(folder: str | None = None) -> str:
 
 
 class _Known(dict):
-    """Encoded chunks; one that is missing is encoded, and kept unless it is long."""
+    """Encoded chunks; one that is missing is encoded, and kept unless it is long.
+
+    When full it starts anew beside the one before, from which chunks that are
+    still in use are taken over: common words stay, rare ones go.
+    """
 
     def __init__(self, encode):
         self.encode = encode
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        found = self.encode(chunk)
+        found = self.before.get(chunk)
+        if found is None:
+            found = self.encode(chunk)
         if len(chunk) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
+                self.before = dict(self)
                 self.clear()
             self[chunk] = found
         return found
@@ -208,34 +220,49 @@ def _text_of(run: bytes) -> str:
         return "".join(out)
 
 
-def piece_ids(text: Column, model: str) -> Column:
-    """The piece ids of a text column, as array<int>; null counts as empty."""
+def _ids_of(codec: PieceCodec, texts: pa.Array) -> pa.ListArray:
+    ids = [codec.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        for texts in batches:
-            ids = [codec.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
-    return encode(text)
+def _text_of_ids(codec: PieceCodec, lists: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
 
 
-def piece_text(ids: Column, model: str) -> Column:
-    """The text of an array<int> column of piece ids; null gives the empty text."""
+def _both(codec: PieceCodec, texts: pa.Array) -> pa.StructArray:
+    ids = _ids_of(codec, texts)
+    return pa.StructArray.from_arrays([ids, _text_of_ids(codec, ids)], ["ids", "decoded"])
+
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        for lists in batches:
-            yield pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+def _in_slices(model: str, work, kind: str):
+    """A column function that does ``work`` for a few rows at a time, with one codec for each Python worker."""
 
-    return decode(ids)
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = once_per_worker(("piece codec", model), lambda: PieceCodec(model))
+        for batch in batches:
+            yield pa.concat_arrays([work(codec, batch.slice(at, ROWS)) for at in range(0, max(1, len(batch)), ROWS)])
+
+    return run
+
+
+def piece_ids(text: Column, model: str) -> Column:
+    """The piece ids of a text column, as array<int>; null counts as empty."""
+    return _in_slices(model, _ids_of, "array<int>")(text)
+
+
+def piece_text(ids: Column, model: str) -> Column:
+    """The text of an array<int> column of piece ids; null gives the empty text."""
+    return _in_slices(model, _text_of_ids, "string")(ids)
 
 
 def encoded(docs: DataFrame, model: str) -> DataFrame:
     """Per row of ``docs``: ``row`` (its columns, whatever their names), ``ids`` and
-    ``decoded``, the text those ids stand for. Null and empty texts have no ids."""
-    held = docs.select(F.struct("*").alias("row"), piece_ids(F.col("text"), model).alias("ids"))
-    return held.select("row", "ids", piece_text(F.col("ids"), model).alias("decoded"))
+    ``decoded``, the text those ids stand for. Null and empty texts have no ids.
+
+    One Python worker does both for a row, so a task holds one vocabulary.
+    """
+    both = _in_slices(model, _both, "struct<ids: array<int>, decoded: string>")
+    held = docs.select(F.struct("*").alias("row"), both(F.col("text")).alias("found"))
+    return held.select("row", "found.ids", "found.decoded")

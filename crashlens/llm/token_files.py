@@ -16,19 +16,20 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import open_folder
+from crashlens.llm.common import once_per_worker, open_folder
 from crashlens.workspace import run_folder
 
 MODEL = "word_bpe_49k.json"
 END_ID = 2
-#: Words whose ids a task remembers.
-REMEMBERED = 800_000
+#: Words whose ids a Python worker remembers, twice over.
+REMEMBERED = 400_000
 PART = pa.schema([("part", pa.int32()), ("name", pa.string()), ("docs", pa.int64()), ("ids", pa.int64()), ("bits", pa.int32())])
 
 
@@ -50,13 +51,16 @@ class WordIds:
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.code = "H" if self.width == np.uint16 else "I"
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text in the width of the file."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:  # words still in use are taken over below, the others go
+            self.before, self.known = self.known, {}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = list({w for words in split for w in words if w not in self.known})
+        missing = set(chain.from_iterable(split)).difference(self.known)
+        self.known.update((w, self.before[w]) for w in missing if w in self.before)
+        fresh = [w for w in missing if w not in self.before]
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -70,7 +74,7 @@ def _writer(folder: str, model: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         files, path = open_folder(folder)
-        words = WordIds(model)
+        words = once_per_worker(("word ids", model), lambda: WordIds(model))
         end = np.array([end_id], words.width).tobytes()
         name = uuid.uuid4().hex  # a repeated task writes files of its own; the manifest names those that count
         place, docs, first = np.zeros(1, np.uint64), 0, None
