@@ -227,7 +227,7 @@ def _ids_of(codec: PieceCodec, texts: pa.Array) -> pa.ListArray:
 
 
 def _text_of_ids(codec: PieceCodec, lists: pa.ListArray) -> pa.Array:
-    return pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+    return pa.array([codec.decode(x.values.drop_null().to_numpy().tolist() if x.is_valid else []) for x in lists], pa.string())
 
 
 def _both(codec: PieceCodec, texts: pa.Array) -> pa.StructArray:
@@ -253,7 +253,7 @@ def piece_ids(text: Column, model: str) -> Column:
 
 
 def piece_text(ids: Column, model: str) -> Column:
-    """The text of an array<int> column of piece ids; null gives the empty text."""
+    """The text of an array<int> column of piece ids; a null list gives the empty text, a null id nothing."""
     return _in_slices(model, _text_of_ids, "string")(ids)
 
 
