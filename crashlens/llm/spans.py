@@ -6,12 +6,12 @@ hash of ``GRAM`` bytes, so equal strings have equal anchors. Only the
 surroundings of anchors that occur in several documents go on. They are dealt
 out by anchor, so that all copies of a string meet in one bucket.
 
-A bucket sorts its suffixes shard by shard and keeps each shard's
-Burrows-Wheeler transform. The transforms are merged by refining their
-interleave: a pass over the merged transform sorts the interleave by one more
-character and shows where common prefixes end. After ``SPAN`` passes every
-interval without an end in it is one repeated string, and its first document is
-known. No pass sorts the suffixes of different shards against each other.
+A bucket takes a group of anchors at a time, sorts its suffixes shard by shard
+and keeps each shard's Burrows-Wheeler transform, in which ``WORD`` bytes count
+as one character. The transforms are merged by refining their interleave: a pass
+over the merged transform sorts the interleave by one more character and shows
+where common prefixes end. After ``SPAN`` bytes every interval without an end in
+it is one repeated string, and its first document is known. No pass sorts the suffixes of different shards against each other.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ WIDTH = SPAN - GRAM + 1
 AROUND, OUTSIDE = 2 * SPAN - GRAM, 0xFF
 CHUNK_BYTES = 4 << 20
 #: Anchors whose counts, and surroundings whose suffixes, one task holds.
-BUCKET_ANCHORS, BUCKET_PLACES, SHARD_PLACES = 2_000_000, 40_000, 10_000
+BUCKET_ANCHORS, BUCKET_PLACES = 2_000_000, 40_000
+#: Surroundings that are merged at once, few enough for a processor's cache, and those of one shard.
+GROUP_PLACES, SHARD_PLACES = 1_000, 500
+#: Bytes that count as one character in the transforms; SPAN is a multiple.
+WORD = 5
 
 
 class Chunk:
@@ -160,8 +164,9 @@ def _anchor_marks(folder: str, buckets: int):
             low, high = (f.reduceat(doc, first) if len(first) else doc for f in (np.minimum, np.maximum))
             marks, twice = hashes[first].astype(np.uint32), (low != high)
             edges = _bucket_edges(hashes[first], buckets)
-            parts = [(b, name, marks[x:y].tobytes(), twice[x:y].tobytes()) for b, (x, y) in enumerate(zip(edges, edges[1:]))]
-            yield pa.record_batch([pa.array(c) for c in zip(*parts)], ["bucket", "chunk", "marks", "twice"])
+            parts = [(b, name, marks[x:y].tobytes(), twice[x:y].tobytes()) for b, (x, y) in enumerate(zip(edges, edges[1:])) if x < y]
+            if parts:
+                yield pa.record_batch([pa.array(c) for c in zip(*parts)], ["bucket", "chunk", "marks", "twice"])
 
     return run
 
@@ -220,41 +225,73 @@ def _distinct(text: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), np.array(which, np.int64)
 
 
-def _transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted rotations of a shard's rows, compared over at least SPAN bytes, and the two bytes before each."""
-    rank, size = text.astype(np.int64), 1
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The values numbered by size, equal ones alike."""
+    order = np.argsort(values)
+    found = np.empty(len(values), np.int64)
+    found[order] = np.cumsum(_begins(values[order])) - 1
+    return found
+
+
+def _words(text: np.ndarray) -> np.ndarray:
+    """The WORD bytes from each place of each row on, round its end, as numbers in their order."""
+    word = np.zeros(text.shape, np.int64)
+    for step in range(WORD):
+        word = (word << 8) | np.roll(text, -step, axis=1)
+    return _ranks(word.ravel()).reshape(text.shape)
+
+
+def _transform(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted rotations of a shard's rows, compared over at least SPAN bytes, and the word before each."""
+    rank, size = word, WORD
     while size < SPAN:
-        pair = rank * (int(rank.max()) + 1) + np.roll(rank, -size, axis=1)
-        rank = np.unique(pair, return_inverse=True)[1].reshape(text.shape)
-        size *= 2
-    order = np.argsort(rank.ravel(), kind="stable")
-    pair = (np.roll(text, 2, axis=1).astype(np.uint16) << 8) | np.roll(text, 1, axis=1)
-    return order, pair.ravel()[order]
+        base = int(rank.max()) + 1
+        together = 3 if base < 1 << 21 else 2  # as many numbers as fit into one
+        joined = rank
+        for step in range(1, together):
+            joined = joined * base + np.roll(rank, -step * size, axis=1)
+        size *= together
+        rank = _ranks(joined.ravel()).reshape(word.shape)
+    order = np.argsort(rank.ravel())
+    return order, np.roll(word, WORD, axis=1).ravel()[order]
 
 
 def equal_strings(text: np.ndarray, shard: int = SHARD_PLACES) -> np.ndarray:
     """For each rotation of each row of bytes, a number that it shares with those that begin
     with the same SPAN bytes, from merging the transforms of shards of the rows."""
-    parts = [_transform(text[at : at + shard]) for at in range(0, len(text), shard)]
+    word = _words(text)
+    parts = [_transform(word[at : at + shard]) for at in range(0, len(word), shard)]
     sizes = [len(order) for order, _ in parts]
+    before = np.concatenate([b for _, b in parts]).astype(np.min_scalar_type(int(word.max())))
     source = np.repeat(np.arange(len(parts), dtype=np.min_scalar_type(len(parts))), sizes)
+    place = np.arange(len(source))  # of each shard's rotations in the interleave, shard by shard
     interval = np.zeros(len(source), np.int32)
-    merged = np.empty(len(source), np.uint16)
-    for _ in range(SPAN // 2):  # each pass sorts by two more bytes
-        for number, (_, before) in enumerate(parts):
-            merged[source == number] = before
-        order = np.argsort(merged, kind="stable")
-        interval, source = interval[order], source[order]
-        begins = np.r_[False, interval[1:] != interval[:-1]]
-        begins[np.cumsum(np.bincount(merged))[:-1] % len(begins)] = True
-        begins[0] = False
-        interval = np.cumsum(begins, dtype=np.int32)
+    follows = np.empty_like(before)
+    for _ in range(SPAN // WORD):  # each pass sorts by one more word
+        follows[place] = before
+        order = np.argsort(follows, kind="stable")
+        interval, source, first = interval[order], source[order], follows[order]
+        interval = np.cumsum(np.r_[False, (interval[1:] != interval[:-1]) | (first[1:] != first[:-1])], dtype=np.int32)
+        place = np.argsort(source, kind="stable")
     found = np.empty(len(source), np.int32)
     starts = np.cumsum([0, *sizes[:-1]])
-    found[np.concatenate([order + at for (order, _), at in zip(parts, starts)])] = interval[np.argsort(source, kind="stable")]
+    found[np.concatenate([order + at for (order, _), at in zip(parts, starts)])] = interval[place]
     return found.reshape(text.shape)
 
 
+def _by_anchor(text: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the rows in groups of GROUP_PLACES or more, all rows of an anchor in one group."""
+    anchor = np.ascontiguousarray(text[:, SPAN - GRAM : SPAN]).view(f"V{GRAM}").ravel()
+    which = np.unique(anchor, return_inverse=True)[1]
+    order = np.argsort(which, kind="stable")
+    start = 0
+    for turn in np.flatnonzero(_begins(which[order])).tolist():
+        if turn - start >= GROUP_PLACES:
+            yield order[start:turn]
+            start = turn
+    yield order[start:]
+
+
 def _first_holders(rows):
     """For each chunk's surroundings, the first document that holds each string in them."""
     texts = [zstandard.decompress(t.as_py()) for t in rows["around"]]
@@ -264,10 +301,12 @@ def _first_holders(rows):
     np.minimum.at(holder, which, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in rows["first"]]))
     outside = np.cumsum(np.pad(text == OUTSIDE, ((0, 0), (1, 0))), axis=1)
     whole = outside[:, SPAN:] == outside[:, :-SPAN]
-    string = equal_strings(text)[:, :WIDTH]
-    first = np.full(int(string.max()) + 1, LAST_ID)
-    np.minimum.at(first, string[whole], np.broadcast_to(holder[:, None], string.shape)[whole])
-    first = np.where(whole, first[string], LAST_ID)
+    first = np.full((len(text), WIDTH), LAST_ID)
+    for group in _by_anchor(text):
+        string, fits = equal_strings(text[group])[:, :WIDTH], whole[group]
+        least = np.full(int(string.max()) + 1, LAST_ID)
+        np.minimum.at(least, string[fits], np.broadcast_to(holder[group, None], string.shape)[fits])
+        first[group] = np.where(fits, least[string], LAST_ID)
     ends = np.cumsum([len(t) // AROUND for t in texts])
     packed = [zstandard.compress(first[part].tobytes(), 1) for part in np.split(which, ends[:-1])]
     return pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "holders": pa.array(packed, pa.binary())})
