@@ -432,7 +432,7 @@ def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest version of every crash, kept by a checkpointed stream."""
     run = run_folder(spark, "stream_latest_versions")
     feed_stream.keep_latest_versions(_landed_feed(spark, tables_dir), f"{run}/versions", f"{run}/checkpoint")
-    return feed_stream.current_versions(spark, f"{run}/versions")
+    return feed_stream.save_current_versions(spark, f"{run}/versions", f"{run}/current")
 
 
 def stream_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

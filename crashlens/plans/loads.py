@@ -100,22 +100,42 @@ class ParquetTarget:
         append_parquet(batch, self.path)
 
 
+def id_ranges(low: int | None, high: int | None, parts: int) -> list[str]:
+    """SQL conditions on ``collision_id`` that split a table whose ids lie between
+    ``low`` and ``high`` into at most ``parts`` ranges. Every row meets exactly one:
+    the first takes NULL ids too, and the outer ranges have no outer limit."""
+    if low is None or high is None:
+        return ["1 = 1"]
+    limits = sorted({low + (high - low + 1) * k // parts for k in range(1, parts)} - {low})
+    if not limits:
+        return ["1 = 1"]
+    inner = [f"collision_id >= {a} AND collision_id < {b}" for a, b in zip(limits, limits[1:])]
+    return [f"collision_id < {limits[0]} OR collision_id IS NULL", *inner, f"collision_id >= {limits[-1]}"]
+
+
 class JdbcTarget:
     """A curated table in a warehouse reached over JDBC.
 
     Reads push the projection to the database (only the columns the load
-    compares); appends are written by the executors in parallel, each over its
-    own connection.
+    compares) and run as ``connections`` ranges of ids; appends are written by
+    the executors in parallel, each over its own connection.
     """
 
-    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None, connections: int = 32
+    ):
+        self.connections = connections
         self.spark = spark
         self.url = url
         self.table = table
         self.properties = properties or {}
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.table, properties=self.properties).select(*CURATED_COLUMNS)
+        bounds = f"(SELECT min(collision_id) AS low, max(collision_id) AS high FROM {self.table}) bounds"
+        low, high = self.spark.read.jdbc(self.url, bounds, properties=self.properties).first()
+        ranges = id_ranges(low and int(low), high and int(high), self.connections)
+        loaded = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self.properties)
+        return loaded.select(*CURATED_COLUMNS)
 
     def append(self, batch: DataFrame) -> None:
         append_jdbc(batch, self.url, self.table, self.properties)

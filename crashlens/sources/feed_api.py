@@ -2,16 +2,17 @@
 
 The feed serves records dated after a cursor in pages of ``page_size`` records
 (limit/offset). Instead of paging serially on the driver, this source plans one
-Spark partition per page and fetches pages on the executors, in a stable order
-(by collision id). The number of pages comes from a count request; the last
+Spark partition per page and fetches pages on the executors, in the order of the
+feed's own unique row id, so no record stands on two pages or on none. The number of pages comes from a count request; the last
 partition keeps reading until it meets an empty page, so records added after
 the count are still read. A page that cannot be fetched after ``retries``
 attempts fails its task, and with it the read: a partial extract is never
 returned.
 
 Two transports exist: ``http`` for the live endpoint, and ``folder`` for a
-directory of landed page files (one JSON array per file, read in name order),
-which replays a landed extract through the same code. The source's classes
+folder of landed page files on any file system that Arrow opens (local, HDFS,
+object stores), read in name order. Their paths are listed once, when the read
+is planned; files that land later belong to the next read. The source's classes
 travel to the Python workers by value, so the package need not be installed
 on the executors.
 
@@ -28,7 +29,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
 import re
 import sys
 import time
@@ -36,6 +36,8 @@ import urllib.parse
 import urllib.request
 from typing import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -52,13 +54,13 @@ FEED_API_SCHEMA = ", ".join([*_FIELDS, "page_no BIGINT", "row_no INT"])
 
 
 class PagePartition(InputPartition):
-    """The pages one task reads; whoever holds the last page reads on until
-    a page is empty."""
+    """The pages one task reads: the number of each and where it is found. The
+    task that holds ``read_on_after`` reads on behind it until a page is empty."""
 
-    def __init__(self, index: int, pages: list[int], last_page: int):
+    def __init__(self, index: int, pages: list[tuple[int, str]], read_on_after: int | None):
         super().__init__(index)
         self.pages = pages
-        self.last_page = last_page
+        self.read_on_after = read_on_after
 
 
 def _http_get(url: str, params: dict, retries: int, timeout: float) -> list:
@@ -75,8 +77,11 @@ def _http_get(url: str, params: dict, retries: int, timeout: float) -> list:
 
 
 class _HttpTransport:
+    grows = True  # records can be added after the count
+
     def __init__(self, options: dict):
         self.url = options["url"]
+        self.page_size = int(options.get("page_size", PAGE_SIZE))
         self.after = options.get("after")
         self.retries = int(options.get("retries", 3))
         self.timeout = float(options.get("timeout", 120))
@@ -88,44 +93,40 @@ class _HttpTransport:
             raise ValueError(f"'after' must be a yyyy-MM-dd date, not {self.after!r}")
         return {"$where": f"crash_date > '{self.after}'"}
 
-    def count(self) -> int:
+    def places(self) -> list[str]:
+        """Where each page is found: the feed's address, at least once."""
         rows = _http_get(self.url, {**self._where(), "$select": "count(*) AS n"}, self.retries, self.timeout)
-        return int(rows[0]["n"]) if rows else 0
+        return [self.url] * max(1, math.ceil(int(rows[0]["n"]) / self.page_size) if rows else 0)
 
-    def page(self, page_no: int, page_size: int) -> list:
-        params = {**self._where(), "$order": "collision_id", "$limit": page_size, "$offset": page_no * page_size}
-        return _http_get(self.url, params, self.retries, self.timeout)
+    def page(self, page_no: int, place: str) -> list:
+        params = {**self._where(), "$order": ":id", "$limit": self.page_size, "$offset": page_no * self.page_size}
+        return _http_get(place, params, self.retries, self.timeout)
 
 
 class _FolderTransport:
-    """Page files ``*.json`` under a folder, one page per file in name order;
-    a file holds a JSON array of records or one record per line. The folder
-    must be readable at the same path from every executor."""
+    """Page files ``*.json`` in a folder that every executor can open; a file
+    holds a JSON array of records or one record per line."""
+
+    grows = False
 
     def __init__(self, options: dict):
-        folder = options["url"]
-        if folder.startswith("file:"):
-            folder = urllib.parse.urlparse(folder).path
-        self.folder = folder
+        url = options["url"]
+        if re.match("file:/(?!/)", url):  # as Spark writes local paths
+            url = url.replace("file:", "file://", 1)
+        self.files, self.folder = fs.FileSystem.from_uri(url) if "://" in url else (fs.LocalFileSystem(), url)
         self.after = options.get("after")
 
-    def _files(self) -> list:
-        return sorted(f for f in os.listdir(self.folder) if f.endswith(".json"))
-
-    def count(self) -> int:
-        return len(self._files())
-
-    def page(self, page_no: int, page_size: int) -> list:
-        files = self._files()
-        if page_no >= len(files):
-            return []
-        with open(os.path.join(self.folder, files[page_no]), encoding="utf-8") as handle:
-            text = handle.read()
-        # A page is one JSON array, or one record per line as Spark lands it.
-        if text.lstrip().startswith("["):
-            records = json.loads(text)
-        else:
-            records = [json.loads(line) for line in text.splitlines() if line.strip()]
+    def places(self) -> list[str]:
+        """The paths of the pages in name order."""
+        found = self.files.get_file_info(fs.FileSelector(self.folder))
+        return sorted(f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".json"))
+
+    def page(self, page_no: int, place: str) -> list:
+        with self.files.open_input_stream(place) as source:
+            text = source.read().decode("utf-8").strip()
+        if not text.startswith("["):
+            text = "[" + ",".join(line for line in text.split("\n") if line.strip()) + "]"
+        records = json.loads(text)
         if self.after:
             records = [r for r in records if (r.get("crash_date") or "")[:10] > self.after]
         return records
@@ -140,61 +141,47 @@ def _transport(options: dict):
     raise ValueError(f"unknown transport {kind!r}")
 
 
-def _row(record: dict, page_no: int, row_no: int) -> tuple:
-    values = []
-    for c in FEED_RECORD_COLUMNS:
-        v = record.get(c)
-        if c == "location":
-            v = None if v is None else (_text(v.get("latitude")), _text(v.get("longitude")))
-        else:
-            v = _text(v)
-        values.append(v)
-    return (*values, page_no, row_no)
-
-
 def _text(v):
     return None if v is None else str(v)
 
 
+def _batch(records: list, page_no: int) -> pa.RecordBatch:
+    """The records of a page as one Arrow batch."""
+    columns = {c: pa.array([_text(r.get(c)) for r in records], pa.string()) for c in FEED_RECORD_COLUMNS if c != "location"}
+    points = [r.get("location") for r in records]
+    columns["location"] = pa.array(
+        [None if p is None else {k: _text(p.get(k)) for k in ("latitude", "longitude")} for p in points],
+        pa.struct([("latitude", pa.string()), ("longitude", pa.string())]),
+    )
+    position = [pa.array([page_no] * len(records), pa.int64()), pa.array(range(len(records)), pa.int32())]
+    return pa.record_batch(
+        [columns[c] for c in FEED_RECORD_COLUMNS] + position, [*FEED_RECORD_COLUMNS, "page_no", "row_no"]
+    )
+
+
 class CrashFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
-        self.page_size = int(self.options.get("page_size", PAGE_SIZE))
 
     def partitions(self):
         transport = _transport(self.options)
-        if self.options.get("transport", "http") == "folder":
-            pages = transport.count()
-        else:
-            pages = math.ceil(transport.count() / self.page_size)
-        pages = max(pages, 1)
+        pages = list(enumerate(transport.places()))
+        last = len(pages) - 1 if transport.grows else None
         # With max_parallel, partition k reads pages k, k + n, k + 2n, ... so
         # that no more than n requests run at once; by default one page each.
-        width = int(self.options.get("max_parallel", 0)) or pages
-        width = min(width, pages)
-        return [
-            PagePartition(k, list(range(k, pages, width)), pages - 1) for k in range(width)
-        ]
+        width = min(int(self.options.get("max_parallel", 0)) or len(pages), len(pages))
+        parts = [PagePartition(k, pages[k::width], last) for k in range(width)]
+        return parts or [PagePartition(0, [], None)]
 
-    def read(self, partition: PagePartition) -> Iterator[tuple]:
+    def read(self, partition: PagePartition) -> Iterator[pa.RecordBatch]:
         transport = _transport(self.options)
-        for page_no in partition.pages:
-            records = transport.page(page_no, self.page_size)
-            for row_no, record in enumerate(records):
-                yield _row(record, page_no, row_no)
-            is_last = page_no == partition.last_page
-            if is_last and records and self.options.get("transport", "http") != "folder":
-                # The last page was full when counted: read on until a page is empty.
-                yield from self._read_on(transport, page_no + 1)
-
-    def _read_on(self, transport, page_no: int) -> Iterator[tuple]:
-        while True:
-            records = transport.page(page_no, self.page_size)
-            if not records:
-                return
-            for row_no, record in enumerate(records):
-                yield _row(record, page_no, row_no)
-            page_no += 1
+        for page_no, place in partition.pages:
+            records = transport.page(page_no, place)
+            yield _batch(records, page_no)
+            while records and partition.read_on_after is not None and page_no >= partition.read_on_after:
+                page_no += 1
+                records = transport.page(page_no, place)
+                yield _batch(records, page_no)
 
 
 class CrashFeedSource(DataSource):

@@ -149,6 +149,14 @@ def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
     return newest.select(*CURATED_COLUMNS, "fetched_at")
 
 
+def save_current_versions(spark: SparkSession, versions_path: str, table_path: str) -> DataFrame:
+    """Write the newest version per id to the new Parquet folder ``table_path``,
+    one row per crash, so that readers need not sift the updates; the table."""
+    current = current_versions(spark, versions_path)
+    current.write.parquet(table_path)
+    return spark.read.schema(current.schema).parquet(table_path)
+
+
 # --- running counts per crash date and borough ---------------------------------
 
 _DELTA_SCHEMA = T.StructType(

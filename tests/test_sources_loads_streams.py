@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators.cleaning import curate_feed
-from crashlens.plans.loads import CursorStore, daily_load, days_before
+from crashlens.plans.loads import CursorStore, daily_load, days_before, id_ranges
 from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_SCHEMA
 from crashlens.sinks.writers import write_csv, write_parquet
 from crashlens.sources import feed_api, read_export_csv, read_feed_pages
@@ -359,3 +359,57 @@ def test_an_empty_extract_leaves_earlier_ones_alone(spark, scratch_dir):
         daily_load(spark, feed, cursor, target, stage, landing_path=landing)
     assert spark.read.parquet(landing).count() == 1 and spark.read.parquet(target).count() == 1
     assert days_before("2024-03-01", 2) == "2024-02-28"
+
+
+def test_pages_that_land_after_planning_change_nothing(scratch_dir):
+    folder = os.path.join(scratch_dir, "pages")
+    write_pages(folder, [[record("1", "2024-09-01")], [record("2", "2024-09-02")]])
+    reader = feed_api.CrashFeedReader({"url": f"file:{folder}", "transport": "folder"})
+    planned = reader.partitions()
+    with open(os.path.join(folder, "earlier.json"), "w") as handle:  # sorts before the other pages
+        json.dump([record("3", "2024-09-03")], handle)
+    batches = [b for part in planned for b in reader.read(part)]
+    assert [b.column("collision_id").to_pylist() for b in batches] == [["1"], ["2"]]
+
+
+def test_live_pages_follow_the_row_id_and_include_records_added_meanwhile(monkeypatch):
+    feed = [record(None if i < 3 else "7", "2024-09-01", off_street_name=str(i)) for i in range(5)]
+
+    def answer(url, params, retries, timeout):  # stands in for the live feed
+        if "$select" in params:
+            return [{"n": "4"}]
+        assert params["$order"] == ":id"
+        return feed[params["$offset"]:][:params["$limit"]]
+
+    monkeypatch.setattr(feed_api, "_http_get", answer)
+    reader = feed_api.CrashFeedReader({"url": "https://feed.invalid/rows.json", "page_size": "2"})
+    parts = reader.partitions()
+    assert len(parts) == 2
+    names = [n for part in parts for b in reader.read(part) for n in b.column("off_street_name").to_pylist()]
+    assert names == ["0", "1", "2", "3", "4"]
+
+
+@pytest.mark.parametrize("low, high, parts", [(1, 100, 4), (5, 6, 32), (7, 7, 3), (-10, 3, 5), (None, None, 4), (1, 9, 1)])
+def test_id_ranges_hold_every_row_once(spark, low, high, parts):
+    ids = [None] if low is None else [None, low - 1, *range(low, high + 1), high + 1]
+    table = spark.createDataFrame([(i,) for i in ids], "collision_id long")
+    ranges = id_ranges(low, high, parts)
+    assert len(ranges) <= parts
+    held = [r.collision_id for condition in ranges for r in table.where(condition).collect()]
+    assert sorted(held, key=str) == sorted(ids, key=str)
+
+
+def test_the_versions_table_holds_one_row_per_crash(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for day, borough in ((2, "QUEENS"), (3, "BRONX")):
+        stamped = [dict(record(i, "2024-09-01", borough=borough), file_name=f"{day}.json", page_no=0, row_no=0,
+                        fetched_at=f"2024-09-0{day}T01:00:00") for i in ("1", "2")[: 4 - day]]
+        with open(os.path.join(landing, f"{day}.json"), "w") as handle:
+            json.dump(stamped, handle)
+    versions, table = os.path.join(scratch_dir, "versions"), os.path.join(scratch_dir, "current")
+    landed = feed_stream.read_landed(spark, landing, max_files_per_trigger=1)
+    feed_stream.keep_latest_versions(landed, versions, os.path.join(scratch_dir, "checkpoint"))
+    feed_stream.save_current_versions(spark, versions, table)
+    rows = spark.read.parquet(table).select("collision_id", "borough").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "BRONX"), (2, "QUEENS")]
