@@ -12,11 +12,16 @@ as one character. The transforms are merged by refining their interleave: a pass
 over the merged transform sorts the interleave by one more character and shows
 where common prefixes end. After ``SPAN`` bytes every interval without an end in
 it is one repeated string, and its first document is known. No pass sorts the suffixes of different shards against each other.
+
+An anchor can have more surroundings than a task holds, as a fixed phrase does in
+a large corpus. The strings around it are dealt out one by one, by their place
+around the anchor and a hash, so that equal strings still meet.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +40,8 @@ AROUND, OUTSIDE = 2 * SPAN - GRAM, 0xFF
 CHUNK_BYTES = 4 << 20
 #: Anchors whose counts, and surroundings whose suffixes, one task holds.
 BUCKET_ANCHORS, BUCKET_PLACES = 2_000_000, 40_000
+#: Strings around frequent anchors that one task compares.
+SHARE_STRINGS = 400_000
 #: Surroundings that are merged at once, few enough for a processor's cache, and those of one shard.
 GROUP_PLACES, SHARD_PLACES = 1_000, 500
 #: Bytes that count as one character in the transforms; SPAN is a multiple.
@@ -183,12 +190,12 @@ def _repeated(rows):
     )
 
 
-PLACES = "bucket long, chunk string, around binary, first binary, place binary, which binary"
+PLACES = "bucket long, chunk string, around binary, first binary, place binary, which binary, many map<long,long>"
 
 
-def _surroundings(folder: str, buckets: int):
+def _surroundings(folder: str, buckets: int, few: int):
     """Per chunk and bucket, the distinct surroundings of repeated anchors, the first document
-    of the chunk for each, and the places that have them."""
+    of the chunk for each, the places that have them, and how many each anchor has if more than ``few``."""
 
     def run(key, rows):
         name = key[0].as_py()
@@ -200,19 +207,23 @@ def _surroundings(folder: str, buckets: int):
         places, hashes = places[kept], hashes[kept]
         doc = np.searchsorted(chunk.ends, places, side="right")
         out = []
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(chunk.data, (SPAN - GRAM, SPAN), constant_values=OUTSIDE), AROUND)
+        step = np.arange(GRAM - SPAN, SPAN)
         edges = _bucket_edges(hashes, buckets)
         for bucket in np.flatnonzero(np.diff(edges)).tolist():
-            own, docs = places[edges[bucket] : edges[bucket + 1]], doc[edges[bucket] : edges[bucket + 1]]
-            at = own[:, None] + np.arange(GRAM - SPAN, SPAN)
-            inside = (at >= chunk.starts[docs, None]) & (at < chunk.ends[docs, None])
-            text = np.where(inside, chunk.data[np.clip(at, 0, len(chunk.data) - 1)], OUTSIDE).astype(np.uint8)
+            own, docs, marks = (a[edges[bucket] : edges[bucket + 1]] for a in (places, doc, hashes))
+            text = windows[own]
+            text[(step < (chunk.starts[docs] - own)[:, None]) | (step >= (chunk.ends[docs] - own)[:, None])] = OUTSIDE
             distinct, which = _distinct(text)
             first = np.full(len(distinct), LAST_ID)
             np.minimum.at(first, which, chunk.holders[docs])
-            out.append((bucket, name, zstandard.compress(b"".join(distinct), 1), first.tobytes(), own.astype(np.int32).tobytes(), which.astype(np.int32).tobytes()))
-        columns = zip(*out) if out else [[]] * 6
-        kinds = [pa.int64(), pa.string(), *[pa.binary()] * 4]
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "chunk", "around", "first", "place", "which"])
+            turns = np.flatnonzero(_begins(marks))  # an anchor's surroundings are numbered in a row
+            count = np.diff(np.maximum.reduceat(which, turns), prepend=-1)
+            many = list(zip(marks[turns][count > few].view(np.int64).tolist(), count[count > few].tolist()))
+            out.append((bucket, name, zstandard.compress(b"".join(distinct), 1), first.tobytes(), own.astype(np.int32).tobytes(), which.astype(np.int32).tobytes(), many))
+        columns = zip(*out) if out else [[]] * 7
+        kinds = [pa.int64(), pa.string(), *[pa.binary()] * 4, pa.map_(pa.int64(), pa.int64())]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "chunk", "around", "first", "place", "which", "many"])
 
     return run
 
@@ -220,11 +231,81 @@ def _surroundings(folder: str, buckets: int):
 def _distinct(text: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """The distinct rows, and which of them each row is."""
     numbers: dict[bytes, int] = {}
-    data = text.tobytes()
-    which = [numbers.setdefault(data[i : i + AROUND], len(numbers)) for i in range(0, len(data), AROUND)]
+    data, size = text.tobytes(), text.shape[1]
+    which = [numbers.setdefault(data[i : i + size], len(numbers)) for i in range(0, len(data), size)]
     return list(numbers), np.array(which, np.int64)
 
 
+def _with_frequent(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple]:
+    """The bucket, chunk, surroundings and first documents of each row, and which surroundings have a frequent anchor."""
+    for row in (r for batch in batches for at in range(len(batch)) for r in batch.slice(at, 1).to_pylist()):
+        text = np.frombuffer(zstandard.decompress(row["around"]), np.uint8).reshape(-1, AROUND)
+        marks = _stirred(_gram_hashes(text[:, SPAN - GRAM : SPAN].ravel())[::GRAM])
+        yield row["bucket"], row["chunk"], text, np.frombuffer(row["first"], np.int64), np.isin(marks.view(np.int64), frequent)
+
+
+RARE = "bucket long, chunk string, around binary, first binary, at binary"
+
+
+def _rare_surroundings(frequent: np.ndarray):
+    """The surroundings without those of frequent anchors, and their numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, chunk, text, first, often in _with_frequent(batches, frequent):
+            if len(at := np.flatnonzero(~often)):
+                values = bucket, chunk, zstandard.compress(text[at].tobytes(), 1), first[at].tobytes(), at.astype(np.int32).tobytes()
+                yield pa.record_batch([pa.array([v]) for v in values], ["bucket", "chunk", "around", "first", "at"])
+
+    return run
+
+
+STRINGS = "share long, bucket long, chunk string, step int, at binary, strings binary, first binary, which binary"
+
+
+def _frequent_strings(frequent: np.ndarray, shares: int):
+    """Per chunk and share, the distinct strings around frequent anchors, the first document
+    of the chunk for each, and the surroundings that have them ``step`` bytes from their start."""
+    weights = _stirred(np.arange(1, SPAN + 1, dtype=np.uint64))
+    names = [c.split()[0] for c in STRINGS.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int32(), *[pa.binary()] * 4]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, chunk, text, first, often in _with_frequent(batches, frequent):
+            text, numbers = text[often], np.flatnonzero(often)
+            for step in range(WIDTH if len(text) else 0):
+                string = text[:, step : step + SPAN]
+                share = (_stirred(string @ weights) >> np.uint64(32)) % np.uint64(shares)
+                share[(string == OUTSIDE).any(axis=1)] = shares  # not a string of one document
+                order = np.argsort(share, kind="stable")
+                edges = np.searchsorted(share[order], np.arange(shares + 1, dtype=np.uint64))
+                out = []
+                for part in np.flatnonzero(np.diff(edges)).tolist():
+                    own = order[edges[part] : edges[part + 1]]
+                    distinct, which = _distinct(string[own])
+                    least = np.full(len(distinct), LAST_ID)
+                    np.minimum.at(least, which, first[numbers[own]])
+                    packed = zstandard.compress(b"".join(distinct), 1)
+                    out.append((part * WIDTH + step, bucket, chunk, step, numbers[own].astype(np.int32).tobytes(), packed, least.tobytes(), which.astype(np.int32).tobytes()))
+                if out:
+                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+
+    return run
+
+
+FOUND = "bucket long, chunk string, step int, at binary, holders binary"
+
+
+def _first_of_strings(rows):
+    """For each chunk's strings around frequent anchors, the first document that holds them."""
+    texts = [zstandard.decompress(t.as_py()) for t in rows["strings"]]
+    distinct, which = _distinct(np.frombuffer(b"".join(texts), np.uint8).reshape(-1, SPAN))
+    least = np.full(len(distinct), LAST_ID)
+    np.minimum.at(least, which, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in rows["first"]]))
+    parts = np.split(least[which], np.cumsum([len(t) // SPAN for t in texts])[:-1])
+    packed = [zstandard.compress(part[np.frombuffer(w.as_py(), np.int32)].tobytes(), 1) for part, w in zip(parts, rows["which"])]
+    return rows.select(["bucket", "chunk", "step", "at"]).append_column("holders", pa.array(packed, pa.binary()))
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     """The values numbered by size, equal ones alike."""
     order = np.argsort(values)
@@ -295,7 +376,7 @@ def _by_anchor(text: np.ndarray) -> Iterator[np.ndarray]:
 def _first_holders(rows):
     """For each chunk's surroundings, the first document that holds each string in them."""
     texts = [zstandard.decompress(t.as_py()) for t in rows["around"]]
-    distinct, which = _distinct(np.frombuffer(b"".join(texts), np.uint8))
+    distinct, which = _distinct(np.frombuffer(b"".join(texts), np.uint8).reshape(-1, AROUND))
     text = np.frombuffer(b"".join(distinct), np.uint8).reshape(-1, AROUND)
     holder = np.full(len(text), LAST_ID)
     np.minimum.at(holder, which, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in rows["first"]]))
@@ -309,7 +390,7 @@ def _first_holders(rows):
         first[group] = np.where(fits, least[string], LAST_ID)
     ends = np.cumsum([len(t) // AROUND for t in texts])
     packed = [zstandard.compress(first[part].tobytes(), 1) for part in np.split(which, ends[:-1])]
-    return pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "holders": pa.array(packed, pa.binary())})
+    return pa.table({"bucket": rows["bucket"], "chunk": rows["chunk"], "step": pa.nulls(len(packed), pa.int32()), "at": rows["at"], "holders": pa.array(packed, pa.binary())})
 
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept", pa.binary())])
@@ -321,9 +402,20 @@ def _without_repeats(folder: str):
     def run(key, listed, rows):
         chunk = Chunk.read(folder, key[0].as_py())
         change = np.zeros(len(chunk.data) + 1, np.int32)
+        found, placed = defaultdict(list), []
         for row in rows.to_pylist():
+            (placed if row["holders"] is None else found[row["bucket"]]).append(row)
+        for row in placed:
             place, which = (np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("place", "which"))
-            first = np.frombuffer(zstandard.decompress(row["holders"]), np.int64).reshape(-1, WIDTH)[which]
+            first = np.full((which.max() + 1, WIDTH), LAST_ID)
+            for part in found[row["bucket"]]:
+                at = slice(None) if part["at"] is None else np.frombuffer(part["at"], np.int32)
+                holders = np.frombuffer(zstandard.decompress(part["holders"]), np.int64)
+                if part["step"] is None:
+                    first[at] = holders.reshape(-1, WIDTH)
+                else:
+                    first[at, part["step"]] = holders
+            first = first[which]
             own = chunk.holders[np.searchsorted(chunk.ends, place, side="right")]
             at, step = np.nonzero(first < own[:, None])
             begin = place[at] + step + GRAM - SPAN
@@ -362,8 +454,18 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     marks = names.mapInArrow(_anchor_marks(folder, buckets), "bucket long, chunk string, marks binary, twice binary")
     hits = saved(marks.groupBy("bucket").applyInArrow(_repeated, "bucket long, chunk string, hits binary, size long, found long"), "repeated_anchors")
     places = 1 + (hits.agg(F.sum("found")).first()[0] or 0) // BUCKET_PLACES
-    around = saved(hits.groupBy("chunk").applyInArrow(_surroundings(folder, places), PLACES), "surroundings")
-    first = around.select("bucket", "chunk", "around", "first").groupBy("bucket").applyInArrow(_first_holders, "bucket long, chunk string, holders binary")
-    known = around.select("bucket", "chunk", "place", "which").join(first, ["bucket", "chunk"])
+    few = BUCKET_PLACES // 2 // max(1, count)  # what the chunks leave out is half a task's share at most
+    around = saved(hits.groupBy("chunk").applyInArrow(_surroundings(folder, places, few), PLACES), "surroundings")
+    many = around.select(F.explode("many").alias("anchor", "places")).groupBy("anchor").agg(F.sum("places").alias("places"))
+    frequent = many.filter(F.col("places") > BUCKET_PLACES // 2).collect()
+
+    texts = around.select("bucket", "chunk", "around", "first")
+    anchors = np.array([r.anchor for r in frequent], np.int64)
+    rare = texts.mapInArrow(_rare_surroundings(anchors), RARE) if frequent else texts.withColumn("at", F.lit(None).cast("binary"))
+    first = rare.groupBy("bucket").applyInArrow(_first_holders, FOUND)
+    if frequent:
+        shares = 1 + 2 * sum(r.places for r in frequent) // SHARE_STRINGS
+        first = first.union(texts.mapInArrow(_frequent_strings(anchors, shares), STRINGS).groupBy("share").applyInArrow(_first_of_strings, FOUND))
+    known = around.select("bucket", "chunk", "place", "which").unionByName(first, allowMissingColumns=True)
     schema = "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary"
     return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_without_repeats(folder), schema)

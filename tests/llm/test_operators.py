@@ -187,6 +187,24 @@ def test_repeated_spans(docs, texts, anchors, places, shard, monkeypatch):
     assert [(*r[:3], bytes(r[3])) for r in by_id(found)] == expected.kept_bytes(texts)
 
 
+def test_a_phrase_between_many_neighbours_is_dealt_out(spark, monkeypatch):
+    r = random.Random(11)
+    phrase = " All rights reserved by the authors. "
+    around = [(sentence(r, 9), sentence(r, 9)) for _ in range(300)]
+    rows = [(i, before + phrase + after) for i, (before, after) in enumerate(around)]
+    rows += [(300 + i, around[i][0][-25:] + phrase + around[-i][1]) for i in range(1, 60)] + [(400, phrase + phrase), (401, phrase * 2)]
+    whole, limit = spans.equal_strings, 80
+
+    def bounded(text):
+        assert len(text) <= limit
+        return whole(text)
+
+    for name, value in {"equal_strings": bounded, "BUCKET_PLACES": limit, "GROUP_PLACES": 1, "SHARE_STRINGS": 200, "CHUNK_BYTES": 5000}.items():
+        monkeypatch.setattr(spans, name, value)
+    found = spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(*r[:3], bytes(r[3])) for r in by_id(found.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept").collect())] == expected.kept_bytes(rows)
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(5)
     points = r.normal(size=(2500, 16)) * r.uniform(0.2, 3, size=(2500, 1))
