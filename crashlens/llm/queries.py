@@ -85,7 +85,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the pages to compressed WARC archives and list the records read back from them."""
     folder = warc.write_archives(table(spark, tables_dir, "pages"))
-    return warc.read_archives(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return warc.read_archives(spark, folder, payloads=False).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

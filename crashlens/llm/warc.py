@@ -7,7 +7,9 @@ response record; the other pages are revisit records that refer to it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,10 @@ SHARED_BYTES = 100
 #: Records from which an archive's dictionary is trained, the part of each that is used, and its size.
 SAMPLES, SAMPLE_BYTES, DICTIONARY_BYTES = 200, 16_384, 32_768
 CHUNK = 1 << 16
-RECORD = "page_id long, uri string, record_type string, refers_to long, payload_bytes long, payload_digest string"
+#: Digests that are checked; a record with another one is taken as it is.
+DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
+#: The ids as they stand in the archive, and as numbers where they name a page of ``write_archives``.
+RECORD = "page_id long, record_id string, uri string, record_type string, refers_to long, refers_to_id string, payload_bytes long, payload_digest string"
 
 
 def record(page_id: int | None, uri: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -88,29 +94,70 @@ def read_archive(source) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def _fields(head: bytes) -> tuple[str, dict[str, str]]:
+    """The first line of a header and its fields by lower-case name."""
+    first, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).splitlines() or [""]
+    return first, {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _agrees(digest: str | None, *versions: bytes) -> bool:
+    """Whether a digest, in base 16 or 32, is that of one of the versions; true if its algorithm is unknown."""
+    kind, _, value = (digest or "").partition(":")
+    if (kind := kind.lower().replace("-", "")) not in DIGESTS:
+        return True
+    found = [hashlib.new(kind, v).digest() for v in versions]
+    return any(value.lower() == f.hex() or value.upper().rstrip("=") == base64.b32encode(f).decode().rstrip("=") for f in found)
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together; one that has no such form as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        if not (length := int(size[1], 16)):
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return body
+
+
 def parsed(data: bytes) -> dict:
-    """The fields of a record; a ValueError if a header, a length or the digest is wrong."""
+    """The fields of a record of any type; a ValueError if a header, a length or a digest is wrong.
+
+    The payload is the body of an HTTP message and the whole block of any other
+    record; a revisit has none. Only a part of a payload has no digest of its own.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if not gap or not version.startswith("WARC/1.") or not {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys():
+    version, fields = _fields(head)
+    if not gap or not version.startswith("WARC/1.") or not {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys():
         raise ValueError(f"not a WARC record: {data[:80]!r}")
-    if len(rest) != int(fields["Content-Length"]) + 4 or rest[-4:] != b"\r\n\r\n":
-        raise ValueError(f"wrong length of record {fields['WARC-Record-ID']}")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    size = int(http.rpartition(b"Content-Length: ")[2])
-    digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"]
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"damaged payload of record {fields['WARC-Record-ID']}")
-    number = lambda name: int(x) if (x := fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
+    if len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
+        raise ValueError(f"wrong length of record {fields['warc-record-id']}")
+    kind, block = fields["warc-type"].lower(), rest[:-4]
+    payload, http = block, {}
+    stored = [block]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        top, *body = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
+        http, payload = _fields(top)[1], body[0] if body else b""
+        stored = [payload]
+        if "chunked" in http.get("transfer-encoding", "").lower():
+            payload = _unchunked(payload)
+            stored.append(payload)  # archives hold the digest of either form
+    whole = kind != "revisit" and not {"warc-truncated", "warc-segment-number"} & fields.keys()
+    if not _agrees(fields.get("warc-block-digest"), block) or whole and not _agrees(fields.get("warc-payload-digest"), *stored):
+        raise ValueError(f"damaged payload of record {fields['warc-record-id']}")
+    named = lambda name: fields[name].removeprefix("<").removesuffix(">") if name in fields else None
+    number = lambda name: int(x[1]) if (x := re.fullmatch(r"urn:page:(-?[0-9]{1,19})", named(name) or "")) else None
+    size = http.get("content-length", "") if kind == "revisit" else len(payload)
     return {
-        "page_id": number("WARC-Record-ID"),
-        "uri": fields.get("WARC-Target-URI"),
+        "page_id": number("warc-record-id"),
+        "record_id": named("warc-record-id"),
+        "uri": named("warc-target-uri"),
         "record_type": kind,
-        "refers_to": number("WARC-Refers-To"),
-        "payload_bytes": size,
-        "payload_digest": digest,
-        "payload": payload if kind == "response" else None,
+        "refers_to": number("warc-refers-to"),
+        "refers_to_id": named("warc-refers-to"),
+        "payload_bytes": int(size) if re.fullmatch("[0-9]{1,18}", str(size)) else None,
+        "payload_digest": fields.get("warc-payload-digest"),
+        "payload": payload if kind != "revisit" else None,
     }
 
 
@@ -123,7 +170,7 @@ def _writer(folder: str, date: str):
         made = (record(r["page_id"], r["url"], (r["html"] or "").encode(), r["digest"], r["refers_to"], date) for r in chain([first], rows))
         files.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"  # a repeated task writes a new archive; the list names those that count
-        with files.open_output_stream(f"{path}/{name}") as out:
+        with files.open_output_stream(f"{path}/{name}", compression=None) as out:
             count = write_archive(out, made)
         yield pa.RecordBatch.from_pylist([{"name": name, "records": count}])
 
@@ -155,24 +202,32 @@ def write_archives(pages: DataFrame, shared_bytes: int = SHARED_BYTES) -> str:
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The records of a folder of archives, checked; with their payloads if asked for.
 
+    The folder is one of ``write_archives``, or any with ``.warc.zst`` files in it.
     Each archive is read by one task, one record at a time. A record or archive
     that is cut short, has wrong lengths or a wrong digest stops the job.
     """
     schema = RECORD + ", payload binary" * payloads
+    store, root = open_folder(folder)
+    own = store.get_file_info(f"{root}/list").type == fs.FileType.Directory
+    data = f"{folder}/data" if own else folder
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = open_folder(f"{folder}/data")
+        files, path = open_folder(data)
         names = [n.partition(" ")[0] for n in schema.split(", ")]
         kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
         form = pa.schema([(n, kinds[c.partition(" ")[2]]) for n, c in zip(names, schema.split(", "))])
         for archive in (r for batch in batches for r in batch.to_pylist()):
-            with files.open_input_stream(f"{path}/{archive['name']}") as source:
+            with files.open_input_stream(f"{path}/{archive['name']}", compression=None) as source:
                 records, count = map(parsed, read_archive(source)), 0
                 while part := list(islice(records, 64)):
                     count += len(part)
                     yield pa.RecordBatch.from_pylist([{n: r[n] for n in names} for r in part], schema=form)
-            if count != archive["records"]:
+            if archive["records"] not in (None, count):
                 raise ValueError(f"archive {archive['name']} has {count} records, not {archive['records']}")
 
-    archives = spark.read.parquet(f"{folder}/list")
+    if own:
+        archives = spark.read.parquet(f"{folder}/list")
+    else:
+        inside = [f.path for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file and f.path.endswith(".warc.zst")]
+        archives = spark.createDataFrame([(f[len(root.rstrip("/")) + 1 :], None) for f in inside], "name string, records long")
     return archives.repartition(F.col("name")).mapInArrow(run, schema)

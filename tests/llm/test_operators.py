@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from crashlens.llm import components, decontamination, language, line_dedup, neighbours, pieces, simhash, spans, token_files, url_rules, warc
@@ -162,6 +165,8 @@ def test_archives_round_trip(spark):
         (3, "revisit", 1, 423), (5, "response", None, 5), (6, "response", None, 0), (7, "response", None, 180_000),
     ]
     assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {page, "short", "", "ü" * 90_000}
+    archives = [path.read_bytes() for path in Path(folder.removeprefix("file:")).glob("data/*.warc.zst")]
+    assert len(archives) > 0 and sum(len(list(warc.read_archive(io.BytesIO(a)))) for a in archives) == len(pages)
 
 
 def test_damaged_archives_are_refused():
@@ -178,6 +183,33 @@ def test_damaged_archives_are_refused():
             warc.parsed(broken)
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up for this test, in the form that crawlers write.
+    def made(kind, content, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", "WARC-Date": "2020-01-01T00:00:00Z", "Content-Type": content, **more, "content-length": len(block)}
+        return "\r\n".join(["WARC/1.0", *(f"{k.replace('_', '-')}: {v}" for k, v in fields.items())]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\nServer: x\r\n\r\n"
+    records = [
+        made("warcinfo", "application/warc-fields", b"software: x\r\n"),
+        made("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        made("response", "application/http; msgtype=response", http + b"page", WARC_Payload_Digest=digest),
+        made("response", "application/http", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\npage\r\n0\r\n\r\n", WARC_Payload_Digest=digest),
+        made("revisit", "application/http", http, WARC_Payload_Digest=digest, WARC_Refers_To="<urn:uuid:response>"),
+        made("metadata", "application/warc-fields", b"a: b", WARC_Payload_Digest="other:1"),
+    ]
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "one.warc.zst").write_bytes(b"".join(map(zstandard.compress, records)))
+    found = [(r.record_id, r.refers_to_id, r.payload_bytes, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path)).collect()]
+    assert found == [
+        ("urn:uuid:warcinfo", None, 13, b"software: x\r\n"), ("urn:uuid:request", None, 0, b""), ("urn:uuid:response", None, 4, b"page"),
+        ("urn:uuid:response", None, 4, b"page"), ("urn:uuid:revisit", "urn:uuid:response", 4, None), ("urn:uuid:metadata", None, 4, b"a: b"),
+    ]
+    with pytest.raises(ValueError):
+        warc.parsed(records[2].replace(b"page", b"gape"))
+
+
 @pytest.mark.parametrize("anchors, places, shard", [(2_000_000, 40_000, 10_000), (500, 60, 7)])
 def test_repeated_spans(docs, texts, anchors, places, shard, monkeypatch):
     monkeypatch.setattr(spans, "BUCKET_ANCHORS", anchors)
