@@ -15,9 +15,6 @@ from crashlens.llm import decontamination, language, line_dedup, pieces, simhash
 from crashlens.llm.common import order_id, saved, table
 from crashlens.llm.queries import learns
 
-#: The least share of a document that must be in one language.
-MAIN_SHARE = 0.5
-
 
 def _with_columns(docs: DataFrame, new: dict[str, Column]) -> list[Column]:
     """The columns held in ``row``, with new ones in the place of those of the same name."""
@@ -27,10 +24,10 @@ def _with_columns(docs: DataFrame, new: dict[str, Column]) -> list[Column]:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that are mainly in one known language; those without any letter go."""
+    """Keep documents in one or several known languages; those without any letter go."""
     found = language.languages(F.col("text"), docs.filter(learns(F.col("doc_id"))))
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    return judged.filter((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MAIN_SHARE)).select("row.*")
+    return judged.filter(F.col("found.lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

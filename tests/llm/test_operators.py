@@ -15,6 +15,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crashlens.llm import components, decontamination, language, line_dedup, neighbours, pieces, simhash, spans, token_files, url_rules, warc
 from tests.llm import expected
 
@@ -269,3 +270,15 @@ def test_languages_of_documents(spark):
     assert found[0][1] == 1.0 and 0.55 < found[2][1] < 0.78 and set(found[2][2]) == {"en", "de"} and found[3][1] == 0.0
     none = docs.select(language.languages(F.col("text"), taught.limit(0)).alias("r")).select("r.lang_pred").distinct().collect()
     assert [r[0] for r in none] == ["und"]
+
+
+def test_documents_in_three_languages_stay(spark):
+    r = random.Random(4)
+    words = {"en": ENGLISH, "de": GERMAN, "fi": "ja on ei että hän oli mutta kun niin myös sitten vain kuin joka tämä".split()}
+    rows = [(i, sentence(r, 80, own), name) for i, (name, own) in enumerate(list(words.items()) * 20)]
+    mixed = " ".join(sentence(r, n, own) for n, own in zip((120, 105, 90), words.values()))
+    docs = spark.createDataFrame([*rows, (900, mixed, None), (901, "12 !?", None)], "doc_id long, text string, lang string")
+    judged = docs.filter("doc_id = 900").select(language.languages(F.col("text"), docs).alias("found")).first().found
+    assert judged.score < 0.5 and len(judged.shares) == 3
+    kept = {row.doc_id for row in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {*range(60), 900}
