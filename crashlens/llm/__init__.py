@@ -2,8 +2,8 @@
 
 Each module holds one operator on DataFrames: line deduplication, nearest
 neighbours, benchmark decontamination, SentencePiece encoding, SimHash near
-duplicates, token-id files, url rules, WARC archives, repeated-span removal and
-language identification. :mod:`crashlens.llm.queries` applies each of them to
+duplicates, token-id files, url rules, WARC archives, removal of repeated spans by
+bytes or by words, language identification, filter audits and lexical search. :mod:`crashlens.llm.queries` applies each of them to
 the tables of one folder.
 
 Functions that run on the executors travel there by value, so a job works even

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, language, line_dedup, neighbours, pieces, simhash, spans, token_files, url_rules, warc
+from crashlens.llm import decontamination, filter_audit, language, lexical_search, line_dedup, neighbours, pieces, simhash, spans, token_files, url_rules, warc, word_spans
 from crashlens.llm.common import table
 
 #: (host, path, verdict) rules for crawled pages.
@@ -100,3 +100,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     found = language.languages(F.col("text"), docs.filter(learns(F.col("doc_id"))))
     return docs.select("doc_id", (~learns(F.col("doc_id"))).alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words inside long passages that start earlier too, and a digest of the rest."""
+    found = word_spans.drop_repeated_words(table(spark, tables_dir, "documents"))
+    return found.select("row.doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, what each of five quality filters removes in every order of them."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), F.col("source"))
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -98,3 +100,60 @@ def kept_bytes(docs, span=50):
         runs = int((np.diff(gone.astype(int)) == 1).sum())
         out.append((len(data), int(gone.sum()), runs, bytes(b for b, g in zip(data, gone[1:]) if not g)))
     return out
+
+
+def kept_words(docs, window=20):
+    """(words, words removed, text left) per document, in the order of their ids."""
+    seen, out = set(), []
+    for _, text in docs:
+        own = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
+        gone = set()
+        for at in range(len(own) - window + 1):
+            run = tuple(own[at : at + window])
+            if run in seen:
+                gone |= set(range(at, at + window))
+            seen.add(run)
+        out.append((len(own), len(gone), " ".join(w for i, w in enumerate(own) if i not in gone)))
+    return out
+
+
+def filter_audit(docs, labels):
+    """{(part, order, step): counts} by running the filters one after another."""
+    fails, first = {}, {}
+    for doc_id, text, part in docs:
+        text = text or ""
+        own = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        capitals = sum("A" <= c <= "Z" for c in text)
+        failed = "A" * (len(own) < 50) + "B" * (100 * len(set(own)) < 65 * len(own)) + "C" * (100 * capitals > 5 * len(text))
+        failed += "D" * bool(set(text) & set("#$%&*|")) + "E" * (text in first)
+        first.setdefault(text, doc_id)
+        fails[doc_id] = failed, part or "", *labels.get(doc_id, (None, None))
+    out, share = {}, defaultdict(int)
+    for part in {own[1] for own in fails.values()}:
+        for order in itertools.permutations("ABCDE"):
+            left = {i for i, own in fails.items() if own[1] == part}
+            every = set(left)
+            for step, name in enumerate(order, 1):
+                hit = {i for i in every if name in fails[i][0]}
+                gone, left = left & hit, left - hit
+                share[part, name] += len(gone)
+                lost = [sum(fails[i][k] == 1 for i in gone) for k in (2, 3)]
+                out[part, "".join(order), step] = [len(left), len(gone), len(hit - gone), sum(fails[i][0] == name for i in every), *lost]
+    return {key: (*counts, share[key[0], key[1][key[2] - 1]]) for key, counts in out.items()}
+
+
+def ranked(docs, items, top=20):
+    """(item_id, rank, doc_id, score) by scoring every document."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(text or ""))
+    own = {i: Counter(terms(text)) for i, text in docs}
+    own = {i: c for i, c in own.items() if c}
+    total, held = sum(c.total() for c in own.values()), Counter(t for c in own.values() for t in c)
+    out = []
+    for item_id, text in items:
+        scores = []
+        for i, c in own.items():
+            m = 75 + 25 * c.total() * len(own) // total
+            weight = lambda t: math.floor(1000 * math.log((2 * len(own) + 2) / (2 * held[t] + 1)))
+            scores.append((-sum(weight(t) * (10**9 * c[t] // (1000 * c[t] + 12 * m)) for t in terms(text) if t in c), i))
+        out += [(item_id, rank, i, -s) for rank, (s, i) in enumerate(sorted(s for s in scores if s[0] < 0)[:top], 1)]
+    return out
