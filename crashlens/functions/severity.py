@@ -54,9 +54,10 @@ def total_fatalities(mode: str = "all_columns") -> Column:
 def severity_category(injuries: ColumnOrName, fatalities: ColumnOrName) -> Column:
     """On injuries + fatalities: 0 Minor, at most 2 Moderate, else Severe.
 
-    A NULL total is Severe, as the curated table has always stored it.
+    A NULL total is Severe, as the curated table has always stored it; so is one
+    too large for an integer.
     """
-    total = as_column(injuries) + as_column(fatalities)
+    total = plus([injuries, fatalities])
     return (
         F.when(total == 0, "Minor").when(total <= 2, "Moderate").otherwise("Severe")
     )

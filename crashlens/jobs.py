@@ -15,10 +15,13 @@ from crashlens.operators import cleaning
 from crashlens.plans import (
     approx,
     audits,
+    circumstances,
     combined,
     exports,
     feed,
+    history,
     location,
+    proximity,
     quarantine,
     severity,
     slots,
@@ -28,7 +31,7 @@ from crashlens.plans import (
 from crashlens.plans import warehouse as curated
 from crashlens.schema import CURATED_SCHEMA
 from crashlens.streaming import feed_stream
-from crashlens.sinks.writers import write_parquet
+from crashlens.sinks.versioned import VersionedTable
 from crashlens.sources.tables import crash_reports, feed_pages, load_state, warehouse
 from crashlens.workspace import run_folder
 
@@ -154,6 +157,16 @@ def casualty_sums_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return location.casualty_sums_by_borough(crash_reports(spark, tables_dir))
 
 
+def complete_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export with each crash's borough, found by its coordinates where it is missing."""
+    return proximity.complete_boroughs(crash_reports(spark, tables_dir))
+
+
+def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes within an hour and a kilometre after another one."""
+    return proximity.secondary_crashes(crash_reports(spark, tables_dir))
+
+
 # --- how bad ------------------------------------------------------------------
 
 
@@ -202,6 +215,16 @@ def factor_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return severity.factor_fatality_rates(crash_reports(spark, tables_dir))
 
 
+def severe_crash_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of up to three circumstances, and how often crashes are severe under them."""
+    return circumstances.severe_patterns(crash_reports(spark, tables_dir))
+
+
+def severe_crash_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest crashes with the risk of a severe outcome, learned from all earlier ones."""
+    return circumstances.severe_risk(crash_reports(spark, tables_dir))
+
+
 # --- when ---------------------------------------------------------------------
 
 
@@ -355,17 +378,11 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine.quarantine_feed(spark, feed_pages(spark, tables_dir), folder)
 
 
-def feed_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse with the whole feed merged in, one newest row per crash.
-
-    The merged rows replace this run's target folder; feed rows whose id is
-    not an integer are written to a set-aside folder beside it.
-    """
-    run = run_folder(spark, "feed_upsert_merge")
-    records = feed_pages(spark, tables_dir)
-    write_parquet(feed.unmergeable(records), f"{run}/set_aside")
-    write_parquet(feed.merge_into(warehouse(spark, tables_dir), records), f"{run}/target")
-    return spark.read.schema(CURATED_SCHEMA).parquet(f"{run}/target")
+def crash_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each crash the feed delivered, with the time it was current."""
+    table = VersionedTable(spark, run_folder(spark, "crash_version_history"))
+    history.record_versions(table, feed_pages(spark, tables_dir))
+    return history.history(table)
 
 
 # --- the loaded warehouse -----------------------------------------------------
@@ -406,6 +423,12 @@ def curated_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.rule_violations(warehouse(spark, tables_dir))
 
 
+def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crashes are current, outdated, missed or still to come, and which columns differ."""
+    newest = feed.latest_versions(feed_pages(spark, tables_dir))
+    return curated.reconciliation(warehouse(spark, tables_dir), newest, stored_cursor(spark, tables_dir))
+
+
 def warehouse_year_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the warehouse partitioned by year; rows per partition."""
     folder = run_folder(spark, "warehouse_year_partitions")

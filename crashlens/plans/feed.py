@@ -16,7 +16,10 @@ from crashlens.operators.cleaning import curate_feed
 from crashlens.operators.rows import newest_per_key
 from crashlens.plans.audits import with_reasons
 from crashlens.plans.sqltext import COUNTS, sql_bigint, sql_curated, sql_double, sql_hour, sql_iso_date
-from crashlens.schema import COUNT_COLUMNS, CURATED_COLUMNS, FEED_RECORD_COLUMNS
+from crashlens.schema import COUNT_COLUMNS, CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS
+from crashlens.sinks.versioned import VersionedTable
+from crashlens.sinks.writers import write_parquet
+from crashlens.workspace import cut_lineage
 
 # Newest version first: latest fetch, then later file, then higher row.
 VERSION_ORDER = ["fetched_at", "file_name", "row_no"]
@@ -190,9 +193,10 @@ def merge_into(loaded: DataFrame, feed: DataFrame) -> DataFrame:
     Every id in the feed gets its newest curated version; ids only in the
     table keep one of their rows; table rows without an id stay as they are.
     Feed rows whose id is not an integer are not merged (see
-    :func:`unmergeable`). Merging the same feed again changes nothing.
+    :func:`unmergeable`). Merging the same feed again changes nothing. The newest
+    versions are computed once and kept for the joins.
     """
-    newest = latest_versions(feed)
+    newest = cut_lineage(latest_versions(feed))
     feed_ids = newest.select("collision_id")
     keyed = loaded.where(F.col("collision_id").isNotNull())
     only_loaded = keyed.join(feed_ids, "collision_id", "left_anti")
@@ -201,6 +205,16 @@ def merge_into(loaded: DataFrame, feed: DataFrame) -> DataFrame:
     return newest.unionByName(kept).unionByName(unkeyed)
 
 
+def merge_feed(table: VersionedTable, feed: DataFrame, set_aside: str) -> None:
+    """Replace the rows of a curated table by those with the whole feed merged in.
+
+    Readers see the old rows until all new ones are written. Feed rows that
+    cannot be merged go to the Parquet folder ``set_aside``.
+    """
+    write_parquet(unmergeable(feed), set_aside)
+    table.replace(merge_into(table.read(CURATED_SCHEMA), feed))
+
+
 def unmergeable(feed: DataFrame) -> DataFrame:
     """Feed rows set aside by the merge: an id that is present but not an integer."""
     return feed.where(is_bad_int("collision_id"))

@@ -180,11 +180,14 @@ def _batch_stats(batch: DataFrame, landing_path: str | None) -> tuple[DataFrame,
     With ``landing_path`` the batch is first written to a new folder in it, its
     statistics observed on that same write, and the rest of the load reads the
     landed copy: a live source is fetched once, and a source that changes
-    meanwhile cannot make the steps disagree.
+    meanwhile cannot make the steps disagree. Nothing is written for an empty
+    batch; finding that out reads no further than the first row.
     """
     metrics = [F.count(F.lit(1)).alias("rows"), F.max(iso_date("crash_date")).alias("max_date")]
     if landing_path is None:
         return batch, batch.agg(*metrics).first().asDict()
+    if batch.isEmpty():
+        return batch, {"rows": 0, "max_date": None}
     observation = Observation("raw_batch")
     folder = os.path.join(landing_path, f"extract={uuid.uuid4().hex}")
     write_parquet(batch.observe(observation, *metrics), folder)

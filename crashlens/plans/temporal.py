@@ -168,12 +168,19 @@ def yearly_borough_change(crashes: DataFrame) -> DataFrame:
 
 
 def casualty_sums_by_year(crashes: DataFrame) -> DataFrame:
-    """Crashes, persons injured and killed, and the share of severe crashes, per year."""
-    monthly = monthly_casualty_trend(crashes)
-    sums = [F.sum(c).cast("bigint").alias(c) for c in ("crashes", "injured", "killed", "severe_crashes")]
-    yearly = monthly.groupBy("year").agg(*sums)
-    share = F.col("severe_crashes").cast("double") / F.col("crashes")
-    return yearly.select("year", "crashes", "injured", "killed", share.alias("severe_share"))
+    """Crashes, persons injured and killed, severe crashes and their share, per year.
+
+    Crashes without a valid date form one group with a NULL year. A sum is NULL
+    when no crash of the year has a count.
+    """
+    rows = cast_columns(_dated(crashes), COUNT_COLUMNS, "int")
+    yearly = rows.groupBy(F.year("_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.sum("number_of_persons_injured").alias("injured"),
+        F.sum("number_of_persons_killed").alias("killed"),
+        count_if(is_severe(severity("any_casualty"))).alias("severe_crashes"),
+    )
+    return yearly.withColumn("severe_share", F.col("severe_crashes").cast("double") / F.col("crashes"))
 
 
 def monthly_casualty_trend(crashes: DataFrame) -> DataFrame:
@@ -284,7 +291,11 @@ FROM ({_KEYED}) WHERE d IS NOT NULL GROUP BY 1, 2
 """
 
 CASUALTY_SUMS_BY_YEAR_SQL = f"""
-SELECT year, CAST(sum(crashes) AS BIGINT) AS crashes, CAST(sum(injured) AS BIGINT) AS injured,
-       CAST(sum(killed) AS BIGINT) AS killed, CAST(sum(severe_crashes) AS DOUBLE) / sum(crashes) AS severe_share
-FROM ({MONTHLY_CASUALTY_TREND_SQL}) GROUP BY year
+SELECT *, CAST(severe_crashes AS DOUBLE) / crashes AS severe_share FROM (
+  SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS crashes,
+         CAST(sum({sql_int('number_of_persons_injured')}) AS BIGINT) AS injured,
+         CAST(sum({sql_int('number_of_persons_killed')}) AS BIGINT) AS killed,
+         count(*) FILTER (WHERE {sql_severity('any_casualty')} IN ('Fatality', 'Serious Injury')) AS severe_crashes
+  FROM ({_KEYED}) GROUP BY 1
+)
 """

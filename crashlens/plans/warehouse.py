@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.calendar import calendar_columns
 from crashlens.functions.common import count_if
 from crashlens.functions.severity import severity_category, total_fatalities, total_injuries
-from crashlens.plans.sqltext import sql_category, sql_dow, sql_time_of_day, sql_total
+from crashlens.plans.feed import FEED_LOCATION_SQL
+from crashlens.plans.sqltext import sql_category, sql_curated, sql_dow, sql_iso_date, sql_time_of_day, sql_total
 from crashlens.schema import CURATED_COLUMNS, DERIVED_COLUMNS, INJURED_COLUMNS, KILLED_COLUMNS
 
 
@@ -36,6 +37,43 @@ def duplicate_ids(loaded: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(loaded: DataFrame, newest: DataFrame, cursor: str) -> DataFrame:
+    """Every crash of the table or the feed, and how the two agree on it.
+
+    ``newest`` holds the feed's newest version of each crash. A crash in both is
+    ``current``, or ``outdated`` with the names of the columns in which a stored
+    row differs (NULL equal to NULL). One that only the table has is
+    ``warehouse_only``; one that only the feed has is ``pending`` if it is dated
+    after the cursor and else ``missed``.
+
+    Copies of a stored row are counted together before they meet the feed, so a
+    crash that was loaded very often costs the join one row for each different one.
+    """
+    stored = loaded.where(F.col("collision_id").isNotNull()).groupBy(*CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    others = [c for c in CURATED_COLUMNS if c != "collision_id"]
+    both = stored.select("collision_id", "n", F.struct(*others).alias("stored")).join(
+        newest.select("collision_id", F.struct(*others).alias("fed")), "collision_id", "full"
+    )
+    differs = [F.max(~F.col(f"stored.{c}").eqNullSafe(F.col(f"fed.{c}"))).alias(f"_{i}") for i, c in enumerate(others)]
+    crashes = both.groupBy("collision_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("warehouse_rows"),
+        F.max(F.col("fed").isNotNull()).alias("fed"),
+        F.max("fed.crash_date").alias("day"),
+        *differs,
+    )
+    in_both = F.col("fed") & (F.col("warehouse_rows") > 0)
+    names = F.array_compact(F.array(*[F.when(in_both & F.col(f"_{i}"), F.lit(c)) for i, c in enumerate(others)]))
+    status = (
+        F.when(~F.col("fed"), "warehouse_only")
+        .when(F.size("changed_columns") > 0, "outdated")
+        .when(F.col("warehouse_rows") > 0, "current")
+        .when(F.col("day") > F.to_date(F.lit(cursor)), "pending")
+        .otherwise("missed")
+    )
+    listed = crashes.withColumn("changed_columns", names)
+    return listed.select("collision_id", status.alias("status"), "warehouse_rows", "changed_columns")
+
+
 def _casualty_sums() -> list:
     return [
         F.count(F.lit(1)).alias("crashes"),
@@ -179,3 +217,24 @@ CURATED_RULE_VIOLATIONS_SQL = " UNION ALL ".join(
     f"CAST({e} AS VARCHAR) AS expected FROM warehouse_collisions WHERE {c} IS DISTINCT FROM ({e})"
     for c, e in _EXPECTED_SQL.items()
 )
+
+_VERSIONS = sql_curated("feed_pages", sql_iso_date("crash_date"), FEED_LOCATION_SQL, extra="fetched_at AS _t, file_name AS _f, row_no AS _r")
+_FED = f"SELECT * EXCLUDE (_t, _f, _r) FROM (SELECT * FROM ({_VERSIONS}) WHERE collision_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY _t DESC, _f DESC, _r DESC) = 1)"
+_OTHERS = [c for c in CURATED_COLUMNS if c != "collision_id"]
+_DIFFERS = ", ".join(f"CASE WHEN w.in_table AND f.in_feed AND bool_or(w.{c} IS DISTINCT FROM f.{c}) THEN '{c}' END" for c in _OTHERS)
+
+WAREHOUSE_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT *, true AS in_feed FROM ({_FED})),
+w AS (SELECT *, true AS in_table FROM warehouse_collisions WHERE collision_id IS NOT NULL),
+j AS (
+  SELECT coalesce(w.collision_id, f.collision_id) AS collision_id, count(in_table) AS warehouse_rows,
+         bool_or(in_feed) AS fed, max(f.crash_date) AS day,
+         list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS changed_columns
+  FROM w FULL JOIN f ON w.collision_id = f.collision_id GROUP BY 1, in_table, in_feed
+)
+SELECT collision_id,
+       CASE WHEN fed IS NULL THEN 'warehouse_only' WHEN len(changed_columns) > 0 THEN 'outdated' WHEN warehouse_rows > 0 THEN 'current'
+            WHEN day > (SELECT CAST(last_collision_date AS DATE) FROM load_state) THEN 'pending' ELSE 'missed' END AS status,
+       warehouse_rows, changed_columns
+FROM j
+"""

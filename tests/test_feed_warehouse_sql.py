@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import audits, exports, feed, warehouse
+from crashlens.plans import audits, exports, feed, history, warehouse
 from crashlens.streaming import feed_stream as fs
 from tests.oracle import assert_same, duck
 
@@ -18,7 +18,8 @@ CASES = [
     (jobs.missed_late_rows, feed.MISSED_LATE_ROWS_SQL, False),
     (jobs.feed_absent_keys, feed.FEED_ABSENT_KEYS_SQL, False),
     (jobs.quarantine_feed_rows, feed.QUARANTINE_FEED_ROWS_SQL, False),
-    (jobs.feed_upsert_merge, feed.FEED_UPSERT_MERGE_SQL, False),
+    (jobs.crash_version_history, history.CRASH_VERSION_HISTORY_SQL, False),
+    (jobs.warehouse_reconciliation, warehouse.WAREHOUSE_RECONCILIATION_SQL, False),
     (jobs.warehouse_duplicate_ids, warehouse.WAREHOUSE_DUPLICATE_IDS_SQL, False),
     (jobs.curated_time_of_day_counts, warehouse.CURATED_TIME_OF_DAY_COUNTS_SQL, False),
     (jobs.curated_severity_by_borough, warehouse.CURATED_SEVERITY_BY_BOROUGH_SQL, False),

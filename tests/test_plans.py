@@ -13,10 +13,10 @@ from crashlens import jobs
 
 # Jobs that write before returning are left out: explaining them would run them.
 WRITING = {
-    "quarantine_export_rows", "quarantine_feed_rows", "clean_export", "feed_upsert_merge",
+    "quarantine_export_rows", "quarantine_feed_rows", "clean_export", "crash_version_history",
     "warehouse_year_partitions", "incremental_stream_load", "stream_latest_versions",
     "stream_daily_borough_counts", "stream_late_arrivals", "stream_fetch_day_summary",
-    "street_network_components",
+    "street_network_components", "severe_crash_patterns", "severe_crash_risk",
 }
 REPORTS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)

@@ -203,3 +203,23 @@ def test_odd_numbers_dates_and_sums(spark):
     assert [tuple(r) for r in found] == [(1.5, "2019-05-04"), (None, None), (None, None), (-300.0, None), (None, None)]
     large = spark.range(1).select(common.plus([F.lit(2**31 - 1), F.lit(1)]))
     assert large.first()[0] is None
+
+
+def test_years_keep_crashes_without_a_date_and_sums_without_a_count(spark):
+    df = export_rows(
+        spark,
+        {"crash_date": "03/09/2023", "number_of_persons_injured": "2"},
+        {"crash_date": "12/31/2023", "number_of_persons_killed": "1"},
+        {"crash_date": "2023-12-31", "number_of_persons_injured": "n/a", "number_of_persons_killed": None},
+        {"crash_date": None, "number_of_persons_injured": None, "number_of_persons_killed": "1.5"},
+        {"crash_date": "03/09/2023", "collision_id": None},
+    )
+    got = temporal.casualty_sums_by_year(df).orderBy("year")
+    assert got.columns == ["year", "crashes", "injured", "killed", "severe_crashes", "severe_share"]
+    assert [tuple(r) for r in got.collect()] == [(None, 2, None, None, 0, 0.0), (2023, 2, 2, 1, 2, 1.0)]
+
+
+def test_totals_too_large_for_an_integer_are_severe(spark):
+    df = export_rows(spark, {"number_of_persons_injured": "2147483647", "number_of_persons_killed": "1"})
+    assert labels(df)[0][:3] == (2147483647, 1, "Severe")
+    assert curate_export(df).first().severity_category == "Severe"

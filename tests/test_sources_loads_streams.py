@@ -152,7 +152,9 @@ def test_daily_load_with_an_empty_batch_writes_nothing(spark, scratch_dir):
     target, cursor = _target(spark, scratch_dir, "2024-08-31")
     result = daily_load(spark, feed, cursor, target, os.path.join(scratch_dir, "stage"))
     assert result.batch_rows == 0 and result.staged_path is None
-    assert not os.path.exists(os.path.join(scratch_dir, "stage"))
+    landed = daily_load(spark, feed, cursor, target, os.path.join(scratch_dir, "stage"), landing_path=os.path.join(scratch_dir, "extract"))
+    assert landed.batch_rows == 0
+    assert not {"stage", "extract"} & set(os.listdir(scratch_dir))
     assert cursor.read() == "2024-08-31"
 
 
