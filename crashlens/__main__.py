@@ -26,13 +26,13 @@ from crashlens.sources.tables import convert_export, convert_feed
 
 
 def available_jobs() -> dict:
-    """Every job of :mod:`crashlens.jobs`: functions of (spark, tables_dir) returning a DataFrame."""
+    """Every job of :mod:`crashlens.jobs`: functions of (spark, tables_dir, ...) returning a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
         sig = inspect.signature(fn)
-        if list(sig.parameters) == ["spark", "tables_dir"] and sig.return_annotation in (DataFrame, "DataFrame"):
+        if list(sig.parameters)[:2] == ["spark", "tables_dir"] and sig.return_annotation in (DataFrame, "DataFrame"):
             found[name] = fn
     return found
 

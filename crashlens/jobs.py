@@ -21,6 +21,7 @@ from crashlens.plans import (
     feed,
     history,
     location,
+    outlook,
     proximity,
     quarantine,
     severity,
@@ -80,18 +81,15 @@ def quarantine_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine.quarantine_export(spark, crash_reports(spark, tables_dir), folder)
 
 
-def clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_export(spark: SparkSession, tables_dir: str, export: DataFrame | None = None) -> DataFrame:
     """The export notebook's job: audit, clean, save as a table and as CSV.
 
     The duplicate and NULL audits run on the raw rows first and are logged;
-    the cleaned rows replace the managed table ``crashlens.export_clean`` and a
-    headed CSV folder in this run's folder. A session that creates the
-    database places it in its run folder.
+    the cleaned rows replace the managed table ``crashlens.export_clean``, which
+    stays in the session's warehouse, and a headed CSV folder in this run's folder.
     """
-    raw = crash_reports(spark, tables_dir)
-    run = run_folder(spark, "clean_export")
-    exports.audit_and_export(spark, raw, "crashlens.export_clean", f"{run}/csv", f"{run}/database")
-    return spark.table("crashlens.export_clean")
+    raw = export or crash_reports(spark, tables_dir)
+    return exports.audit_and_export(spark, raw, "crashlens.export_clean", f"{run_folder(spark, 'clean_export')}/csv")
 
 
 def curate_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +160,16 @@ def complete_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity.complete_boroughs(crash_reports(spark, tables_dir))
 
 
+def complete_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export with each crash's position, that of its intersection where it is missing."""
+    return proximity.complete_coordinates(crash_reports(spark, tables_dir))
+
+
+def severe_crash_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells with a score of how far severe crashes pile up around them beyond chance."""
+    return proximity.severe_crash_clusters(crash_reports(spark, tables_dir))
+
+
 def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes within an hour and a kilometre after another one."""
     return proximity.secondary_crashes(crash_reports(spark, tables_dir))
@@ -220,6 +228,11 @@ def severe_crash_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return circumstances.severe_patterns(crash_reports(spark, tables_dir))
 
 
+def adjusted_factor_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much deadlier crashes with each factor are than otherwise like ones without it."""
+    return circumstances.adjusted_factor_risk(crash_reports(spark, tables_dir))
+
+
 def severe_crash_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest crashes with the risk of a severe outcome, learned from all earlier ones."""
     return circumstances.severe_risk(crash_reports(spark, tables_dir))
@@ -283,6 +296,16 @@ def casualty_sums_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.casualty_sums_by_year(crash_reports(spark, tables_dir))
 
 
+def recent_crash_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many crashes each recent day will have once late records are in."""
+    return outlook.recent_crash_estimate(feed_pages(spark, tables_dir))
+
+
+def borough_crash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes to expect in each borough on each day of the month after the learned ones."""
+    return outlook.borough_crash_forecast(crash_reports(spark, tables_dir))
+
+
 # --- vehicles and factors -----------------------------------------------------
 
 
@@ -436,46 +459,48 @@ def warehouse_year_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # --- the feed as a stream -------------------------------------------------------
-# The stored feed table stands in for the landing area: it is read as a stream
-# of landed files (here a single file) and processed until nothing is left.
+# Without a stream of landed files the stored feed table stands in for one: it is
+# read as a single landed file and processed until nothing is left.
 
 
 def _landed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.read_landed(spark, tables_dir, fmt="parquet", file_glob="feed_pages.parquet")
 
 
-def incremental_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_stream_load(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """Curate every landed feed file not yet processed into a Parquet target."""
     run = run_folder(spark, "incremental_stream_load")
-    feed_stream.load_available(_landed_feed(spark, tables_dir), f"{run}/target", f"{run}/checkpoint")
+    feed_stream.load_available(landed or _landed_feed(spark, tables_dir), f"{run}/target", f"{run}/checkpoint")
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{run}/target")
 
 
-def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_versions(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """The newest version of every crash, kept by a checkpointed stream."""
     run = run_folder(spark, "stream_latest_versions")
-    feed_stream.keep_latest_versions(_landed_feed(spark, tables_dir), f"{run}/versions", f"{run}/checkpoint")
-    return feed_stream.save_current_versions(spark, f"{run}/versions", f"{run}/current")
+    table = VersionedTable(spark, f"{run}/table")
+    feed_stream.keep_latest_versions(landed or _landed_feed(spark, tables_dir), table, f"{run}/checkpoint")
+    return table.read(feed_stream.VERSIONS_SCHEMA)
 
 
-def stream_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_borough_counts(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """Running counts per crash date and borough over newest versions."""
     run = run_folder(spark, "stream_daily_borough_counts")
-    feed_stream.keep_daily_borough_counts(_landed_feed(spark, tables_dir), f"{run}/state", f"{run}/checkpoint")
-    return feed_stream.daily_borough_counts(spark, f"{run}/state")
+    table = VersionedTable(spark, f"{run}/table")
+    feed_stream.keep_daily_borough_counts(landed or _landed_feed(spark, tables_dir), table, f"{run}/checkpoint")
+    return table.read(feed_stream.COUNTS_SCHEMA)
 
 
-def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """Feed records that landed more than a week after their crash date."""
     run = run_folder(spark, "stream_late_arrivals")
-    feed_stream.keep_late_arrivals(_landed_feed(spark, tables_dir), f"{run}/late", f"{run}/checkpoint")
+    feed_stream.keep_late_arrivals(landed or _landed_feed(spark, tables_dir), f"{run}/late", f"{run}/checkpoint")
     return spark.read.schema(feed_stream.LATE_SCHEMA).parquet(f"{run}/late")
 
 
-def stream_fetch_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fetch_day_summary(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
     """Files, records, missing ids and late records per fetch day."""
     run = run_folder(spark, "stream_fetch_day_summary")
-    feed_stream.keep_fetch_day_stats(_landed_feed(spark, tables_dir), f"{run}/stats", f"{run}/checkpoint")
+    feed_stream.keep_fetch_day_stats(landed or _landed_feed(spark, tables_dir), f"{run}/stats", f"{run}/checkpoint")
     return feed_stream.fetch_day_summary(spark, f"{run}/stats")
 
 

@@ -11,9 +11,10 @@ from crashlens.functions.calendar import time_of_day
 from crashlens.functions.parsing import time_hour, us_date, wall_clock
 from crashlens.functions.severity import is_severe, severity
 from crashlens.operators.cleaning import drop_null_keys
+from crashlens.operators.reshape import distinct_slot_values
 from crashlens.plans.severity import typed_counts
 from crashlens.plans.sqltext import FACTORS, VEHICLES, sql_hour, sql_severity, sql_time_of_day, sql_us_date
-from crashlens.schema import FACTOR_COLUMNS, PLACEHOLDER_BOROUGH, UNKNOWN_VEHICLE, UNSPECIFIED_FACTOR, VEHICLE_COLUMNS
+from crashlens.schema import FACTOR_COLUMNS, FATALITY, PLACEHOLDER_BOROUGH, UNKNOWN_VEHICLE, UNSPECIFIED_FACTOR, VEHICLE_COLUMNS
 from crashlens.workspace import cut_lineage
 
 #: A combination is reported from this share of all crashes on.
@@ -90,6 +91,39 @@ def severe_patterns(crashes: DataFrame, least_percent: int = LEAST_PERCENT, most
     return found.select("conditions", "crashes", "severe_crashes", share.alias("severe_share"), lift.alias("lift"))
 
 
+def adjusted_factor_risk(crashes: DataFrame) -> DataFrame:
+    """How much deadlier crashes with a factor are than those without it, crudely
+    and among crashes alike in borough, time of day and vehicle types.
+
+    ``adjusted_ratio`` weighs the groups of alike crashes by how much they can
+    tell, so a factor is not blamed for the nights or motorcycles it comes with.
+    Equal crashes are counted together first; only groups that cite a factor
+    matter to it, which keeps the pairs of group and factor few.
+    """
+    band = time_of_day(F.hour(wall_clock(us_date("crash_date"), "crash_time")))
+    alike = ["borough", "band", "vehicles"]
+    rows = typed_counts(crashes).select(
+        "borough", band.alias("band"), F.array_sort(F.array_distinct(F.array_compact(F.array(*VEHICLE_COLUMNS)))).alias("vehicles"),
+        F.array_sort(distinct_slot_values(FACTOR_COLUMNS, ["", UNSPECIFIED_FACTOR])).alias("factors"),
+        (severity() == FATALITY).cast("int").alias("fatal"),
+    )
+    rows = cut_lineage(rows.groupBy(*alike, "factors").agg(F.count(F.lit(1)).alias("n"), F.sum("fatal").alias("fatal")))
+    groups = rows.groupBy(*alike).agg(F.sum("n").alias("all_rows"), F.sum("fatal").alias("all_fatal"))
+    cited = rows.select(*alike, "n", "fatal", F.explode("factors").alias("factor")).groupBy(*alike, "factor")
+    cited = cited.agg(F.sum("n").alias("n"), F.sum("fatal").alias("fatal"))
+    same = groups.withColumnsRenamed({c: f"{c}_0" for c in alike})
+    pairs = cited.join(same, [F.col(c).eqNullSafe(F.col(f"{c}_0")) for c in alike])
+    with_it = F.sum(F.col("fatal") * (F.col("all_rows") - F.col("n")) / F.col("all_rows"))
+    without = F.sum((F.col("all_fatal") - F.col("fatal")) * F.col("n") / F.col("all_rows"))
+    factors = pairs.groupBy("factor").agg(
+        F.sum("n").alias("crashes"), F.sum("fatal").alias("fatal_crashes"), F.try_divide(with_it, without).alias("adjusted_ratio")
+    )
+    total, fatal = rows.agg(F.sum("n"), F.sum("fatal")).first()
+    total, fatal = F.lit(total or 0), F.lit(fatal or 0)
+    crude = F.try_divide(F.col("fatal_crashes") * (total - F.col("crashes")) / total, (fatal - F.col("fatal_crashes")) * F.col("crashes") / total)
+    return factors.select("factor", "crashes", "fatal_crashes", crude.alias("crude_ratio"), "adjusted_ratio")
+
+
 def _circumstances() -> Column:
     """What the model may know of a crash, as texts of the form ``name=value``."""
     return F.array_distinct(
@@ -158,3 +192,19 @@ SELECT conditions, count(*) AS crashes, count(*) FILTER (WHERE s) AS severe_cras
        CAST(count(*) FILTER (WHERE s) AS DOUBLE) / count(*) / (SELECT nullif(avg(CAST(s AS INTEGER)), 0) FROM r) AS lift
 FROM sets GROUP BY conditions HAVING count(*) * 100 >= (SELECT count(*) FROM r)
 """
+
+_BAND = sql_time_of_day(f"(CASE WHEN {sql_us_date('crash_date')} IS NOT NULL THEN {sql_hour('crash_time')} END)")
+
+ADJUSTED_FACTOR_RISK_SQL = f"""
+WITH r AS (
+  SELECT {{'b': borough, 't': {_BAND}, 'v': list_sort(list_distinct([{', '.join(VEHICLES)}]))}} AS g,
+         list_distinct(list_filter([{', '.join(FACTORS)}], lambda x: x NOT IN ('', 'Unspecified'))) AS fs,
+         CAST({sql_severity()} = 'Fatality' AS INTEGER) AS d FROM crash_reports
+), g AS (SELECT g, count(*) AS n, sum(d) AS k FROM r GROUP BY g),
+f AS (SELECT f, g, count(*) AS a, sum(d) AS s FROM (SELECT unnest(fs) AS f, g, d FROM r) GROUP BY f, g),
+t AS (SELECT count(*) AS n, sum(d) AS k FROM r)
+SELECT f AS factor, CAST(sum(a) AS BIGINT) AS crashes, CAST(sum(s) AS BIGINT) AS fatal_crashes,
+       (sum(s) * (any_value(t.n) - sum(a))) / nullif((any_value(t.k) - sum(s)) * sum(a), 0) AS crude_ratio,
+       sum(s * (g.n - a) / g.n) / nullif(sum((g.k - s) * a / g.n), 0) AS adjusted_ratio
+FROM f JOIN g USING (g), t GROUP BY f
+"""

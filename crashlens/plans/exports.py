@@ -20,15 +20,23 @@ def export_audit(raw: DataFrame) -> dict:
     copies, repeated ids (NULL ids one group), and NULL ids, dates and times.
 
     Rows are counted per distinct row first and then per id, two partial
-    aggregations that never gather a repeated row or id in one task.
+    aggregations that never gather a repeated row or id in one task. A row is
+    known by a digest of its text, so that whole rows are not shuffled.
     """
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    flagged = per_row.select(
-        "collision_id",
-        "n",
-        F.when(F.col("crash_date").isNull(), F.col("n")).otherwise(0).alias("null_dates"),
-        F.when(F.col("crash_time").isNull(), F.col("n")).otherwise(0).alias("null_times"),
-    )
+    text = F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"})
+    flagged = (
+        raw.select(
+            "collision_id", F.unhex(F.sha2(text, 256)).alias("row"),
+            F.col("crash_date").isNull().alias("no_date"), F.col("crash_time").isNull().alias("no_time"),
+        )
+        .groupBy("collision_id", "row", "no_date", "no_time")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            "collision_id", "n",
+            F.when(F.col("no_date"), F.col("n")).otherwise(0).alias("null_dates"),
+            F.when(F.col("no_time"), F.col("n")).otherwise(0).alias("null_times"),
+        )
+    )
     per_id = flagged.groupBy("collision_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -48,9 +56,7 @@ def export_audit(raw: DataFrame) -> dict:
     return out
 
 
-def audit_and_export(
-    spark: SparkSession, raw: DataFrame, table: str, csv_path: str, database_location: str | None = None
-) -> DataFrame:
+def audit_and_export(spark: SparkSession, raw: DataFrame, table: str, csv_path: str) -> DataFrame:
     """Audit the raw export, clean it, save it as a managed table and as CSV.
 
     The audits read the raw rows before anything is dropped and are logged;
@@ -59,7 +65,7 @@ def audit_and_export(
     audit = export_audit(raw)
     log.info("export audit: %s", audit)
     cleaned = clean_export(raw)
-    save_table(cleaned, table, database_location)
+    save_table(cleaned, table)
     write_csv(spark.table(table), csv_path)
     return spark.table(table)
 

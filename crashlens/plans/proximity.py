@@ -1,4 +1,4 @@
-"""What lies near a crash: earlier crashes close by, and the borough around it."""
+"""What lies near a crash: earlier crashes, the borough and position of its place, severe areas."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.common import count_if
 from crashlens.functions.parsing import to_double, us_date, wall_clock
-from crashlens.plans.sqltext import sql_double, sql_timestamp, sql_us_date
+from crashlens.functions.severity import is_severe, severity
+from crashlens.functions.text import normalise_name
+from crashlens.plans.severity import typed_counts
+from crashlens.plans.sqltext import sql_double, sql_norm_name, sql_severity, sql_timestamp, sql_us_date
 from crashlens.schema import BOROUGHS, RAW_COLUMNS
 from crashlens.workspace import cut_lineage
 
@@ -147,6 +151,70 @@ def complete_boroughs(crashes: DataFrame, few_cells: int = FEW_CELLS) -> DataFra
     )
 
 
+def _intersection() -> list[Column]:
+    """The two streets of a crash in text order, NULL if it does not name both."""
+    streets = [normalise_name(c) for c in ("on_street_name", "cross_street_name")]
+    both = streets[0].isNotNull() & streets[1].isNotNull()
+    return [F.when(both, F.least(*streets)).alias("_street_a"), F.when(both, F.greatest(*streets)).alias("_street_b")]
+
+
+def complete_coordinates(crashes: DataFrame, few_places: int = FEW_CELLS) -> DataFrame:
+    """The export with three more columns: each crash's position and how it is known.
+
+    A crash without usable coordinates gets the median latitude and the median
+    longitude of the crashes at the same intersection, however its streets are
+    ordered and written. ``position_source`` is 'reported', 'intersection' or 'none'.
+
+    Equal positions are counted together before the medians are taken, and only
+    crashes that need it look their intersection up, as in :func:`complete_boroughs`.
+    """
+    latitude, longitude = to_double("latitude"), to_double("longitude")
+    placed, key = is_placed(latitude, longitude), ["_street_a", "_street_b"]
+    rows = crashes.where(placed).select(*_intersection(), latitude.alias("lat"), longitude.alias("lon")).where("_street_a IS NOT NULL")
+    counts = rows.groupBy(*key, "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    places = cut_lineage(
+        counts.groupBy(*key).agg(F.percentile("lat", 0.5, F.col("n")).alias("full_latitude"), F.percentile("lon", 0.5, F.col("n")).alias("full_longitude"))
+    )
+    if places.count() <= few_places:
+        places = F.broadcast(places)
+
+    named = F.col("_street_a").isNotNull()
+    lost = crashes.where(~placed).select(*RAW_COLUMNS, *_intersection())
+    found = lost.where(named).join(places, key, "left").select(*RAW_COLUMNS, "full_latitude", "full_longitude")
+    source = F.when(F.col("full_latitude").isNotNull(), "intersection").otherwise("none")
+    nowhere = lost.where(~named).select(*RAW_COLUMNS, *(F.lit(None).cast("double").alias(c) for c in ("full_latitude", "full_longitude")))
+    reported = crashes.where(placed).select(*RAW_COLUMNS, latitude.alias("full_latitude"), longitude.alias("full_longitude"))
+    return found.unionByName(nowhere).withColumn("position_source", source).unionByName(reported.withColumn("position_source", F.lit("reported")))
+
+
+def severe_crash_clusters(crashes: DataFrame) -> DataFrame:
+    """Per map cell, its crashes and how far the severe ones around it exceed chance.
+
+    ``z_score`` compares the severe crashes of a cell and its neighbours with what
+    as many cells have on average, in standard deviations: a cell that is busy by
+    itself stays low, an area in which severe crashes pile up gets high. It is NULL
+    where all cells are equal or next to each other. Every cell adds its count to
+    at most nine cells, whatever the number of crashes in it.
+    """
+    latitude, longitude = to_double("latitude"), to_double("longitude")
+    rows = typed_counts(crashes.where(is_placed(latitude, longitude))).select(
+        F.floor(latitude * CELLS_PER_DEGREE).alias("cell_lat"), F.floor(longitude * CELLS_PER_DEGREE).alias("cell_lon"),
+        is_severe(severity()).alias("severe"),
+    )
+    cells = rows.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("crashes"), count_if(F.col("severe")).alias("severe_crashes"))
+    cells = cut_lineage(cells)
+    n, mean, spread = cells.agg(F.count(F.lit(1)), F.avg("severe_crashes"), F.stddev_pop("severe_crashes")).first()
+    nearby = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    added = cells.select("cell_lat", "cell_lon", "severe_crashes", F.explode(nearby).alias("north")).select("*", F.explode(nearby).alias("east"))
+    around = added.groupBy((F.col("cell_lat") + F.col("north")).alias("cell_lat"), (F.col("cell_lon") + F.col("east")).alias("cell_lon"))
+    around = around.agg(F.count(F.lit(1)).alias("w"), F.sum("severe_crashes").alias("x"))
+    excess = F.col("x") - F.col("w") * F.lit(mean)
+    chance = F.lit(spread) * F.sqrt(F.col("w") * (F.lit(n) - F.col("w")) / F.lit(max(n - 1, 1)))
+    return cells.join(around, ["cell_lat", "cell_lon"]).select(
+        "cell_lat", "cell_lon", "crashes", "severe_crashes", F.try_divide(excess, chance).cast("double").alias("z_score")
+    )
+
+
 _LAT, _LON = sql_double("latitude"), sql_double("longitude")
 _PLACED = f"coalesce({_LAT} BETWEEN -90 AND 90 AND {_LON} BETWEEN -180 AND 180 AND NOT ({_LAT} = 0 AND {_LON} = 0), false)"
 _STAMP = sql_timestamp(sql_us_date("crash_date"), "crash_time")
@@ -181,3 +249,27 @@ SELECT {', '.join('r.' + c for c in RAW_COLUMNS)}, coalesce(known, cells.b) AS f
 FROM (SELECT *, {_KNOWN} AS known, {_PLACED} AS placed, {_CELL.replace(',', ' AS a,')} AS o FROM crash_reports) r
 LEFT JOIN cells ON r.placed AND r.a = cells.a AND r.o = cells.o
 """
+
+_A, _B = sql_norm_name("on_street_name"), sql_norm_name("cross_street_name")
+
+COMPLETE_COORDINATES_SQL = f"""
+WITH r AS (
+  SELECT *, {_PLACED} AS placed, {_LAT} AS lat, {_LON} AS lon,
+         CASE WHEN {_A} IS NOT NULL AND {_B} IS NOT NULL THEN list_sort([{_A}, {_B}]) END AS streets FROM crash_reports
+), m AS (SELECT streets, median(lat) AS lat, median(lon) AS lon FROM r WHERE placed AND streets IS NOT NULL GROUP BY streets)
+SELECT {', '.join('r.' + c for c in RAW_COLUMNS)}, CASE WHEN placed THEN r.lat ELSE m.lat END AS full_latitude,
+       CASE WHEN placed THEN r.lon ELSE m.lon END AS full_longitude,
+       CASE WHEN placed THEN 'reported' WHEN m.lat IS NOT NULL THEN 'intersection' ELSE 'none' END AS position_source
+FROM r LEFT JOIN m ON r.streets = m.streets
+"""
+
+SEVERE_CRASH_CLUSTERS_SQL = f"""
+WITH c AS (
+  SELECT CAST(floor({_LAT} * 100) AS BIGINT) AS a, CAST(floor({_LON} * 100) AS BIGINT) AS o, count(*) AS crashes,
+         count(*) FILTER (WHERE {sql_severity()} IN ('Fatality', 'Serious Injury')) AS s
+  FROM crash_reports WHERE {_PLACED} GROUP BY 1, 2
+), g AS (SELECT count(*) AS n, avg(s) AS m, stddev_pop(s) AS d FROM c)
+SELECT c.a AS cell_lat, c.o AS cell_lon, any_value(c.crashes) AS crashes, any_value(c.s) AS severe_crashes,
+       (sum(b.s) - count(*) * any_value(m)) / nullif(any_value(d) * sqrt(count(*) * (any_value(n) - count(*)) / (any_value(n) - 1)), 0) AS z_score
+FROM c JOIN c b ON abs(c.a - b.a) <= 1 AND abs(c.o - b.o) <= 1, g GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -35,18 +37,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def save_table(df: DataFrame, name: str, database_location: str | None = None) -> None:
+def save_table(df: DataFrame, name: str) -> None:
     """Replace a managed Parquet table ``database.table`` in the catalog.
 
-    The database is created when it does not exist yet, at
-    ``database_location`` when one is given. A fresh location keeps a new
-    session's table clear of folders that earlier sessions left behind.
+    A database that does not exist yet is created in a folder of its own in the
+    session's warehouse, clear of folders that sessions with another catalog left.
     """
     spark = df.sparkSession
     if "." in name:
         database = name.split(".", 1)[0]
-        location = f" LOCATION '{database_location}'" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}-{uuid.uuid4().hex}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 

@@ -4,9 +4,10 @@ Each job reads landed page files with the declared feed schema, processes what
 has landed since its last run and stops (``availableNow``). The checkpoint
 records which files were processed, so a restart after any file resumes with
 the next one and no file is processed twice. Appending jobs use the Parquet
-file sink, whose own log commits each micro-batch exactly once; jobs that keep
-state write each micro-batch into a ``batch_id=N`` folder, replaced when a
-batch is replayed, so a retried batch never leaves duplicates behind.
+file sink, whose own log commits each micro-batch exactly once. Jobs over the
+newest version of each crash keep it in the stream's state and publish a table
+from there at the end of a run. The fetch-day monitor writes each micro-batch
+into a ``batch_id=N`` folder, replaced when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
+from crashlens.functions.common import sum_or_zero
 from crashlens.functions.parsing import iso_date
 from crashlens.operators.cleaning import curate_feed
-from crashlens.operators.rows import newest_per_key
 from crashlens.plans.feed import CURATE_FEED_SQL, FEED_LOCATION_SQL
 from crashlens.plans.sqltext import sql_curated, sql_iso_date
-from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_SCHEMA
+from crashlens.schema import CURATED_SCHEMA, FEED_SCHEMA
+from crashlens.sinks.versioned import VersionedTable
 
 VERSION_ORDER = ["fetched_at", "file_name", "row_no"]
 LATE_AFTER_DAYS = 7
@@ -82,16 +84,9 @@ def _has_batches(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
-def _read_batches(
-    spark: SparkSession, path: str, schema: T.StructType, written: set[str] | None = None
-) -> DataFrame:
-    """All batch outputs under ``path``; empty when no batch was written yet.
-
-    A running job passes ``written``, the folders it knows to exist, and no
-    folder is looked for again; otherwise the folder is looked for once.
-    """
-    exists = path in written if written is not None else _has_batches(spark, path, schema)
-    if not exists:
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batch outputs under ``path``; empty when no batch was written yet."""
+    if not _has_batches(spark, path, schema):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -124,42 +119,38 @@ def newest_version_updates(landed: DataFrame) -> DataFrame:
     return newest.select("collision_id", "_row.*")
 
 
-def keep_latest_versions(landed: DataFrame, versions_path: str, checkpoint: str) -> None:
-    """Maintain the newest version of every crash in a Parquet table."""
-    writer = newest_version_updates(landed).writeStream.outputMode("update").foreachBatch(
-        _batch_writer(versions_path)
-    )
-    _run(writer, checkpoint)
+def _newest_in_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """The newest version per crash id, read from the state of a stopped stream;
+    None if it has not processed anything yet."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as err:
+        if err.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return None
+    newest = state.schema["value"].dataType.names[0]
+    return state.select("key.collision_id", F.col("value")[newest].alias("newest")).select("collision_id", "newest.*")
 
 
-VERSIONS_SCHEMA = T.StructType(
-    CURATED_SCHEMA.fields
-    + [
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("row_no", T.IntegerType()),
-    ]
-)
-
+VERSIONS_SCHEMA = T.StructType([*CURATED_SCHEMA.fields, T.StructField("fetched_at", T.TimestampNTZType())])
 
-def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
-    """The newest version per id over all written updates, with its fetch time."""
-    updates = _read_batches(spark, versions_path, VERSIONS_SCHEMA).select(*VERSIONS_SCHEMA.fieldNames())
-    newest = newest_per_key(updates, "collision_id", VERSION_ORDER)
-    return newest.select(*CURATED_COLUMNS, "fetched_at")
 
+def keep_latest_versions(landed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+    """Maintain a table with the newest version of every crash and its fetch time.
 
-def save_current_versions(spark: SparkSession, versions_path: str, table_path: str) -> DataFrame:
-    """Write the newest version per id to the new Parquet folder ``table_path``,
-    one row per crash, so that readers need not sift the updates; the table."""
-    current = current_versions(spark, versions_path)
-    current.write.parquet(table_path)
-    return spark.read.schema(current.schema).parquet(table_path)
+    The stream's state holds that version, so late and amended records are
+    settled there. When nothing is left to process the table takes over the
+    state's rows; a run that fails before that is made good by the next one.
+    """
+    _run(newest_version_updates(landed).writeStream.outputMode("update").format("noop"), checkpoint)
+    newest = _newest_in_state(landed.sparkSession, checkpoint)
+    if newest is not None:
+        table.replace(newest.select(*VERSIONS_SCHEMA.fieldNames()))
 
 
 # --- running counts per crash date and borough ---------------------------------
 
-_DELTA_SCHEMA = T.StructType(
+COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("crash_date", T.DateType()),
         T.StructField("borough", T.StringType()),
@@ -168,144 +159,35 @@ _DELTA_SCHEMA = T.StructType(
         T.StructField("killed", T.LongType()),
     ]
 )
-_COUNTED = ["collision_id", "fetched_at", "file_name", "row_no", "crash_date", "borough", "injured", "killed"]
-_COUNTED_SCHEMA = T.StructType(
-    [
-        T.StructField("collision_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("row_no", T.IntegerType()),
-        T.StructField("crash_date", T.DateType()),
-        T.StructField("borough", T.StringType()),
-        T.StructField("injured", T.LongType()),
-        T.StructField("killed", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
 
 
 def counted_updates(landed: DataFrame) -> DataFrame:
     """Streaming aggregation: per crash id, the newest version's date, borough
-    and casualty counts. The state store keeps one row per id; each
-    micro-batch emits only the ids whose newest version changed."""
+    and casualty counts. The state store keeps one small row per id."""
     curated = curate_feed(landed, keep=VERSION_ORDER).where(F.col("collision_id").isNotNull())
-    slim = curated.select(
-        "collision_id",
-        *VERSION_ORDER,
-        "crash_date",
-        "borough",
-        F.coalesce(F.col("number_of_persons_injured"), F.lit(0)).cast("long").alias("injured"),
-        F.coalesce(F.col("number_of_persons_killed"), F.lit(0)).cast("long").alias("killed"),
-    )
-    others = [c for c in _COUNTED if c != "collision_id"]
-    newest = slim.groupBy("collision_id").agg(
-        F.max_by(F.struct(*others), F.struct(*VERSION_ORDER)).alias("_row")
-    )
+    counted = F.struct("crash_date", "borough", "number_of_persons_injured", "number_of_persons_killed")
+    newest = curated.groupBy("collision_id").agg(F.max_by(counted, F.struct(*VERSION_ORDER)).alias("_row"))
     return newest.select("collision_id", "_row.*")
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.where(F.col("crash_date").isNotNull()).select(
-        "crash_date",
-        "borough",
-        F.lit(sign).cast("long").alias("crashes"),
-        (F.col("injured") * sign).alias("injured"),
-        (F.col("killed") * sign).alias("killed"),
-    )
-
+def keep_daily_borough_counts(landed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+    """Maintain a table of crashes, injured and killed per crash date and borough.
 
-_SNAPSHOT_SCHEMA = T.StructType(
-    [f for f in _COUNTED_SCHEMA.fields if f.name != "batch_id"] + [T.StructField("upto", T.LongType())]
-)
-COMPACT_EVERY = 20
-
-
-def _counted_before(
-    spark: SparkSession, state_path: str, batch_id: int, written: set[str] | None = None
-) -> tuple[DataFrame, int]:
-    """Counted versions written before ``batch_id``: the latest snapshot
-    taken before it plus the batches written after that snapshot; and the
-    batch id the snapshot covers up to (-1 without one)."""
-    snapshots = _read_batches(spark, os.path.join(state_path, "snapshots"), _SNAPSHOT_SCHEMA, written)
-    found = snapshots.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
-    upto = -1 if found is None else found
-    base = snapshots.where(F.col("upto") == upto).select(*_COUNTED)
-    versions = _read_batches(spark, os.path.join(state_path, "versions"), _COUNTED_SCHEMA, written)
-    recent = versions.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select(*_COUNTED)
-    return base.unionByName(recent), upto
-
-
-def keep_daily_borough_counts(
-    landed: DataFrame, state_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
-) -> None:
-    """Maintain running (date, borough) counts over newest versions.
-
-    For the ids a micro-batch changed, the version counted so far is looked up
-    among the counted versions (only those ids, by a semi-join with the batch
-    as the small side); it is retracted and the new version added. The batch's
-    counted versions and summed changes are written as ``batch_id=N`` folders,
-    replaced when a batch is replayed, so a retry never counts twice. Every
-    ``compact_every`` batches a snapshot with one counted version per id is
-    written, and later lookups read it instead of all earlier batches.
+    Every crash counts once, as its newest version in the stream's state says. An
+    amended record replaces the version there, so nothing that was counted before
+    has to be looked up and taken back; no micro-batch reads an earlier one.
     """
-    versions_path = os.path.join(state_path, "versions")
-    changes_path = os.path.join(state_path, "changes")
-    snapshots_path = os.path.join(state_path, "snapshots")
-    spark = landed.sparkSession
-    # Both state folders are created empty (or left as they are) when the job
-    # starts, so every micro-batch can read them without looking first.
-    for path, schema, key in (
-        (versions_path, _COUNTED_SCHEMA, "batch_id"),
-        (snapshots_path, _SNAPSHOT_SCHEMA, "upto"),
-    ):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(key).parquet(path)
-    written = {versions_path, snapshots_path}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*_COUNTED)
-        earlier, _ = _counted_before(spark, state_path, batch_id, written)
-        previous = newest_per_key(
-            earlier.join(updates.select("collision_id"), "collision_id", "left_semi"),
-            "collision_id",
-            VERSION_ORDER,
-        )
-        order = F.struct(*VERSION_ORDER)
-        prev = previous.select("collision_id", order.alias("_prev_order"), *[F.col(c).alias(f"_p_{c}") for c in _COUNTED[1:]])
-        joined = updates.join(prev, "collision_id", "left").where(
-            F.col("_prev_order").isNull() | (F.struct(*VERSION_ORDER) > F.col("_prev_order"))
-        )
-        joined = joined.cache()
-        added = _signed(joined.select(*_COUNTED), 1)
-        retracted = _signed(
-            joined.where(F.col("_prev_order").isNotNull()).select(
-                "collision_id", *[F.col(f"_p_{c}").alias(c) for c in _COUNTED[1:]]
-            ),
-            -1,
-        )
-        summed = added.unionByName(retracted).groupBy("crash_date", "borough").agg(
-            F.sum("crashes").alias("crashes"), F.sum("injured").alias("injured"), F.sum("killed").alias("killed")
+    _run(counted_updates(landed).writeStream.outputMode("update").format("noop"), checkpoint)
+    newest = _newest_in_state(landed.sparkSession, checkpoint)
+    if newest is not None:
+        dated = newest.where(F.col("crash_date").isNotNull())
+        table.replace(
+            dated.groupBy("crash_date", "borough").agg(
+                F.count(F.lit(1)).alias("crashes"),
+                sum_or_zero("number_of_persons_injured").alias("injured"),
+                sum_or_zero("number_of_persons_killed").alias("killed"),
+            )
         )
-        _batch_writer(changes_path)(summed, batch_id)
-        _batch_writer(versions_path)(joined.select(*_COUNTED), batch_id)
-        joined.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            current, _ = _counted_before(spark, state_path, batch_id + 1, written)
-            snapshot = newest_per_key(current, "collision_id", VERSION_ORDER)
-            snapshot.write.mode("overwrite").parquet(os.path.join(snapshots_path, f"upto={batch_id}"))
-
-    _run(counted_updates(landed).writeStream.outputMode("update").foreachBatch(write), checkpoint)
-
-
-def daily_borough_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current counts per (crash date, borough): the sum of all changes."""
-    changes = _read_batches(spark, os.path.join(state_path, "changes"), _DELTA_SCHEMA)
-    totals = changes.groupBy("crash_date", "borough").agg(
-        F.sum("crashes").cast("bigint").alias("crashes"),
-        F.sum("injured").cast("bigint").alias("injured"),
-        F.sum("killed").cast("bigint").alias("killed"),
-    )
-    return totals.where(F.col("crashes") > 0)
 
 
 # --- late arrivals and the fetch-day monitor -----------------------------------

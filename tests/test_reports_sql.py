@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import audits, circumstances, combined, location, proximity, severity, slots, temporal
+from crashlens.plans import audits, circumstances, combined, location, outlook, proximity, severity, slots, temporal
 from tests.oracle import assert_same, duck
 
 # (job, reference SQL, whether row order is part of the result)
@@ -72,6 +72,10 @@ def test_report_matches_reference_sql(spark, tables_dir, con, job, sql, ordered)
 
 ADDED = [
     (jobs.complete_boroughs, proximity.COMPLETE_BOROUGHS_SQL, False),
+    (jobs.complete_coordinates, proximity.COMPLETE_COORDINATES_SQL, False),
+    (jobs.severe_crash_clusters, proximity.SEVERE_CRASH_CLUSTERS_SQL, False),
+    (jobs.adjusted_factor_risk, circumstances.ADJUSTED_FACTOR_RISK_SQL, False),
+    (jobs.recent_crash_estimate, outlook.RECENT_CRASH_ESTIMATE_SQL, False),
     (jobs.secondary_crashes, proximity.SECONDARY_CRASHES_SQL, False),
     (jobs.severe_crash_patterns, circumstances.SEVERE_CRASH_PATTERNS_SQL, False),
     (jobs.all_curated_crashes, combined.ALL_CURATED_CRASHES_SQL, False),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.cleaning import curate_feed
 from crashlens.plans.loads import CursorStore, daily_load, days_before, id_ranges
 from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_SCHEMA
+from crashlens.sinks.versioned import VersionedTable
 from crashlens.sinks.writers import write_csv, write_parquet
 from crashlens.sources import feed_api, read_export_csv, read_feed_pages
 from crashlens.streaming import feed_stream
@@ -199,11 +200,11 @@ def test_stream_counts_follow_amended_versions(spark, scratch_dir):
             json.dump(stamped, handle)
 
     land("a.json", "2024-09-02T01:00:00", [record("1", "2024-09-01"), record("2", "2024-09-01")])
-    changes, ckpt = os.path.join(scratch_dir, "changes"), os.path.join(scratch_dir, "ckpt")
-    feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), changes, ckpt)
+    table, ckpt = VersionedTable(spark, os.path.join(scratch_dir, "counts")), os.path.join(scratch_dir, "ckpt")
+    feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), table, ckpt)
     land("b.json", "2024-09-03T01:00:00", [record("1", "2024-09-01", number_of_persons_injured="4", borough="BRONX")])
-    feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), changes, ckpt)
-    got = {(r.borough, r.crashes, r.injured) for r in feed_stream.daily_borough_counts(spark, changes).collect()}
+    feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), table, ckpt)
+    got = {(r.borough, r.crashes, r.injured) for r in table.read(feed_stream.COUNTS_SCHEMA).collect()}
     assert got == {("QUEENS", 1, 1), ("BRONX", 1, 4)}
 
 
@@ -268,38 +269,38 @@ def test_a_failing_page_leaves_target_and_cursor_unchanged(spark, scratch_dir):
     assert cursor.read() == "2024-08-31"
 
 
-def test_stream_views_of_nothing_yet_are_empty(spark, scratch_dir):
-    missing = os.path.join(scratch_dir, "never_written")
-    assert feed_stream.current_versions(spark, missing).count() == 0
-    assert feed_stream.daily_borough_counts(spark, missing).count() == 0
-    assert feed_stream.fetch_day_summary(spark, missing).count() == 0
+def test_streams_without_landed_files_leave_empty_tables(spark, scratch_dir):
+    landing, ckpt = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ckpt")
+    os.makedirs(landing)
+    table = VersionedTable(spark, os.path.join(scratch_dir, "table"))
+    feed_stream.keep_latest_versions(feed_stream.read_landed(spark, landing), table, f"{ckpt}1")
+    feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), table, f"{ckpt}2")
+    assert table.read(feed_stream.COUNTS_SCHEMA).count() == 0
+    assert feed_stream.fetch_day_summary(spark, os.path.join(scratch_dir, "never_written")).count() == 0
 
 
-def test_stream_counts_with_snapshots_equal_counts_without(spark, scratch_dir):
+def test_stream_counts_after_every_file_use_the_newest_versions(spark, scratch_dir):
     deliveries = [
         ("a.json", "2024-09-02T01:00:00", [record("1", "2024-09-01"), record("2", "2024-09-01")]),
         ("b.json", "2024-09-03T01:00:00", [record("1", "2024-09-01", number_of_persons_injured="4", borough="BRONX")]),
         ("c.json", "2024-09-04T01:00:00", [record("3", "2024-09-02"), record("2", "2024-09-03")]),
         ("d.json", "2024-09-05T01:00:00", [record("1", "2024-09-01", borough=None)]),
     ]
-    results = []
-    for every in (1, 100):
-        landing = os.path.join(scratch_dir, f"landing{every}")
-        os.makedirs(landing)
-        state, ckpt = os.path.join(scratch_dir, f"state{every}"), os.path.join(scratch_dir, f"ckpt{every}")
-        for name, fetched, records in deliveries:
-            stamped = [dict(r, file_name=name, page_no=0, row_no=i, fetched_at=fetched) for i, r in enumerate(records)]
-            with open(os.path.join(landing, name), "w") as handle:
-                json.dump(stamped, handle)
-            feed_stream.keep_daily_borough_counts(
-                feed_stream.read_landed(spark, landing, max_files_per_trigger=1), state, ckpt, compact_every=every
-            )
-        results.append(sorted(tuple(r) for r in feed_stream.daily_borough_counts(spark, state).collect()))
-    with_snapshots, without = results
-    assert with_snapshots == without
-    assert os.path.isdir(os.path.join(scratch_dir, "state1", "snapshots"))
-    got = {(str(d), b, c, i) for d, b, c, i, _ in with_snapshots}
-    assert got == {("2024-09-01", None, 1, 1), ("2024-09-03", "QUEENS", 1, 1), ("2024-09-02", "QUEENS", 1, 1)}
+    landing, ckpt = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ckpt")
+    os.makedirs(landing)
+    table, seen = VersionedTable(spark, os.path.join(scratch_dir, "counts")), []
+    for name, fetched, records in deliveries:
+        stamped = [dict(r, file_name=name, page_no=0, row_no=i, fetched_at=fetched) for i, r in enumerate(records)]
+        with open(os.path.join(landing, name), "w") as handle:
+            json.dump(stamped, handle)
+        feed_stream.keep_daily_borough_counts(feed_stream.read_landed(spark, landing), table, ckpt)
+        seen.append({(r.crash_date.day, r.borough, r.crashes, r.injured) for r in table.read(feed_stream.COUNTS_SCHEMA).collect()})
+    assert seen == [
+        {(1, "QUEENS", 2, 2)},
+        {(1, "QUEENS", 1, 1), (1, "BRONX", 1, 4)},
+        {(3, "QUEENS", 1, 1), (1, "BRONX", 1, 4), (2, "QUEENS", 1, 1)},
+        {(3, "QUEENS", 1, 1), (1, None, 1, 1), (2, "QUEENS", 1, 1)},
+    ]
 
 
 def test_convert_a_csv_export_and_report_on_it(spark, scratch_dir):
@@ -409,9 +410,8 @@ def test_the_versions_table_holds_one_row_per_crash(spark, scratch_dir):
                         fetched_at=f"2024-09-0{day}T01:00:00") for i in ("1", "2")[: 4 - day]]
         with open(os.path.join(landing, f"{day}.json"), "w") as handle:
             json.dump(stamped, handle)
-    versions, table = os.path.join(scratch_dir, "versions"), os.path.join(scratch_dir, "current")
+    table = VersionedTable(spark, os.path.join(scratch_dir, "current"))
     landed = feed_stream.read_landed(spark, landing, max_files_per_trigger=1)
-    feed_stream.keep_latest_versions(landed, versions, os.path.join(scratch_dir, "checkpoint"))
-    feed_stream.save_current_versions(spark, versions, table)
-    rows = spark.read.parquet(table).select("collision_id", "borough").collect()
+    feed_stream.keep_latest_versions(landed, table, os.path.join(scratch_dir, "checkpoint"))
+    rows = table.read(feed_stream.VERSIONS_SCHEMA).select("collision_id", "borough").collect()
     assert sorted(tuple(r) for r in rows) == [(1, "BRONX"), (2, "QUEENS")]
