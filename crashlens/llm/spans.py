@@ -2,9 +2,9 @@
 
 Texts lie in chunks, files in the shared folder that tasks open when they need
 them. Winnowing picks anchors: in every string of ``SPAN`` bytes the smallest
-hash of ``GRAM`` bytes, so equal strings have equal anchors. Only the
-surroundings of anchors that occur in several documents go on. They are dealt
-out by anchor, so that all copies of a string meet in one bucket.
+hash of ``GRAM`` bytes, so equal strings have equal anchors. Only anchors that
+occur in several documents go on, each with the strings it stands for. They are
+dealt out by anchor, so that all copies of a string meet in one bucket.
 
 A bucket takes a group of anchors at a time, sorts its suffixes shard by shard
 and keeps each shard's Burrows-Wheeler transform, in which ``WORD`` bytes count
@@ -72,20 +72,25 @@ class Chunk:
         ends, holders = np.frombuffer(data, np.int64, 2 * docs, 8).reshape(2, -1)
         return cls(data[8 + 16 * docs :], ends, holders)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the anchors, in the order of the hashes."""
+    def anchors(self) -> tuple[np.ndarray, ...]:
+        """Places and hashes of the anchors, in the order of the hashes, and where the
+        first and the last string begin that each of them stands for."""
         if len(self.data) < SPAN:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64))
         grams = _gram_hashes(self.data)
-        least = _running(grams, WIDTH, np.minimum)
+        # Half of each hash and its place: the first of equal hashes is the smallest.
+        half = np.uint64(32)
+        least = _running(grams >> half << half | np.arange(len(grams), dtype=np.uint64), WIDTH, np.minimum)
+        whole = np.ones(len(least), bool)
         for end in self.ends.tolist():  # no string reaches over the end of its document
-            grams[max(0, end - GRAM + 1) : end] = ~np.uint64(0)
-            least[max(0, end - SPAN + 1) : end] = 0
-        most = _running(np.r_[np.zeros(WIDTH - 1, np.uint64), least, np.zeros(len(grams) - len(least), np.uint64)], WIDTH, np.maximum)
-        places = np.flatnonzero(most[: len(grams)] == grams)
+            whole[max(0, end - SPAN + 1) : end] = False
+        strings = np.flatnonzero(whole)
+        places = (least[strings] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        turns = np.flatnonzero(_begins(places))
+        places, first, last = places[turns], strings[turns], strings[np.r_[turns, len(strings)][1:] - 1]
         hashes = _stirred(grams[places])
         order = np.argsort(hashes, kind="stable")
-        return places[order], hashes[order]
+        return places[order], hashes[order], first[order], last[order]
 
 
 def _stirred(x: np.ndarray) -> np.ndarray:
@@ -165,7 +170,7 @@ def _anchor_marks(folder: str, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (n for batch in batches for n in batch.column(0).to_pylist()):
             chunk = Chunk.read(folder, name)
-            places, hashes = chunk.anchors()
+            places, hashes, _, _ = chunk.anchors()
             doc = np.searchsorted(chunk.ends, places, side="right")
             first = np.flatnonzero(_begins(hashes))
             low, high = (f.reduceat(doc, first) if len(first) else doc for f in (np.minimum, np.maximum))
@@ -202,18 +207,18 @@ def _surroundings(folder: str, buckets: int, few: int):
         rows = sorted(rows.to_pylist(), key=lambda r: r["bucket"])
         hits = np.concatenate([np.unpackbits(np.frombuffer(r["hits"], np.uint8), count=r["size"]) for r in rows]).astype(bool)
         chunk = Chunk.read(folder, name)
-        places, hashes = chunk.anchors()
-        kept = hits[np.cumsum(_begins(hashes)) - 1]
-        places, hashes = places[kept], hashes[kept]
+        anchors = chunk.anchors()
+        kept = hits[np.cumsum(_begins(anchors[1])) - 1]
+        places, hashes, begin, end = (a[kept] for a in anchors)
         doc = np.searchsorted(chunk.ends, places, side="right")
         out = []
         windows = np.lib.stride_tricks.sliding_window_view(np.pad(chunk.data, (SPAN - GRAM, SPAN), constant_values=OUTSIDE), AROUND)
         step = np.arange(GRAM - SPAN, SPAN)
         edges = _bucket_edges(hashes, buckets)
         for bucket in np.flatnonzero(np.diff(edges)).tolist():
-            own, docs, marks = (a[edges[bucket] : edges[bucket + 1]] for a in (places, doc, hashes))
+            own, docs, marks, low, high = (a[edges[bucket] : edges[bucket + 1]] for a in (places, doc, hashes, begin, end))
             text = windows[own]
-            text[(step < (chunk.starts[docs] - own)[:, None]) | (step >= (chunk.ends[docs] - own)[:, None])] = OUTSIDE
+            text[(step < (low - own)[:, None]) | (step >= (high + SPAN - own)[:, None])] = OUTSIDE
             distinct, which = _distinct(text)
             first = np.full(len(distinct), LAST_ID)
             np.minimum.at(first, which, chunk.holders[docs])
@@ -361,16 +366,19 @@ def equal_strings(text: np.ndarray, shard: int = SHARD_PLACES) -> np.ndarray:
 
 
 def _by_anchor(text: np.ndarray) -> Iterator[np.ndarray]:
-    """The numbers of the rows in groups of GROUP_PLACES or more, all rows of an anchor in one group."""
+    """The numbers of the rows in groups of GROUP_PLACES or more, all rows of an anchor
+    in one group. A row that is alone with its anchor has nothing to be compared with."""
     anchor = np.ascontiguousarray(text[:, SPAN - GRAM : SPAN]).view(f"V{GRAM}").ravel()
-    which = np.unique(anchor, return_inverse=True)[1]
+    _, which, count = np.unique(anchor, return_inverse=True, return_counts=True)
     order = np.argsort(which, kind="stable")
+    order = order[count[which[order]] > 1]
     start = 0
     for turn in np.flatnonzero(_begins(which[order])).tolist():
         if turn - start >= GROUP_PLACES:
             yield order[start:turn]
             start = turn
-    yield order[start:]
+    if start < len(order):
+        yield order[start:]
 
 
 def _first_holders(rows):
@@ -382,7 +390,7 @@ def _first_holders(rows):
     np.minimum.at(holder, which, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in rows["first"]]))
     outside = np.cumsum(np.pad(text == OUTSIDE, ((0, 0), (1, 0))), axis=1)
     whole = outside[:, SPAN:] == outside[:, :-SPAN]
-    first = np.full((len(text), WIDTH), LAST_ID)
+    first = np.where(whole, holder[:, None], LAST_ID)
     for group in _by_anchor(text):
         string, fits = equal_strings(text[group])[:, :WIDTH], whole[group]
         least = np.full(int(string.max()) + 1, LAST_ID)
