@@ -29,12 +29,14 @@ WINDOW = 20
 ANCHOR = 6
 #: Bytes of text whose words are held at once.
 PIECE = 1 << 20
+#: Bits for the place of any word in such a piece and the overlap before it.
+PLACE_BITS = 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 #: Bits of the bitmap of repeated anchors for each of them, and its largest size.
 BITS_EACH = 16
 MOST_BITS = 1 << 29
 #: An anchor with more stretches than this has its windows dealt out one by one.
-CROWDED = 10_000
+CROWDED = 1_000
 
 FACTOR = 0x9E3779B97F4A7C15
 STRETCH = "key long, holder long, version long, start long, windows long, words binary"
@@ -93,7 +95,7 @@ def stretches(words: list[bytes], hashes: Hashes, window: int = WINDOW) -> tuple
     anchor = min(ANCHOR, window)
     grams = hashes.grams(anchor)
     # The place takes the lowest bits, so that the first of equal hashes is the smallest.
-    bits = np.uint64(len(grams).bit_length())
+    bits = np.uint64(PLACE_BITS)
     low = grams >> bits << bits | np.arange(len(grams), dtype="uint64")
     reach, whole = 1, window - anchor + 1
     while reach < whole:
@@ -102,7 +104,7 @@ def stretches(words: list[bytes], hashes: Hashes, window: int = WINDOW) -> tuple
         reach += step
     start = np.append(0, np.flatnonzero(low[1:] != low[:-1]) + 1)
     windows = np.diff(np.append(start, len(low)))
-    place = low[start] & np.uint64((1 << int(bits)) - 1)
+    place = low[start] & np.uint64((1 << PLACE_BITS) - 1)
     return start, windows, grams[place], hashes.runs(start, windows + window - 1)
 
 
