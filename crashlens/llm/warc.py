@@ -227,7 +227,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     if own:
         archives = spark.read.parquet(f"{folder}/list")
+        count = archives.count()
     else:
         inside = [f.path for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file and f.path.endswith(".warc.zst")]
         archives = spark.createDataFrame([(f[len(root.rstrip("/")) + 1 :], None) for f in inside], "name string, records long")
-    return archives.repartition(F.col("name")).mapInArrow(run, schema)
+        count = len(inside)
+    return archives.repartition(max(1, count), "name").mapInArrow(run, schema)
