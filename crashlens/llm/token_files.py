@@ -159,4 +159,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) per document of a data set, from its files."""
     parts = spark.read.parquet(f"{folder}/manifest")
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return parts.repartition(F.col("part")).mapInArrow(_reader(f"{folder}/data"), schema)
+    return parts.repartition(max(1, parts.count()), "part").mapInArrow(_reader(f"{folder}/data"), schema)
