@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.calendar import time_of_day
-from crashlens.functions.parsing import time_hour, us_date, wall_clock
+from crashlens.functions.parsing import time_hour, us_date
 from crashlens.functions.severity import is_severe, severity
 from crashlens.operators.cleaning import drop_null_keys
 from crashlens.operators.reshape import distinct_slot_values
@@ -34,14 +34,14 @@ def _labels(prefix: str, columns: list[str], left_out: list[str]) -> list[Column
     return [F.when(~F.col(c).isin(*left_out), F.concat(F.lit(f"{prefix}="), c)) for c in columns]
 
 
-def conditions(stamp: Column) -> Column:
-    """The circumstances of a crash as a sorted list of different texts."""
+def conditions(band: Column) -> Column:
+    """The circumstances of a crash as a sorted list of different texts, ``band`` being its time of day."""
     return F.array_sort(
         F.array_distinct(
             F.array_compact(
                 F.array(
                     *_labels("borough", ["borough"], [PLACEHOLDER_BOROUGH]),
-                    F.concat(F.lit("time="), time_of_day(F.hour(stamp))),
+                    F.concat(F.lit("time="), band),
                     *_labels("factor", FACTOR_COLUMNS, ["", UNSPECIFIED_FACTOR]),
                     *_labels("vehicle", VEHICLE_COLUMNS, [UNKNOWN_VEHICLE]),
                 )
@@ -50,6 +50,12 @@ def conditions(stamp: Column) -> Column:
     )
 
 
+def _with_band(crashes: DataFrame) -> DataFrame:
+    """``crashes`` with the time of day; the hour is worked out once and not for each band."""
+    hour = F.when(us_date("crash_date").isNotNull(), time_hour("crash_time"))
+    return crashes.withColumn("_hour", hour).withColumn("_band", time_of_day("_hour"))
+
+
 def _sets(size: int) -> Column:
     """All sets of ``size`` of a row's conditions, each in text order."""
     sets = F.transform("conditions", lambda c: F.array(c))
@@ -69,9 +75,8 @@ def severe_patterns(crashes: DataFrame, least_percent: int = LEAST_PERCENT, most
     1,200 conditions reach one percent, as no crash has more than twelve, so the
     list of the frequent ones stays short.
     """
-    stamp = wall_clock(us_date("crash_date"), "crash_time")
-    rows = typed_counts(drop_null_keys(crashes)).select(
-        conditions(stamp).alias("conditions"), F.when(is_severe(severity()), 1).otherwise(0).alias("severe")
+    rows = _with_band(typed_counts(drop_null_keys(crashes))).select(
+        conditions(F.col("_band")).alias("conditions"), F.when(is_severe(severity()), 1).otherwise(0).alias("severe")
     )
     sums = [F.sum("crashes").alias("crashes"), F.sum("severe_crashes").alias("severe_crashes")]
     rows = rows.groupBy("conditions").agg(F.count(F.lit(1)).alias("crashes"), F.sum("severe").alias("severe_crashes"))
@@ -100,10 +105,9 @@ def adjusted_factor_risk(crashes: DataFrame) -> DataFrame:
     Equal crashes are counted together first; only groups that cite a factor
     matter to it, which keeps the pairs of group and factor few.
     """
-    band = time_of_day(F.hour(wall_clock(us_date("crash_date"), "crash_time")))
     alike = ["borough", "band", "vehicles"]
-    rows = typed_counts(crashes).select(
-        "borough", band.alias("band"), F.array_sort(F.array_distinct(F.array_compact(F.array(*VEHICLE_COLUMNS)))).alias("vehicles"),
+    rows = _with_band(typed_counts(crashes)).select(
+        "borough", F.col("_band").alias("band"), F.array_sort(F.array_distinct(F.array_compact(F.array(*VEHICLE_COLUMNS)))).alias("vehicles"),
         F.array_sort(distinct_slot_values(FACTOR_COLUMNS, ["", UNSPECIFIED_FACTOR])).alias("factors"),
         (severity() == FATALITY).cast("int").alias("fatal"),
     )

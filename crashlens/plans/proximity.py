@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.common import count_if
-from crashlens.functions.parsing import to_double, us_date, wall_clock
+from crashlens.functions.parsing import minute_of_day, to_double, us_date
 from crashlens.functions.severity import is_severe, severity
 from crashlens.functions.text import normalise_name
 from crashlens.plans.severity import typed_counts
@@ -72,16 +72,14 @@ def secondary_crashes(crashes: DataFrame, within_m: int = WITHIN_M, within_minut
     earlier crashes whose surroundings reach into it, so no two distant crashes
     meet. Time is part of the cell, which spreads a busy corner over many tasks.
     """
-    latitude, longitude = to_double("latitude"), to_double("longitude")
-    stamp = wall_clock(us_date("crash_date"), "crash_time")
-    day = F.datediff(F.to_date(stamp), F.lit("1970-01-01").cast("date"))
+    day = F.datediff(us_date("crash_date"), F.lit("1970-01-01").cast("date"))
     points = crashes.select(
         "collision_id",
-        latitude.alias("lat"),
-        longitude.alias("lon"),
-        (day * MINUTES_A_DAY + F.hour(stamp) * 60 + F.minute(stamp)).alias("minute"),
-    ).where(F.col("collision_id").isNotNull() & F.col("minute").isNotNull() & is_placed(F.col("lat"), F.col("lon")))
-    points = points.distinct()
+        to_double("latitude").alias("lat"),
+        to_double("longitude").alias("lon"),
+        (day * MINUTES_A_DAY + minute_of_day("crash_time")).alias("minute"),
+    ).distinct()
+    points = cut_lineage(points.where(F.col("collision_id").isNotNull() & F.col("minute").isNotNull() & is_placed(F.col("lat"), F.col("lon"))))
 
     # How far the surroundings of a crash reach in degrees; eastwards more the nearer the pole.
     reach = math.degrees(within_m / EARTH_RADIUS_M) * 1.000001
