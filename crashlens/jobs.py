@@ -362,15 +362,15 @@ def vehicle_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the feed -----------------------------------------------------------------
 
 
-def curate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curate_feed(spark: SparkSession, tables_dir: str, pages: DataFrame | None = None) -> DataFrame:
     """Landed feed records in the 38-column curated shape."""
-    return cleaning.curate_feed(feed_pages(spark, tables_dir))
+    return cleaning.curate_feed(pages or feed_pages(spark, tables_dir))
 
 
-def extract_after_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_after_cursor(spark: SparkSession, tables_dir: str, pages: DataFrame | None = None) -> DataFrame:
     """Raw feed records dated after the stored cursor, as one batch."""
     cursor = stored_cursor(spark, tables_dir)
-    return feed.records(feed.after_cursor(feed_pages(spark, tables_dir), cursor))
+    return feed.records(feed.after_cursor(pages or feed_pages(spark, tables_dir), cursor))
 
 
 def batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

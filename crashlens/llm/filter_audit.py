@@ -62,7 +62,7 @@ def failures(docs: DataFrame, labels: DataFrame, part: Column) -> DataFrame:
     rows = docs.select(
         order_id(F.col("doc_id")).alias("holder"), F.coalesce(part.cast("string"), F.lit("")).alias("part"),
         _failed(body).alias("failed"), *(h.alias(n) for h, n in zip(hash_pair(body), ("text_a", "text_b"))),
-    )
+    )
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("holder")).agg(
         *(F.coalesce(F.max(F.col(name) == 1), F.lit(False)).alias(alias) for name, alias in (("quality", "good"), ("toxic", "toxic")))
     )

@@ -110,7 +110,7 @@ def adjusted_factor_risk(crashes: DataFrame) -> DataFrame:
         "borough", F.col("_band").alias("band"), F.array_sort(F.array_distinct(F.array_compact(F.array(*VEHICLE_COLUMNS)))).alias("vehicles"),
         F.array_sort(distinct_slot_values(FACTOR_COLUMNS, ["", UNSPECIFIED_FACTOR])).alias("factors"),
         (severity() == FATALITY).cast("int").alias("fatal"),
-    )
+    )
     rows = cut_lineage(rows.groupBy(*alike, "factors").agg(F.count(F.lit(1)).alias("n"), F.sum("fatal").alias("fatal")))
     groups = rows.groupBy(*alike).agg(F.sum("n").alias("all_rows"), F.sum("fatal").alias("all_fatal"))
     cited = rows.select(*alike, "n", "fatal", F.explode("factors").alias("factor")).groupBy(*alike, "factor")

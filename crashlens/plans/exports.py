@@ -36,7 +36,7 @@ def export_audit(raw: DataFrame) -> dict:
             F.when(F.col("no_date"), F.col("n")).otherwise(0).alias("null_dates"),
             F.when(F.col("no_time"), F.col("n")).otherwise(0).alias("null_times"),
         )
-    )
+    )
     per_id = flagged.groupBy("collision_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

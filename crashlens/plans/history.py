@@ -50,7 +50,7 @@ def versions(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     stored = known.select(
         *CURATED_COLUMNS, F.col("valid_from").alias("fetched_at"), F.lit("").alias("file_name"),
         F.lit(0).alias("row_no"), F.lit(1).alias("_known"), "version",
-    )
+    )
     order = [F.col("_known").desc(), *VERSION_ORDER]
     rows = _changes(stored.unionByName(new), ["collision_id"], order)
     crash = Window.partitionBy("collision_id").orderBy(*order)
@@ -59,7 +59,7 @@ def versions(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     return rows.select(
         *CURATED_COLUMNS, number.cast("int").alias("version"), F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(crash).alias("valid_to"),
-    )
+    )
 
 
 def _after(row: T.Row | None) -> Column:

@@ -96,7 +96,7 @@ def secondary_crashes(crashes: DataFrame, within_m: int = WITHIN_M, within_minut
         .withColumn("column", F.pmod("column", around))
         .withColumn("slot", F.explode(F.sequence(F.floor((F.col("minute") + 1) / CELL_MINUTES), F.floor((F.col("minute") + within_minutes) / CELL_MINUTES))))
         .drop("lat", "lon", "minute")
-    )
+    )
     gap = F.col("minute") - F.col("minute_0")
     follows = (
         gap.between(1, within_minutes)
@@ -198,7 +198,7 @@ def severe_crash_clusters(crashes: DataFrame) -> DataFrame:
     rows = typed_counts(crashes.where(is_placed(latitude, longitude))).select(
         F.floor(latitude * CELLS_PER_DEGREE).alias("cell_lat"), F.floor(longitude * CELLS_PER_DEGREE).alias("cell_lon"),
         is_severe(severity()).alias("severe"),
-    )
+    )
     cells = rows.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("crashes"), count_if(F.col("severe")).alias("severe_crashes"))
     cells = cut_lineage(cells)
     n, mean, spread = cells.agg(F.count(F.lit(1)), F.avg("severe_crashes"), F.stddev_pop("severe_crashes")).first()

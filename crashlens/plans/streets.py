@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import normalise_name
 from crashlens.workspace import cut_lineage
 
-# Shares into which the streets of one component are dealt for a join.
-SHARES = 16
+# Up to how many labels are sent to every task.
+FEW_LABELS = 100_000
 
 
 def street_graph(crashes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,8 +43,10 @@ def street_graph(crashes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(street, component): the smallest name connected to each street.
 
-    Labels only ever get smaller, so the rounds end: the last changes none.
-    Settled streets share a few labels; they are dealt out for the join on labels.
+    Labels only ever get smaller, so the rounds end: the last changes none. Only
+    labels that have a smaller one themselves are looked up. A label that most
+    streets have settled on is none of them, and as long as they are few they go
+    to every task, so its streets stay spread as they are.
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("street", F.col("street").alias("component")))
@@ -54,29 +56,28 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("src").alias("street"))
             .agg(F.min("component").alias("offer"))
         )
-        spread = labels.join(offered, "street", "left").select(
-            "street",
-            F.col("component").alias("before"),
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-        )
-        parent = spread.select(
-            F.col("street").alias("component"),
-            F.col("component").alias("jump"),
-            F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"),
+        spread = cut_lineage(
+            labels.join(offered, "street", "left").select(
+                "street",
+                F.col("component").alias("before"),
+                F.least("component", F.coalesce("offer", "component")).alias("component"),
+            )
         )
-        jumped = cut_lineage(
-            spread.withColumn("share", F.pmod(F.hash("street"), F.lit(SHARES)))
-            .join(parent, ["component", "share"], "left")
-            .select(
-                "street", "before", F.least("component", F.coalesce("jump", "component")).alias("component")
+        moved = spread.where(F.col("component") != F.col("street"))
+        passing = cut_lineage(
+            moved.select(F.col("street").alias("component"), F.col("component").alias("jump")).join(
+                spread.select("component").distinct(), "component", "left_semi"
             )
         )
-        # The round carries each street's previous label, so spotting a change
-        # reads the checkpointed round and stops at the first changed row.
-        changed = jumped.where(F.col("component") != F.col("before")).limit(1).count()
-        labels = jumped.select("street", "component")
-        if changed == 0:
-            return labels
+        waiting = passing.count()
+        if waiting == 0:
+            labels = spread.select("street", "component")
+            if spread.where(F.col("component") != F.col("before")).isEmpty():
+                return labels
+            continue
+        if waiting <= FEW_LABELS:
+            passing = F.broadcast(passing)
+        labels = spread.join(passing, "component", "left").select("street", F.coalesce("jump", "component").alias("component"))
 
 
 def street_network_components(crashes: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def test_archives_round_trip(spark):
     assert sorted((r.page_id or 0, r.record_type, r.refers_to, r.payload_bytes) for r in found) == [
         (0, "revisit", 1, 423), (1, "response", None, 423), (1, "response", None, 423), (2, "response", None, 5),
         (3, "revisit", 1, 423), (5, "response", None, 5), (6, "response", None, 0), (7, "response", None, 180_000),
-    ]
+    ]
     assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {page, "short", "", "ü" * 90_000}
     archives = [path.read_bytes() for path in Path(folder.removeprefix("file:")).glob("data/*.warc.zst")]
     assert len(archives) > 0 and sum(len(list(warc.read_archive(io.BytesIO(a)))) for a in archives) == len(pages)

@@ -50,7 +50,7 @@ def test_patterns_without_severe_or_any_crashes(spark):
     found = circumstances.severe_patterns(export_rows(spark, {"borough": "BRONX"})).collect()
     assert {(tuple(r.conditions), r.severe_share, r.lift) for r in found} == {
         (("borough=BRONX",), 0.0, None), (("time=Morning",), 0.0, None), (("borough=BRONX", "time=Morning"), 0.0, None),
-    }
+    }
     assert circumstances.severe_patterns(export_rows(spark, {}).limit(0)).count() == 0
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from crashlens import jobs
+from crashlens.plans import streets
 from crashlens.plans.sqltext import sql_hour, sql_minute, sql_us_date
 from tests.oracle import duck
 
@@ -97,3 +98,13 @@ def test_street_components_equal_union_find(spark, tables_dir, con):
     want = {x: min(group) for group in members.values() for x in group}
     got = {r.street: r.component for r in jobs.street_network_components(spark, tables_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_a_long_chain_and_a_hub_are_one_network_each(spark, few, monkeypatch):
+    monkeypatch.setattr(streets, "FEW_LABELS", few)
+    links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(40)] + [("hub", f"x{i}") for i in range(30)]
+    nodes = spark.createDataFrame([(n,) for n in {n for link in links for n in link} | {"alone"}], "street string")
+    edges = spark.createDataFrame([*links, *((b, a) for a, b in links)], "src string, dst string")
+    got = {r.street: r.component for r in streets.components(nodes, edges).collect()}
+    assert got == {n: {"c": "c000", "h": "hub", "x": "hub", "a": "alone"}[n[0]] for n in got} and len(got) == 73

@@ -22,7 +22,7 @@ def delivered(spark, *rows):
         values = dict.fromkeys(COUNT_COLUMNS, "0") | {
             "file_name": f"landing/{day:02}.json", "page_no": 0, "row_no": row_no, "fetched_at": dt.datetime(2024, 8, day),
             "collision_id": crash, "crash_date": "2024-08-01T00:00:00.000", "crash_time": "9:05", "number_of_persons_injured": injured,
-        }
+        }
         out.append(tuple((values | dict(*more)).get(c) for c in FEED_SCHEMA.fieldNames()))
     return spark.createDataFrame(out, FEED_SCHEMA)
 
@@ -34,7 +34,7 @@ def multiset(df):
 ROWS = [
     (1, 0, "7", "1"), (1, 1, "7", "1"), (2, 0, "7", "2"), (2, 1, "7", "1"), (3, 0, "7", "1"), (4, 0, "7", None),
     (1, 2, "8", "0"), (3, 1, "8", "0"), (2, 2, "9x", "0"), (2, 3, None, "0"), (4, 1, "10", "5"),
-]
+]
 
 
 def test_every_change_is_a_version_and_a_return_too(spark, scratch_dir):
@@ -48,7 +48,7 @@ def test_every_change_is_a_version_and_a_return_too(spark, scratch_dir):
             (8, 1, 0, day(1), None), (10, 1, 5, day(4), None),
         ],
         key=repr,
-    )
+    )
 
 
 def test_day_by_day_equals_all_at_once_and_a_rerun_changes_nothing(spark, scratch_dir):
@@ -97,7 +97,7 @@ def test_five_ways_in_which_table_and_feed_agree_or_not(spark):
     rows = delivered(
         spark, (1, 0, "1", "1"), (1, 1, "2", "1"), (2, 0, "2", "2"), (1, 2, "3", "1", {"crash_date": "2024-08-09T00"}),
         (1, 3, "4", "1"), (1, 4, "5", "1", {"crash_date": None}), (1, 5, "7", None),
-    )
+    )
     newest = feed.latest_versions(rows)
     old = feed.latest_versions(rows.where("collision_id IN ('1', '2', '7') AND row_no > 0 OR collision_id = '1'").where("fetched_at < '2024-08-02'"))
     loaded = old.unionByName(old).unionByName(newest.where("collision_id = 1").withColumn("collision_id", F.lit(6).cast("long")))
@@ -107,4 +107,4 @@ def test_five_ways_in_which_table_and_feed_agree_or_not(spark):
     assert [tuple(r) for r in got] == [
         (1, "current", 2, []), (2, "outdated", 2, changed[:1] + changed[2:]), (3, "pending", 0, []), (4, "missed", 0, []),
         (5, "missed", 0, []), (6, "warehouse_only", 1, []), (7, "current", 2, []),
-    ]
+    ]

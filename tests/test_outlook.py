@@ -26,7 +26,7 @@ def test_recent_days_are_raised_by_what_usually_comes_late(spark):
 
 
 def test_forecast_continues_a_weekly_rhythm_and_ignores_later_days(spark):
-    start, rows = dt.date(2022, 6, 1), []
+    start = dt.date(2022, 6, 1)
     days = spark.range(761).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
     base = export_rows(spark, {}).drop("borough", "crash_date")
     many = days.withColumn("n", F.dayofweek("day") * 2).select("day", F.explode(F.sequence(F.lit(1), F.col("n"))), F.lit("QUEENS").alias("borough"))
@@ -64,7 +64,7 @@ def test_positions_by_intersection(spark, few_places):
     assert sorted((r.latitude, r.full_latitude or 0, r.full_longitude or 0, r.position_source) for r in found) == [
         ("0", 0, 0, "none"), ("0", 41.0, -73.0, "intersection"), ("40", 40.0, -74.0, "reported"), ("41", 41.0, -73.0, "reported"), ("41", 41.0, -73.0, "reported"),
         ("44", 44.0, -70.0, "reported"), ("7", 7.0, 8.0, "reported"), ("95", 0, 0, "none"), ("None", 0, 0, "none"),
-    ]
+    ]
 
 
 def test_clusters_score_areas_and_not_their_size(spark):

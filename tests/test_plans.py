@@ -21,7 +21,7 @@ WRITING = {
 REPORTS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
-    and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
     and inspect.signature(fn).return_annotation in ("DataFrame",)
     and name not in WRITING
 )
