@@ -223,8 +223,8 @@ WITH p AS (
   FROM crash_reports WHERE collision_id IS NOT NULL AND {_STAMP} IS NOT NULL AND {_PLACED}
 ), pairs AS (
   SELECT b.id, a.id AS earlier, min(b.t - a.t) AS gap
-  FROM p b JOIN p a ON b.t - a.t BETWEEN 1 AND 60 AND a.id <> b.id
-  WHERE 2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+  FROM p b JOIN p a ON a.t >= b.t - 60 AND a.t <= b.t - 1
+  WHERE a.id <> b.id AND 2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 1000
   GROUP BY 1, 2
 )
