@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.common import lower_ascii, saved
 
-#: Shares into which the urls of one top-level domain are dealt.
-SHARES = 16
+#: Urls of a top-level domain that are swept together, unless it has more rules.
+SHARE_URLS = 10_000
 OPEN, URL, CLOSE = 0, 1, 2
 
 
@@ -38,7 +38,7 @@ def _key(labels: Column, path: Column) -> Column:
     return F.encode(F.concat(F.array_join(F.reverse(labels), "."), F.lit("\0"), path), "UTF-8")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", shares: int = SHARES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", share_urls: int = SHARE_URLS) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``pages`` (page_id, url).
 
     ``rules`` has (host, path, verdict). The longest fitting rule wins: the one
@@ -49,26 +49,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", share
 
     A url has one key for each domain it belongs to, so it meets the rules of
     its host and of every parent domain. The urls of a top-level domain are
-    dealt into ``shares`` parts, and the rules of that domain go to each part.
+    dealt into parts of about ``share_urls``, or of as many urls as the domain has
+    rules if those are more, and its rules go to each part: all copies of rules
+    together never outnumber the urls and rules. Urls of domains without rules
+    are not swept.
     """
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    distinct = urls.filter("host != ''").select("host", "path").distinct()
+    named = urls.filter("host != ''")
     labels = F.split("host", r"\.")
+    top = F.element_at(labels, -1).alias("top")
+    rules = rules.filter("host != '' and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
+    parts = F.ceil(F.col("urls") / F.greatest(F.col("rules"), F.lit(share_urls))).cast("int")
+    domains = saved(
+        named.groupBy(top).agg(F.count("*").alias("urls")).join(rules.groupBy(top).agg(F.count("*").alias("rules")), "top").select("top", parts.alias("parts")),
+        "ruled_domains",
+    )
     suffix = F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.slice(labels, i, F.size(labels))))
-    keys = distinct.select("host", "path", suffix.alias("domain")).select(
-        F.element_at("domain", -1).alias("top"),
-        F.pmod(F.xxhash64("host", "path"), F.lit(shares)).cast("int").alias("share"),
+    distinct = named.select("host", "path").distinct().withColumn("top", top).join(domains, "top")
+    keys = distinct.select("top", "parts", "host", "path", suffix.alias("domain")).select(
+        "top",
+        F.pmod(F.xxhash64("host", "path"), F.col("parts")).cast("int").alias("share"),
         _key(F.col("domain"), F.col("path")).alias("key"),
         F.lit(URL).alias("kind"),
         F.struct("host", "path").alias("url"),
         F.lit(None).cast("struct<host:string,path:string,verdict:string>").alias("rule"),
     )
-    rules = rules.filter("host != '' and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     start = _key(labels, F.col("path"))
-    ends = rules.select(
-        F.element_at(labels, -1).alias("top"),
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+    dealt = rules.withColumn("top", top).join(domains, "top").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    ends = dealt.select(
+        "top",
+        "share",
         F.struct("host", "path", "verdict").alias("rule"),
         F.explode(F.array(F.struct(start.alias("key"), F.lit(OPEN).alias("kind")), F.struct(F.concat(start, F.unhex(F.lit("FF"))).alias("key"), F.lit(CLOSE).alias("kind")))).alias("end"),
     ).select("top", "share", "end.key", "end.kind", F.lit(None).cast("struct<host:string,path:string>").alias("url"), "rule")
@@ -87,7 +98,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", share
     )
     longest = F.struct(F.char_length("rule.host").alias("a"), F.char_length("rule.path").alias("b"))
     verdicts = found.groupBy("url.host", "url.path").agg(F.max_by("rule", longest).alias("found"))
-    return urls.join(saved(verdicts, "url_verdicts"), ["host", "path"], "left").select(
+    # Verdicts grow with the urls: a merge join never holds them all in one task.
+    judged = named.join(saved(verdicts, "url_verdicts").hint("merge"), ["host", "path"], "left")
+    return judged.unionByName(urls.filter("host = ''"), allowMissingColumns=True).select(
         "page_id",
         "host",
         "path",

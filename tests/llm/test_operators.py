@@ -145,14 +145,17 @@ def test_token_files_read_back(spark, docs, texts, empty):
     assert token_files.read_token_files(spark, token_files.write_token_files(empty, token_files.model_path())).count() == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("share_urls", [url_rules.SHARE_URLS, 1])
+def test_url_rules(spark, share_urls):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block"), ("com", "/fr/", "block")]
     hosts = ["org", "a.org", "b.a.org", "c.b.a.org", "xa.org", "COM", "w.com", "é.org", "", "a..org", "a.org:80"]
     urls = [f"{s}{h}{p}" for s in ("http://", "") for h in hosts for p in ("", "/", "/x/", "/x/yz?q#f", "/fr/1", "?u=http://org/", "#/x")]
     pages = [(i, u) for i, u in enumerate([*urls, None, "http://", "A://a.ORG/X/"])]
-    table = spark.createDataFrame(pages, "page_id long, url string")
+    table = spark.createDataFrame(pages * 2, "page_id long, url string").withColumn("rule", F.lit("clash")).withColumn("host", F.lit(1))
     held = spark.createDataFrame([*rules, ("org", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
-    assert by_id(url_rules.judge_urls(table, held).collect()) == [expected.url_verdict(u, rules) for _, u in pages]
+    found = url_rules.judge_urls(table, held, share_urls=share_urls)
+    assert by_id(found.collect()) == [expected.url_verdict(u, rules) for _, u in pages for _ in range(2)]
+    assert url_rules.judge_urls(table.limit(0), held).count() == 0
     assert url_rules.judge_urls(table, held.limit(0)).filter("verdict != 'allow' or rule is not null").count() == 0
 
 
@@ -238,13 +241,17 @@ def test_a_phrase_between_many_neighbours_is_dealt_out(spark, monkeypatch):
     assert [(*r[:3], bytes(r[3])) for r in by_id(found.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept").collect())] == expected.kept_bytes(rows)
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("shard_rows, block_rows", [(neighbours.SHARD_ROWS, neighbours.BLOCK_ROWS), (700, 20)])
+def test_nearest_vectors(spark, shard_rows, block_rows, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
     r = np.random.default_rng(5)
     points = r.normal(size=(2500, 16)) * r.uniform(0.2, 3, size=(2500, 1))
     points[100:700] = points[100]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(9001, None), (9002, []), (9003, [0.0] * 16), (9004, [float("nan")] * 16), (9005, [None] * 16), (9006, [1.0, 2.0]), (5, rows[5][1]), (None, rows[5][1])]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumn("graph", F.lit("clash")).withColumn("dims", F.lit(1))
+    assert neighbours.nearest(vectors.limit(0), vectors).count() == neighbours.nearest(vectors, vectors.limit(0)).count() == 0
     found: dict[int, list] = {}
     for row in neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"), 20).orderBy("query_id", "rank").collect():
         found.setdefault(row.query_id, []).append(row)
