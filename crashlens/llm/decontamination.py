@@ -9,6 +9,8 @@ must then equal a whole benchmark span.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,18 +62,18 @@ def _all_fingerprints(found: Column, spans: list[int]) -> Column:
     return _let(hashes, lambda h: F.flatten(F.array(*(_fingerprints(h, s) for s in spans))))
 
 
-def _near_hits(found: Column, hits: Column, spans: list[int]) -> Column:
-    """(start, span) of every run of words that holds a gram which hit."""
-    hashes = F.transform(found, lambda w: F.xxhash64(w))
-
-    def around(h: Column, span: int) -> Column:
-        width = span - min(GRAM, span)
-        grams = _let(_grams(h, span), lambda g: F.filter(F.transform(g, lambda x, i: F.when(F.array_contains(hits, x), i + 1)), lambda i: i.isNotNull()))
-        starts = F.flatten(F.transform(grams, lambda i: F.sequence(F.greatest(F.lit(1), i - width), i)))
-        inside = F.filter(F.array_distinct(starts), lambda i: i + span - 1 <= F.size(h))
-        return F.transform(inside, lambda i: F.struct(i.alias("start"), F.lit(span).alias("span")))
+def _near_hits(suspects: DataFrame, marks: DataFrame, spans: list[int]) -> DataFrame:
+    """Per row key of ``suspects``, ``runs``: (start, span) of every run of words around a gram that hit.
 
-    return _let(hashes, lambda h: F.flatten(F.array(*(around(h, s) for s in spans))))
+    Each gram is a row of its own, so the work grows with the length of a text.
+    """
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    sizes = sorted({min(GRAM, s) for s in spans})
+    grams = [suspects.select("holder", "version", F.posexplode(_let(hashes, lambda h: _grams(h, size))).alias("at", "mark")) for size in sizes]
+    before = F.col("span") - F.least("span", F.lit(GRAM))
+    starts = F.sequence(F.greatest(F.lit(1), F.col("at") + 1 - before), F.col("at") + 1)
+    found = reduce(DataFrame.unionByName, grams).join(marks, "mark").select("holder", "version", "span", F.explode(starts).alias("start"))
+    return found.distinct().groupBy("holder", "version").agg(F.collect_list(F.struct("start", "span")).alias("runs"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, one_in: int = ONE_IN) -> DataFrame:
@@ -94,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
 
     marks = None
     for s in spans:
-        own = items.filter(length == s).select(F.explode(_all_fingerprints(F.col("words"), [s])).alias("mark"))
+        own = items.filter(length == s).select(F.explode(_all_fingerprints(F.col("words"), [s])).alias("mark"), F.lit(s).alias("span"))
         marks = own if marks is None else marks.unionByName(own)
     counted = saved(
         docs.select("doc_id", *keys, words(F.col("text")).alias("words")).select(
@@ -106,25 +108,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
         found = counted.select("holder", "version", F.lit(0).alias("n_hit"), F.array().cast("array<long>").alias("items")).limit(0)
     else:
         marked = counted.select("holder", "version", F.explode("marks").alias("mark"))
-        hits = saved(
-            marked.join(saved(marks.distinct(), "benchmark_fingerprints"), "mark").groupBy("holder", "version").agg(F.collect_set("mark").alias("hits")),
-            "hits",
+        marks = saved(marks.distinct(), "benchmark_fingerprints")
+        hits = saved(marked.join(marks, "mark", "left_semi").select("holder", "version").distinct(), "hits")
+        suspects = saved(
+            docs.select(*keys, "text").join(hits, ["holder", "version"], "left_semi").select("holder", "version", words(F.col("text")).alias("words")),
+            "hit_documents",
         )
+        # Only hashes leave the row: exploding a text beside its own words would copy it for each word.
+        stamp = lambda start, size: [h.alias(n) for h, n in zip(hash_pair(F.slice("words", start, size)), ("a", "b"))]
+        inside = F.filter("runs", lambda r: r["start"] + r["span"] - 1 <= F.size("words"))
         runs = (
-            docs.select(*keys, "text")
-            .join(hits, ["holder", "version"])
-            .select("holder", "version", words(F.col("text")).alias("words"), "hits")
-            .select("holder", "version", "words", F.explode(_near_hits(F.col("words"), F.col("hits"), spans)).alias("run"))
-            .select("holder", "version", "run", F.slice("words", F.col("run.start"), F.col("run.span")).alias("passage"))
+            suspects.join(_near_hits(suspects, marks, spans), ["holder", "version"])
+            .select("holder", "version", F.explode(F.transform(inside, lambda r: F.struct(r.alias("run"), *stamp(r["start"], r["span"])))).alias("passage"))
+            .select("holder", "version", "passage.*")
         )
-        passages = items.select("item_id", F.explode(F.transform(_starts(F.size("words"), 1), lambda i: F.slice("words", i, length))).alias("passage"), length.alias("length"))
-        passages = passages.filter(F.size("passage") == F.col("length"))
-        pair = lambda: [h.alias(n) for h, n in zip(hash_pair(F.col("passage")), ("a", "b"))]
-        known = passages.select("item_id", *pair()).groupBy("a", "b").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        places = F.sequence(F.lit(1), F.size("words") - length + 1)
+        passages = items.select("item_id", F.explode(F.transform(places, lambda i: F.struct(*stamp(i, length)))).alias("passage"))
+        known = passages.select("item_id", "passage.*").groupBy("a", "b").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
         covered = F.transform(F.col("runs"), lambda r: F.sequence(r["start"], r["start"] + r["span"] - 1))
         found = (
-            runs.select("holder", "version", "run", *pair())
-            .join(saved(known, "benchmark_passages"), ["a", "b"])
+            runs.join(saved(known, "benchmark_passages"), ["a", "b"])
             .groupBy("holder", "version")
             .agg(F.collect_set("run").alias("runs"), F.collect_set("items").alias("lists"))
             .select("holder", "version", F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("lists"))).alias("items"))
