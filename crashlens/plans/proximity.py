@@ -71,6 +71,8 @@ def secondary_crashes(crashes: DataFrame, within_m: int = WITHIN_M, within_minut
     Every crash lies in one cell of place and time and is compared with the
     earlier crashes whose surroundings reach into it, so no two distant crashes
     meet. Time is part of the cell, which spreads a busy corner over many tasks.
+    Both sides grow with the export, so they are joined by merge and neither is
+    sent whole to every task.
     """
     day = F.datediff(us_date("crash_date"), F.lit("1970-01-01").cast("date"))
     points = crashes.select(
@@ -103,7 +105,7 @@ def secondary_crashes(crashes: DataFrame, within_m: int = WITHIN_M, within_minut
         & (F.col("collision_id") != F.col("collision_id_0"))
         & (distance_m(F.col("lat_0"), F.col("lon_0"), F.col("lat"), F.col("lon")) <= within_m)
     )
-    pairs = in_cells(points).join(earlier, ["band", "column", "slot"]).where(follows)
+    pairs = in_cells(points).hint("merge").join(earlier, ["band", "column", "slot"]).where(follows)
     nearest = pairs.groupBy("collision_id", "collision_id_0").agg(F.min(gap).cast("int").alias("minutes_after"))
     return (
         nearest.groupBy("collision_id")

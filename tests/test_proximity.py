@@ -69,6 +69,14 @@ def test_a_busy_corner_is_spread_by_time(spark):
     assert proximity.in_cells(points).select("band", "column", "slot").distinct().count() == 400
 
 
+def test_following_crashes_send_no_side_to_every_task(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [crash(str(i), at + dt.timedelta(minutes=50 * i), 40.7, -74) for i in range(5)]
+    found = proximity.secondary_crashes(export_rows(spark, *rows))
+    assert found.count() == 4
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("few_cells", [100_000, 0])
 def test_boroughs_by_place(spark, few_cells):
     at = dt.datetime(2024, 1, 1)
