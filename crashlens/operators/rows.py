@@ -5,18 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.workspace import cut_lineage
+
 # Copies of one row are generated in chunks of at most this many rows, so a row
 # repeated millions of times is spread over many tasks instead of one.
 REPLICATE_CHUNK = 100_000
 
+# Digests of repeated rows are looked up in this many groups; up to FEW_REPEATED
+# of them, 8 bytes each, are sent to every task.
+DIGEST_GROUPS = 1 << 16
+FEW_REPEATED = 4_000_000
+
+
+def split_repeated(df: DataFrame, few: int = FEW_REPEATED) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of ``df`` that surely occur once, and all others.
+
+    Only a digest of each row is shuffled to find those that may occur again. Rows
+    that share a digest by chance count as repeated, so the second part has to be
+    compared in full. With more than ``few`` repeated digests that part is ``df``.
+    """
+    digest = F.xxhash64(*df.columns)
+    repeated = df.select(digest.alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    group = F.pmod(F.col("digest"), F.lit(DIGEST_GROUPS)).alias("_group")
+    groups = cut_lineage(repeated.groupBy(group).agg(F.collect_list("digest").alias("_digests")))
+    if (groups.agg(F.sum(F.size("_digests"))).first()[0] or 0) > few:
+        return None, df
+    known = (F.pmod(digest, F.lit(DIGEST_GROUPS)) == F.col("_group")) & F.array_contains("_digests", digest)
+    return df.join(F.broadcast(groups), known, "left_anti"), df.join(F.broadcast(groups), known, "left_semi")
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (NULL equal to NULL).
 
-    A hash aggregate on all columns with a partial step before the shuffle, so
-    exact copies are merged where they are read.
+    Rows that occur once stay where they are read; only the others are shuffled
+    and compared on all columns.
     """
-    return df.distinct()
+    once, others = split_repeated(df)
+    return others.distinct() if once is None else once.unionAll(others.distinct())
 
 
 def row_counts(df: DataFrame, name: str = "copies") -> DataFrame:

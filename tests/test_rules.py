@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import common, parsing
 from crashlens.operators.cleaning import clean_export, curate_export
-from crashlens.operators.rows import replicate, row_counts
+from crashlens.operators.rows import replicate, row_counts, split_repeated
 from crashlens.plans import audits, location, severity, slots, temporal
 from crashlens.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -93,6 +93,14 @@ def test_three_copies_give_two_surplus_rows_and_one_repeated_key(spark):
     assert [tuple(r) for r in audits.duplicate_keys(df).collect()] == [("1", 3)]
 
 
+@pytest.mark.parametrize("few", [100, 0])
+def test_only_rows_that_may_repeat_are_compared_in_full(spark, few):
+    df = export_rows(spark, {"collision_id": None}, {"collision_id": None}, {}, {"borough": None, "zip_code": "1"}, {"borough": "1", "zip_code": None})
+    once, others = split_repeated(df, few)
+    assert others.count() == (4 if few else 5)
+    assert (once.count() if few else once) == (1 if few else None)
+
+
 def test_surplus_rows_are_generated_in_chunks(spark):
     df = export_rows(spark, *[{} for _ in range(7)], {"collision_id": "2"})
     counted = row_counts(df, "_n").where("_n > 1")
