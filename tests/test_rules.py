@@ -101,6 +101,12 @@ def test_only_rows_that_may_repeat_are_compared_in_full(spark, few):
     assert (once.count() if few else once) == (1 if few else None)
 
 
+def test_distinct_rows_tell_null_columns_apart(spark):
+    df = export_rows(spark, {"borough": None, "zip_code": "1"}, {"borough": "1", "zip_code": None}, {}, {})
+    assert audits.distinct_rows(df).count() == 3
+    assert sorted(map(str, audits.distinct_rows(df).collect())) == sorted(map(str, df.distinct().collect()))
+
+
 def test_surplus_rows_are_generated_in_chunks(spark):
     df = export_rows(spark, *[{} for _ in range(7)], {"collision_id": "2"})
     counted = row_counts(df, "_n").where("_n > 1")
