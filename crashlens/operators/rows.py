@@ -74,10 +74,10 @@ def replicate(df: DataFrame, times: Column, chunk: int = REPLICATE_CHUNK) -> Dat
 def surplus_rows(df: DataFrame) -> DataFrame:
     """The copies beyond the first: a row occurring n times appears n-1 times.
 
-    Equivalent to ``df.exceptAll(df.distinct())`` but in one aggregation, with
-    the copies generated in parallel chunks.
+    Equivalent to ``df.exceptAll(df.distinct())`` but in one aggregation over the
+    rows that may be repeated, with the copies generated in parallel chunks.
     """
-    counted = row_counts(df, "_copies").where(F.col("_copies") > 1)
+    counted = row_counts(split_repeated(df)[1], "_copies").where(F.col("_copies") > 1)
     return replicate(counted, F.col("_copies") - 1).select(*df.columns)
 
 

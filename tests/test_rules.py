@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import common, parsing
 from crashlens.operators.cleaning import clean_export, curate_export
+from crashlens.operators import rows
 from crashlens.operators.rows import replicate, row_counts, split_repeated
 from crashlens.plans import audits, location, severity, slots, temporal
 from crashlens.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -107,6 +108,13 @@ def test_distinct_rows_tell_null_columns_apart(spark):
     assert sorted(map(str, audits.distinct_rows(df).collect())) == sorted(map(str, df.distinct().collect()))
 
 
+def test_surplus_rows_compare_only_rows_that_may_repeat(spark, monkeypatch):
+    counted, whole = [], rows.row_counts
+    monkeypatch.setattr(rows, "row_counts", lambda df, name: counted.append(df.count()) or whole(df, name))
+    assert audits.surplus_rows(export_rows(spark, {}, {}, *[{"collision_id": str(i)} for i in range(5, 9)])).count() == 1
+    assert counted == [2]
+
+
 def test_surplus_rows_are_generated_in_chunks(spark):
     df = export_rows(spark, *[{} for _ in range(7)], {"collision_id": "2"})
     counted = row_counts(df, "_n").where("_n > 1")
