@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+#: Lines of one CSV file. A file with line breaks in its fields is read by a single task.
+CSV_LINES = 250_000
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a Parquet folder with ``df``, optionally partitioned."""
@@ -25,11 +28,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Outer spaces stay, quotes are doubled, and an empty string is a quoted
     empty field while NULL is a bare one, so ``read_export_csv`` and other
-    readers can tell them apart.
+    readers can tell them apart. Files have at most ``CSV_LINES`` lines, however
+    many rows a task writes, so they can be read back by many tasks.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", CSV_LINES)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -15,6 +15,7 @@ from crashlens.operators.cleaning import curate_feed
 from crashlens.plans.loads import CursorStore, daily_load, days_before, id_ranges
 from crashlens.schema import CURATED_COLUMNS, CURATED_SCHEMA, FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_SCHEMA
 from crashlens.sinks.versioned import VersionedTable
+from crashlens.sinks import writers
 from crashlens.sinks.writers import write_csv, write_parquet
 from crashlens.sources import feed_api, read_export_csv, read_feed_pages
 from crashlens.streaming import feed_stream
@@ -354,6 +355,14 @@ def test_written_csv_reads_back_equal(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
 
 
+def test_a_large_task_writes_csv_files_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(writers, "CSV_LINES", 10)
+    folder = os.path.join(scratch_dir, "csv")
+    write_csv(spark.range(95).coalesce(1), folder)
+    back = spark.read.option("header", True).csv(folder)
+    assert len(back.inputFiles()) == 10 and back.count() == 95
+
+
 def test_an_empty_extract_leaves_earlier_ones_alone(spark, scratch_dir):
     target, cursor = _target(spark, scratch_dir, "2024-08-31")
     landing, stage = os.path.join(scratch_dir, "extract"), os.path.join(scratch_dir, "stage")
