@@ -223,6 +223,23 @@ def test_repeated_spans(docs, texts, anchors, places, shard, monkeypatch):
     assert [(*r[:3], bytes(r[3])) for r in by_id(found)] == expected.kept_bytes(texts)
 
 
+def test_chunks_with_repeated_anchors_are_spread_over_tasks(spark, monkeypatch):
+    r = random.Random(3)
+    shared = [sentence(r, 30) for _ in range(20)]
+    rows = [(i, sentence(r, 30) + shared[i % 20]) for i in range(200)]
+    files, keep = {}, spans.saved
+
+    def counted(df, name):
+        out = keep(df, name)
+        files[name] = len(out.inputFiles())
+        return out
+
+    monkeypatch.setattr(spans, "saved", counted)
+    monkeypatch.setattr(spans, "CHUNK_BYTES", 2000)
+    spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert files["surroundings"] > 4
+
+
 def test_a_phrase_between_many_neighbours_is_dealt_out(spark, monkeypatch):
     r = random.Random(11)
     phrase = " All rights reserved by the authors. "
