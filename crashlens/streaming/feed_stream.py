@@ -12,6 +12,7 @@ into a ``batch_id=N`` folder, replaced when a batch is replayed.
 
 from __future__ import annotations
 
+import math
 import os
 from typing import Callable
 
@@ -39,6 +40,7 @@ def read_landed(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     page_array: bool = True,
+    most_batches: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over the landed feed files under ``path``.
 
@@ -46,12 +48,20 @@ def read_landed(
     fetcher lands them (one JSON array per file with ``page_array``, else one
     record per line) or ``parquet`` for a converted landing area. A page that
     cannot be read stops the run; once it is repaired, the next run loads it.
+
+    Every micro-batch has a fixed cost, so a long backlog taken in small ones is
+    slow. With ``most_batches`` a micro-batch takes more than
+    ``max_files_per_trigger`` files where a run would need more batches than that.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).option("latestFirst", False)
     if fmt == "json":
         reader = reader.option("multiLine", page_array).option("mode", "FAILFAST")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if most_batches:
+        stored = spark.read.schema(FEED_SCHEMA).format(fmt)
+        files = (stored.option("pathGlobFilter", file_glob) if file_glob else stored).load(path).inputFiles()
+        max_files_per_trigger = max(max_files_per_trigger or 1, math.ceil(len(files) / most_batches))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -73,6 +83,25 @@ def _run(query_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run_stateful(updates: DataFrame, checkpoint: str) -> None:
+    """Bring the state behind ``updates`` up to date.
+
+    A new stream keeps its state on the executors' disks, as one row per crash
+    outgrows their memory; an older checkpoint stays with the store it began with.
+    """
+    conf = updates.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run(updates.writeStream.outputMode("update").format("noop"), checkpoint)
+    finally:
+        conf.set(STATE_STORE, before)
+
+
 def _has_batches(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Whether any batch output was written under ``path``."""
     try:
@@ -142,7 +171,7 @@ def keep_latest_versions(landed: DataFrame, table: VersionedTable, checkpoint: s
     settled there. When nothing is left to process the table takes over the
     state's rows; a run that fails before that is made good by the next one.
     """
-    _run(newest_version_updates(landed).writeStream.outputMode("update").format("noop"), checkpoint)
+    _run_stateful(newest_version_updates(landed), checkpoint)
     newest = _newest_in_state(landed.sparkSession, checkpoint)
     if newest is not None:
         table.replace(newest.select(*VERSIONS_SCHEMA.fieldNames()))

@@ -424,3 +424,22 @@ def test_the_versions_table_holds_one_row_per_crash(spark, scratch_dir):
     feed_stream.keep_latest_versions(landed, table, os.path.join(scratch_dir, "checkpoint"))
     rows = table.read(feed_stream.VERSIONS_SCHEMA).select("collision_id", "borough").collect()
     assert sorted(tuple(r) for r in rows) == [(1, "BRONX"), (2, "QUEENS")]
+
+
+def test_a_long_backlog_takes_few_micro_batches(spark, scratch_dir):
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
+    os.makedirs(landing)
+    for day in range(1, 8):
+        stamped = [dict(record("1", "2024-09-01", borough=str(day)), file_name=f"{day}.json", page_no=0, row_no=0, fetched_at=f"2024-09-0{day}T01:00:00")]
+        with open(os.path.join(landing, f"{day}.json"), "w") as handle:
+            json.dump(stamped, handle)
+    table = VersionedTable(spark, os.path.join(scratch_dir, "current"))
+    before = spark.conf.get(feed_stream.STATE_STORE)
+    landed = feed_stream.read_landed(spark, landing, max_files_per_trigger=1, most_batches=3)
+    feed_stream.keep_latest_versions(landed, table, checkpoint)
+    assert [r.borough for r in table.read(feed_stream.VERSIONS_SCHEMA).collect()] == ["7"]
+    batches = [name for name in os.listdir(os.path.join(checkpoint, "offsets")) if name.isdigit()]
+    assert len(batches) == 3
+    with open(os.path.join(checkpoint, "offsets", "0")) as offsets:
+        assert feed_stream.ON_DISK in offsets.read()
+    assert spark.conf.get(feed_stream.STATE_STORE) == before
