@@ -206,7 +206,7 @@ def keep_daily_borough_counts(landed: DataFrame, table: VersionedTable, checkpoi
     amended record replaces the version there, so nothing that was counted before
     has to be looked up and taken back; no micro-batch reads an earlier one.
     """
-    _run(counted_updates(landed).writeStream.outputMode("update").format("noop"), checkpoint)
+    _run_stateful(counted_updates(landed), checkpoint)
     newest = _newest_in_state(landed.sparkSession, checkpoint)
     if newest is not None:
         dated = newest.where(F.col("crash_date").isNotNull())
