@@ -11,15 +11,17 @@ memory.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,29 @@ MODEL = "word_bpe_49k.json"
 END_ID = 2
 #: Words whose ids a Python worker remembers, twice over.
 REMEMBERED = 400_000
+#: Bytes of text that are encoded at a time, about.
+TEXT_BYTES = 1 << 24
+#: Tokens are found in lower-cased text, and none holds a letter and a sign behind it.
+RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+#: Words of Latin letters, which normalizing only lower-cases, with ASCII signs behind them or none.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 PART = pa.schema([("part", pa.int32()), ("name", pa.string()), ("docs", pa.int64()), ("ids", pa.int64()), ("bits", pa.int32())])
 
 
@@ -42,30 +67,54 @@ class WordIds:
     """Ids of whole texts, with a tokenizer that never joins text over white space.
 
     The library encodes each distinct word once; a text is the sum of its words.
+    Where the tokenizer finds its tokens by ``RULES``, a plain word is also the sum
+    of its letters in lower case and the signs behind them. Far fewer of these are
+    distinct, and the letters need no normalizing by the library.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = None
+        rules = json.loads(self.tokenizer.to_str())
+        if all(rules[step] == rule for step, rule in RULES.items()):
+            self.letters = Tokenizer.from_file(path)
+            self.letters.normalizer = None
+            self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.code = "H" if self.width == np.uint16 else "I"
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text in the width of the file."""
-        if len(self.known) > REMEMBERED:  # words still in use are taken over below, the others go
-            self.before, self.known = self.known, {}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = set(chain.from_iterable(split)).difference(self.known)
+    def _learn(self, tokenizer, words: set[str]) -> None:
+        """Make the ids of ``words`` known."""
+        missing = words.difference(self.known)
         self.known.update((w, self.before[w]) for w in missing if w in self.before)
         fresh = [w for w in missing if w not in self.before]
         for at in range(0, len(fresh), 10_000):
             part = fresh[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = array(self.code, found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text in the width of the file; null has none."""
+        if len(self.known) > REMEMBERED:  # words still in use are taken over, the others go
+            self.before, self.known = self.known, {}
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        plain = [PLAIN.fullmatch(w) for w in distinct] if self.letters else [None] * len(distinct)
+        letters = [m[1].lower() if m else "" for m in plain]
+        others = [m[2] if m else w for m, w in zip(plain, distinct)]
+        self._learn(self.letters or self.tokenizer, set(letters))
+        self._learn(self.tokenizer, set(others))
+        known = self.known
+        ids = pa.array([known[a] + known[b] for a, b in zip(letters, others)], pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        found = memoryview(data or b"")
+        return [bytes(found[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def _writer(folder: str, model: str, end_id: int):
@@ -88,9 +137,10 @@ def _writer(folder: str, model: str, end_id: int):
         ):
             offsets.write(place.tobytes())
             for batch in batches:
-                for at in range(0, len(batch), 256):
-                    part = batch.slice(at, 256)
-                    encoded = words.encode([t or "" for t in part.column("text").to_pylist()])
+                rows = max(1, len(batch) * TEXT_BYTES // max(TEXT_BYTES, batch.nbytes))
+                for at in range(0, len(batch), rows):
+                    part = batch.slice(at, rows)
+                    encoded = words.encode(part.column("text"))
                     sizes = np.array([len(x) // words.width().itemsize + 1 for x in encoded], np.uint64)
                     ids.write(b"".join(x + end for x in encoded))
                     ends = place[-1:] + np.cumsum(sizes, dtype=np.uint64)

@@ -11,6 +11,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -145,6 +146,17 @@ def test_token_files_read_back(spark, docs, texts, empty):
     assert token_files.read_token_files(spark, token_files.write_token_files(empty, token_files.model_path())).count() == 0
 
 
+@needs_tokenizers
+def test_word_ids_are_those_of_the_library():
+    words, r = token_files.WordIds(token_files.model_path()), random.Random(2)
+    words.encode(pa.array(["Été, été. ÉTÉ!", None]))
+    assert set(words.known) == {"", "été", ",", ".", "!"}
+    bits = ["a", "B", "É", "é", "\u0301", "ß", "Σ", "İ", "'", "'s", "'LL", "<|endoftext|>", "<|", "|>", "endoftext", "1", "²", "ª", "×", "中", "=", "\u0338", " ", "\n", "\t", "\xa0"]
+    texts = ["".join(r.choice(bits) for _ in range(r.randint(0, 12))) for _ in range(5000)]
+    want = [np.array(e.ids, words.width).tobytes() for e in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode(pa.array(texts)) == want
+
+
 @pytest.mark.parametrize("share_urls", [url_rules.SHARE_URLS, 1])
 def test_url_rules(spark, share_urls):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block"), ("com", "/fr/", "block")]
