@@ -15,7 +15,7 @@ from crashlens.operators.reshape import distinct_slot_values
 from crashlens.plans.severity import typed_counts
 from crashlens.plans.sqltext import FACTORS, VEHICLES, sql_hour, sql_severity, sql_time_of_day, sql_us_date
 from crashlens.schema import FACTOR_COLUMNS, FATALITY, PLACEHOLDER_BOROUGH, UNKNOWN_VEHICLE, UNSPECIFIED_FACTOR, VEHICLE_COLUMNS
-from crashlens.workspace import cut_lineage
+from crashlens.workspace import cut_lineage, run_folder
 
 #: A combination is reported from this share of all crashes on.
 LEAST_PERCENT = 1
@@ -152,7 +152,7 @@ def severe_risk(crashes: DataFrame, scored_from: date = SCORED_FROM) -> DataFram
     so the fit grows with the different circumstances, not with the crashes. With
     no earlier crashes every risk is one half.
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
     from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
@@ -167,7 +167,10 @@ def severe_risk(crashes: DataFrame, scored_from: date = SCORED_FROM) -> DataFram
         return scored.select("collision_id", "crash_date", "severe", F.lit(0.5).alias("risk"))
     indicators = HashingTF(numFeatures=INDICATORS, binary=True, inputCol="known", outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=ROUNDS, standardization=False)
-    model = regression.fit(indicators.transform(learned))
+    # A fitted model holds on to its session, which tasks cannot take once it has observed a query; a stored one does not.
+    stored = f"{run_folder(crashes.sparkSession, 'severe_risk')}/model"
+    regression.fit(indicators.transform(learned)).save(stored)
+    model = LogisticRegressionModel.load(stored)
     risk = vector_to_array("probability")[1]
     return model.transform(indicators.transform(scored)).select("collision_id", "crash_date", "severe", risk.alias("risk"))
 

@@ -8,6 +8,8 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import circumstances
@@ -84,3 +86,11 @@ def test_risk_with_nothing_to_learn_from(spark):
     assert [r.risk for r in circumstances.severe_risk(export_rows(spark, *rows)).collect()] == [0.5, 0.5]
     alike = circumstances.severe_risk(export_rows(spark, *rows, {"crash_date": "05/05/2020"})).collect()
     assert len({r.risk for r in alike}) == 1 and 0 <= alike[0].risk <= 1
+
+
+def test_risk_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [{"crash_date": f"05/05/{year}", "number_of_persons_killed": killed} for year in (2020, 2024) for killed in "01"]
+    assert len({r.risk for r in circumstances.severe_risk(export_rows(spark, *rows)).collect()}) == 1
